@@ -44,4 +44,4 @@ def credit_decision(prob: str | Column, threshold: float | Column) -> Column:
 def credit_limit_factor(tier: str | Column) -> Column:
     t = F.col(tier) if isinstance(tier, str) else tier
     lookup = F.create_map(*[x for k, v in LIMIT_FACTORS.items() for x in (F.lit(k), F.lit(v))])
-    return F.element_at(lookup, t)
+    return F.try_element_at(lookup, t)
