@@ -23,12 +23,19 @@ POSITIVE_FIELDS = ("amt_credit", "amt_annuity", "amt_income_total")
 AGE_FIELD, AGE_MIN, AGE_MAX = "age_years", 18.0, 100.0
 
 
-def distinct_requests(raw: DataFrame, sent_at: str = "sent_at", body: str = "body") -> DataFrame:
-    """One raw row per request id: earliest ``sent_at``, then smallest body, NULL body last."""
-    first = F.min(F.struct(F.col(sent_at).alias("t"), F.col(body).isNull().alias("no_body"),
-                           F.col(body).alias("b")))
-    return raw.groupBy(ID).agg(first.alias("_first")).select(
-        ID, F.col("_first.t").alias(sent_at), F.col("_first.b").alias(body))
+def distinct_requests(parsed: DataFrame, sent_at: str = "sent_at", body: str = "body") -> DataFrame:
+    """One parsed row per request id: earliest ``sent_at``, then smallest body, NULL body last.
+
+    ``parsed`` carries the raw ``body`` next to the parsed columns.  The
+    choice is one aggregation with a map-side partial phase; the
+    aggregate also keeps later filters on the parsed fields from being
+    pushed back into the parsing projection.
+    """
+    payload = [c for c in parsed.columns if c not in (ID, body)]
+    order = F.struct(F.col(sent_at), F.col(body).isNull(), F.col(body))
+    chosen = F.min_by(F.struct(*[F.col(c) for c in payload]), order)
+    return parsed.groupBy(ID).agg(chosen.alias("_first")).select(
+        ID, *[F.col(f"_first.{c}").alias(c) for c in payload])
 
 
 def validation_errors() -> Column:
@@ -48,7 +55,8 @@ def validate_applications(parsed: DataFrame) -> DataFrame:
 
 def checked_requests(raw: DataFrame) -> DataFrame:
     """Distinct, parsed and validated requests: parsed fields plus ``valid`` and ``errors``."""
-    return validate_applications(parse_applications(distinct_requests(raw)))
+    parsed = parse_applications(raw, keep=(ID, "sent_at", "body"))
+    return validate_applications(distinct_requests(parsed))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

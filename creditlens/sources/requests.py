@@ -68,42 +68,53 @@ def _number(text: Column) -> Column:
 
 def parse_applications(requests: DataFrame, body: str = "body",
                        keep: tuple[str, ...] = ("request_id", "sent_at")) -> DataFrame:
-    """One typed row per request row with ``extras`` and ``parse_error`` (NULL when parsed)."""
+    """One typed row per request row with ``extras`` and ``parse_error`` (NULL when parsed).
+
+    The work is staged in narrow projections (field text, then number,
+    then checks) so each field's lookup is computed once per row.
+    """
     trimmed = F.regexp_replace(F.col(body), r"^\s+|\s+$", "")
     parsed = requests.select(*keep, F.col(body).isNull().alias("_empty"),
                              F.from_json(trimmed, MapType(StringType(), StringType())).alias(_MAP))
     fields = F.col(_MAP)
+    texts = parsed.select(*keep, "_empty", _MAP,
+                          *[field_text(fields, n).alias(f"_t_{n}") for n in REQUEST_FIELDS])
+    numbers = texts.select(*keep, "_empty", _MAP,
+                           *[F.col(f"_t_{n}") for n in REQUEST_FIELDS],
+                           *[_number(F.col(f"_t_{n}")).alias(f"_v_{n}") for n in REQUEST_FIELDS])
 
-    typed, bad = {}, []
+    checked, bad = [], []
     for name, (kind, default) in REQUEST_FIELDS.items():
-        text = field_text(fields, name)
-        num = _number(text)
+        text, num = F.col(f"_t_{name}"), F.col(f"_v_{name}")
         absent = text.isNull() | F.isnan(num)
         not_number = text.isNotNull() & num.isNull()
         if kind == "long":
-            fraction = ~absent & num.isNotNull() & ((num != F.floor(num)) | (F.abs(num) == F.lit(float("inf"))))
-            bad.append(not_number | fraction)
-            value = F.when(~absent & ~not_number & ~fraction, num.cast("long"))
+            fraction = (~absent & num.isNotNull()
+                        & ((num != F.floor(num)) | (F.abs(num) == F.lit(float("inf")))))
+            is_bad = not_number | fraction
         else:
-            bad.append(not_number)
-            value = F.when(~absent & ~not_number, num)
+            is_bad = not_number
+        value = F.when(~absent & ~is_bad, num)
+        if kind == "long":
+            value = value.cast("long")
         if default is not None:
             value = F.coalesce(value, F.lit(default).cast(kind))
-        typed[name] = value.cast(kind)
+        checked.append(value.cast(kind).alias(name))
+        bad.append(F.coalesce(is_bad, F.lit(False)).alias(f"_bad_{name}"))
+    flagged = numbers.select(*keep, "_empty", _MAP, *checked, *bad)
 
     any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | F.coalesce(b, F.lit(False))
+    for name in REQUEST_FIELDS:
+        any_bad = any_bad | F.col(f"_bad_{name}")
     error = (F.when(F.col("_empty"), F.lit(EMPTY))
              .when(fields.isNull(), F.lit(MALFORMED))
              .when(any_bad, F.lit(BAD_TYPE)))
     known = F.array(*[F.lit(n) for n in REQUEST_FIELDS])
     extras = F.map_filter(fields, lambda k, v: ~F.array_contains(known, F.lower(k)))
-
-    staged = parsed.select(*keep, _MAP, error.alias("parse_error"))
+    staged = flagged.select(*keep, *REQUEST_FIELDS, extras.alias("extras"), error.alias("parse_error"))
     ok = F.col("parse_error").isNull()
     return staged.select(
         *keep,
-        *[F.when(ok, typed[n]).alias(n) for n in REQUEST_FIELDS],
-        F.when(ok, extras).alias("extras"),
+        *[F.when(ok, F.col(n)).alias(n) for n in REQUEST_FIELDS],
+        F.when(ok, F.col("extras")).alias("extras"),
         "parse_error")
