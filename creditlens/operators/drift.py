@@ -80,6 +80,17 @@ def reference_value_counts(reference: DataFrame, pairs: Sequence[tuple[str, str]
             .agg(F.sum("_r").cast("long").alias("n_ref")))
 
 
+def merge_current_counts(reference_counts: DataFrame, current: DataFrame,
+                         pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Join stored baseline counts ``(feature, value, n_ref)`` with the current side's counts."""
+    names = [r for r, _ in pairs]
+    cur = (_long(current, [c for _, c in pairs], names, 0).groupBy("feature", "value")
+           .agg(F.sum("_c").cast("long").alias("n_cur")))
+    both = reference_counts.join(cur, ["feature", "value"], "full_outer")
+    return both.select("feature", "value", F.coalesce("n_ref", F.lit(0).cast("long")).alias("n_ref"),
+                       F.coalesce("n_cur", F.lit(0).cast("long")).alias("n_cur"))
+
+
 def _feature_totals(vc: DataFrame) -> DataFrame:
     return vc.groupBy("feature").agg(
         F.sum("n_ref").cast("long").alias("n"), F.sum("n_cur").cast("long").alias("m"),
