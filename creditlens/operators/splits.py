@@ -75,7 +75,8 @@ def random_split(df: DataFrame, key: str = "SK_ID_CURR", test_size: float = 0.2,
     if last is None:
         is_test = F.lit(False)
     else:
-        is_test = F.struct(F.col("_h"), F.col(key)) <= F.struct(F.lit(last[0]), F.lit(last[1]))
+        h, k_last = F.lit(last[0]).cast("long"), F.lit(last[1])
+        is_test = (F.col("_h") < h) | ((F.col("_h") == h) & (F.col(key) <= k_last))
     return hashed.select(key, F.when(is_test, F.lit(TEST)).otherwise(F.lit(TRAIN)).alias("split"))
 
 
