@@ -140,13 +140,21 @@ def bureau_summary(bureau: DataFrame) -> DataFrame:
     even a very large applicant over many tasks; the per-applicant
     aggregate then runs partially in each task first.
     """
-    b = select_columns(bureau, BUREAU_INPUT_COLUMNS).dropDuplicates(["SK_ID_BUREAU"])
-    return b.groupBy(KEY).agg(
+    b = select_columns(bureau, BUREAU_INPUT_COLUMNS)
+    # Fixed-width flags before de-duplication keep both aggregations hash-based.
+    flags = b.select(
+        KEY, "SK_ID_BUREAU",
+        (F.col("CREDIT_ACTIVE") == "Active").cast("int").alias("_active"),
+        "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT",
+        (F.col("AMT_CREDIT_SUM_OVERDUE") > 0).cast("int").alias("_overdue"))
+    credits = flags.groupBy("SK_ID_BUREAU").agg(
+        *[F.max(c).alias(c) for c in (KEY, "_active", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "_overdue")])
+    return credits.groupBy(KEY).agg(
         F.count(F.lit(1)).cast("long").alias("bureau_loan_count"),
-        _count_where(F.col("CREDIT_ACTIVE") == "Active").alias("bureau_active_loans"),
+        F.count(F.when(F.col("_active") == 1, F.lit(1))).cast("long").alias("bureau_active_loans"),
         F.sum("AMT_CREDIT_SUM").cast("double").alias("bureau_total_credit"),
         F.sum("AMT_CREDIT_SUM_DEBT").cast("double").alias("bureau_total_debt"),
-        _count_where(F.col("AMT_CREDIT_SUM_OVERDUE") > 0).alias("bureau_overdue_count"),
+        F.count(F.when(F.col("_overdue") == 1, F.lit(1))).cast("long").alias("bureau_overdue_count"),
     )
 
 

@@ -268,11 +268,9 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str,
         scored = gbm.predict_probability(model, rows, features, sentinels, [KEY, LABEL, "fold"], "_p")
         scored = scored.checkpoint(eager=True)
         calibrator = calibration.fit_isotonic(scored.where(F.col("fold") == f), "_p", LABEL)
-        member = calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(
-            KEY, F.col("_m").alias(f"_m{f}"))
-        total = member if total is None else total.join(member, KEY)
-    mean = sum((F.col(f"_m{f}") for f in range(k)), F.lit(0.0)) / F.lit(float(k))
-    return total.select(KEY, mean.alias("probability"))
+        member = calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(KEY, "_m")
+        total = member if total is None else total.unionByName(member)
+    return total.groupBy(KEY).agg((F.sum("_m") / F.lit(float(k))).alias("probability"))
 
 
 def score_requests(bundle: Bundle, accepted_requests: DataFrame) -> DataFrame:
