@@ -69,20 +69,23 @@ def _training_frame(train: DataFrame, features: Sequence[str], label: str,
         F.when(F.col(label) == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)).alias("weight"))
     n = data.count()
     parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-    return data.repartition(parts).checkpoint(eager=True)
+    return data.repartition(parts).checkpoint(eager=True), n
 
 
 def train_gbt(train: DataFrame, features: Sequence[str], label: str, sentinels: dict[str, float],
               pos_weight: float, params: GBTParams = GBTParams()) -> GBTClassificationModel:
     """Fit the boosted-tree classifier with positives weighted by ``pos_weight``."""
-    data = _training_frame(train, features, label, sentinels, pos_weight)
+    data, n = _training_frame(train, features, label, sentinels, pos_weight)
+    # Caching node ids (with periodic checkpoints) pays off once the data spans many
+    # partitions; on small inputs it only adds per-iteration work.
+    large = n > 4 * ROWS_PER_TRAINING_PARTITION
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
         featureSubsetStrategy=params.feature_subset,
         minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
         subsamplingRate=params.subsampling_rate, seed=params.seed,
-        cacheNodeIds=True, checkpointInterval=10)
+        maxMemoryInMB=1024, cacheNodeIds=large, checkpointInterval=10 if large else -1)
     return gbt.fit(data)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import drift, splits
 from creditlens.operators.features import MODEL_FEATURES
 from creditlens.plans import features as feature_jobs
+from creditlens.plans.features import FLAT_FEATURE_TABLE_SQL
 from creditlens.plans import requests as request_jobs
 from creditlens.session import new_work_dir
 from creditlens.sources.requests import REQUEST_FIELDS
@@ -94,3 +95,11 @@ def dataset_drift(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     verdict = drift.dataset_verdict(stored, n_current, threshold)
     drift.warn_if_retrain(verdict.first())
     return verdict
+
+
+REFERENCE_SNAPSHOT_SQL = f"""
+SELECT {", ".join(MODEL_FEATURES)}
+FROM (SELECT *, row_number() OVER (ORDER BY SK_ID_CURR) AS rn, count(*) OVER () AS n
+      FROM ({FLAT_FEATURE_TABLE_SQL}) f) t
+WHERE rn <= floor(0.8e0 * n)
+"""

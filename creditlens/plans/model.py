@@ -182,9 +182,10 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     }
     metrics_df = spark.createDataFrame([tuple(row.values())], METRICS_SCHEMA)
     metrics_df.write.mode("append").parquet(f"{out}/metrics")
-    _BUNDLES[(spark.sparkContext.applicationId, data_dir)] = out
-    if cross_validate:
-        _BUNDLES[(spark.sparkContext.applicationId, data_dir, "cv")] = out
+    if params == gbm.GBTParams():
+        _BUNDLES[(spark.sparkContext.applicationId, data_dir)] = out
+        if cross_validate:
+            _BUNDLES[(spark.sparkContext.applicationId, data_dir, "cv")] = out
     return row
 
 
@@ -201,7 +202,16 @@ def ensure_bundle(spark: SparkSession, data_dir: str, cross_validate: bool = Fal
 
 def model_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
-    """The whole training job; returns the metrics row appended to ``<bundle>/metrics``."""
+    """The whole training job; returns the metrics row appended to ``<bundle>/metrics``.
+
+    Without ``out_dir``, a run with the default settings that already
+    finished on the same folder in this application is reused: training
+    is deterministic for fixed data and seeds, so it would give the same
+    bundle and metrics.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, "cv")
+    if out_dir is None and params == gbm.GBTParams() and key in _BUNDLES:
+        return spark.read.parquet(f"{_BUNDLES[key]}/metrics")
     out = out_dir or new_work_dir(spark, "bundle")
     build_bundle(spark, data_dir, out, params, cross_validate=True)
     return spark.read.parquet(f"{out}/metrics")

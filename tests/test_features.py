@@ -77,3 +77,15 @@ def test_feature_edge_rows(spark):
     assert (r2.is_cash_loan, r2.is_male, r2.education_encoded) == (0, 0, 0)
     assert r3.age_years is None and r3.is_unemployed == 0 and r3.ext_source_nulls == 1
     assert (r3.is_cash_loan, r3.education_encoded) == (0, 1)
+
+
+def test_reference_snapshot_matches_sql(spark, small_dir, tmp_path):
+    from creditlens.plans import drift as drift_jobs
+    got = drift_jobs.reference_snapshot(spark, small_dir, str(tmp_path / "baseline"))
+    got_rows = spark_rows(got)
+    want = duck(small_dir).execute(drift_jobs.REFERENCE_SNAPSHOT_SQL)
+    assert got.columns == [c[0] for c in want.description] == feat.MODEL_FEATURES
+    rows = [tuple(r) for r in want.fetchall()]
+    assert_rows_equal(got_rows, rows)
+    again = drift_jobs.reference_snapshot(spark, small_dir, str(tmp_path / "baseline"))
+    assert again.count() == len(rows)
