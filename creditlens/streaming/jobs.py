@@ -75,7 +75,8 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bundle, out_dir: str,
                        with_drift_alerts: bool = False, baseline_path: str | None = None,
-                       max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> None:
+                       max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+                       alert_every: int = ALERT_EVERY) -> None:
     """Score everything available in ``source`` and stop (restartable from ``out_dir``)."""
     reference_counts = None
     pairs = None
@@ -100,7 +101,7 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
         logged = accepted.join(scored.select("request_id", "prob"), "request_id").select(*LOG_COLUMNS)
         _write_batch(logged, f"{out_dir}/log", batch_id)
         if with_drift_alerts:
-            _drift_alerts(s, out_dir, batch_id, reference_counts, pairs)
+            _drift_alerts(s, out_dir, batch_id, reference_counts, pairs, alert_every)
 
     query = (request_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(process)
@@ -115,14 +116,14 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
 
 
 def _drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, reference_counts: DataFrame,
-                  pairs) -> None:
-    """Append one verdict per multiple of ``ALERT_EVERY`` crossed by this micro-batch."""
+                  pairs, every: int = ALERT_EVERY) -> None:
+    """Append one verdict per multiple of ``every`` crossed by this micro-batch."""
     logged = spark.read.parquet(f"{out_dir}/log")
     before = logged.where(F.col("batch_id") < batch_id).count()
     upto = logged.where(F.col("batch_id") <= batch_id).drop("batch_id")
     after = upto.count()
     rows = []
-    for c in range((before // ALERT_EVERY + 1) * ALERT_EVERY, after + 1, ALERT_EVERY):
+    for c in range((before // every + 1) * every, after + 1, every):
         last = kth_row(upto.select("request_id"), [F.col("request_id").asc()], ["request_id"], c)
         current = upto.where(F.col("request_id") <= F.lit(last[0]))
         vc = drift.merge_current_counts(reference_counts, current, pairs)

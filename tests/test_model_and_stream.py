@@ -95,3 +95,33 @@ def test_stream_equals_batch_and_survives_restart(spark, small_dir, bundle_dir,
     assert log.count() == streamed.count() == checked.where("valid").count()
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.count() == checked.where("NOT valid").count()
+
+
+def test_drift_alerts_and_served_counter(spark, small_dir, bundle_dir, tmp_path):
+    from creditlens.operators import drift
+    b = model_jobs.load_bundle(spark, bundle_dir)
+    staging = tmp_path / "staging"
+    feed = tmp_path / "feed"
+    os.makedirs(feed)
+    _split_requests(spark, small_dir, str(staging))
+    for i in range(3):
+        shutil.copy(staging / f"requests_{i}.parquet", feed / f"requests_{i}.parquet")
+    out = str(tmp_path / "out")
+    stream_jobs.run_scoring_stream(spark, str(feed), b, out, with_drift_alerts=True,
+                                   baseline_path=f"{bundle_dir}/baseline", max_files_per_trigger=1,
+                                   alert_every=100)
+    alerts = {r.at_count: r for r in spark.read.parquet(f"{out}/alerts").collect()}
+    accepted = request_jobs.accepted_requests(spark, small_dir)
+    n = accepted.count()
+    assert sorted(alerts) == list(range(100, n + 1, 100))
+    baseline = spark.read.parquet(f"{bundle_dir}/baseline")
+    first = accepted.orderBy("request_id").limit(200)
+    pairs = drift.shared_features(baseline, first, list(stream_jobs.REQUEST_FIELDS))
+    stats = drift.drift_statistics(drift.value_counts(baseline, first, pairs), [p for p, _ in pairs])
+    verdict = drift.dataset_verdict(drift.column_drift(stats), 200).first()
+    assert alerts[200].n_features_drifted == verdict.n_features_drifted
+    assert alerts[200].drift_share == verdict.drift_share
+    served_dir = str(tmp_path / "served")
+    stream_jobs.served_counter(spark, str(feed), b.threshold, served_dir)
+    row = spark.read.parquet(f"{served_dir}/served").first()
+    assert row.predictions_served == n and row.threshold == round(b.threshold, 4)
