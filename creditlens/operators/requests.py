@@ -89,19 +89,35 @@ def serving_features(accepted_requests: DataFrame) -> DataFrame:
     return accepted_requests.select(ID, *[c.alias(n) for n, c in cols.items()])
 
 
+EXTRAS_BY_LOWER_NAME = "_extras_lc"
+
+
+def with_lower_extras(df: DataFrame) -> DataFrame:
+    """Add the extras keyed by lower-case name (first spelling kept), built once per row."""
+    empty = F.create_map().cast("map<string,string>")
+
+    def add(acc, e):
+        low = F.lower(e["key"])
+        return F.when(F.map_contains_key(acc, low), acc).otherwise(
+            F.map_concat(acc, F.create_map(low, e["value"])))
+
+    entries = F.coalesce(F.map_entries(F.col("extras")),
+                         F.array().cast("array<struct<key:string,value:string>>"))
+    return df.withColumn(EXTRAS_BY_LOWER_NAME, F.aggregate(entries, empty, add))
+
+
 def _extra_number(name: str) -> Column:
     """A numeric extra field named ``name`` (ignoring case), else NULL."""
-    matches = F.filter(F.map_entries(F.col("extras")), lambda e: F.lower(e["key"]) == F.lit(name))
-    first = F.try_element_at(F.array_sort(F.transform(matches, lambda e: F.struct(
-        e["key"].alias("k"), e["value"].alias("v")))), F.lit(1))["v"]
-    num = F.regexp_replace(first, r'^"(NaN|[+-]?Infinity)"$', "$1").try_cast("double")
+    text = F.try_element_at(F.col(EXTRAS_BY_LOWER_NAME), F.lit(name))
+    num = F.regexp_replace(text, r'^"(NaN|[+-]?Infinity)"$', "$1").try_cast("double")
     return F.when(~F.isnan(num), num)
 
 
 def feature_value_columns(features: list[str] = MODEL_FEATURES,
                           fill_external: dict[str, float] | None = None) -> list[Column]:
     """One double per model feature: serving feature, else request field, else numeric extra,
-    else 0.0.  ``fill_external`` optionally replaces a NULL external score with a sentinel."""
+    else 0.0.  ``fill_external`` optionally replaces a NULL external score with a sentinel.
+    The input must carry the column added by ``with_lower_extras``."""
     derived = serving_feature_columns()
     out = []
     for f in features:
@@ -120,4 +136,5 @@ def feature_value_columns(features: list[str] = MODEL_FEATURES,
 
 def align_features(accepted_requests: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """``(request_id, features)``: the model's feature vector as an array of doubles."""
-    return accepted_requests.select(ID, F.array(*feature_value_columns(features)).alias("features"))
+    staged = with_lower_extras(accepted_requests)
+    return staged.select(ID, F.array(*feature_value_columns(features)).alias("features"))

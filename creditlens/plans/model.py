@@ -291,7 +291,8 @@ def score_requests(bundle: Bundle, accepted_requests: DataFrame) -> DataFrame:
     """
     fill = bundle.serving_fill()
     cols = req.feature_value_columns(bundle.features, fill)
-    vectors = accepted_requests.select(req.ID, *[c.alias(f) for c, f in zip(cols, bundle.features)])
+    vectors = req.with_lower_extras(accepted_requests).select(
+        req.ID, *[c.alias(f) for c, f in zip(cols, bundle.features)])
     raw = gbm.predict_probability(bundle.model, vectors, bundle.features, bundle.sentinels,
                                   [req.ID, *bundle.features], "_raw")
     prob = calibration.apply_isotonic(bundle.calibrator, raw, "_raw", "prob")

@@ -51,12 +51,23 @@ BAD_TYPE = "bad_type"
 _MAP = "_fields"
 
 
-def field_text(fields: Column, name: str) -> Column:
+def other_spellings(fields: Column) -> Column:
+    """Known fields sent in another case, keyed by their lower-case name (first spelling kept)."""
+    known = F.array(*[F.lit(n) for n in REQUEST_FIELDS])
+    empty = F.create_map().cast(MapType(StringType(), StringType()))
+
+    def add(acc, e):
+        low = F.lower(e["key"])
+        keep = ((low != e["key"]) & F.array_contains(known, low) & ~F.map_contains_key(acc, low))
+        return F.when(keep, F.map_concat(acc, F.create_map(low, e["value"]))).otherwise(acc)
+
+    return F.aggregate(F.map_entries(fields), empty, add)
+
+
+def field_text(fields: Column, others: Column, name: str) -> Column:
     """Text value of field ``name`` matched ignoring case; the lower-case spelling wins."""
-    matches = F.filter(F.map_entries(fields), lambda e: F.lower(e["key"]) == F.lit(name))
-    ranked = F.array_sort(F.transform(matches, lambda e: F.struct(
-        (e["key"] != F.lit(name)).alias("other_spelling"), e["key"].alias("k"), e["value"].alias("v"))))
-    return F.try_element_at(ranked, F.lit(1))["v"]
+    return F.when(F.map_contains_key(fields, F.lit(name)), F.try_element_at(fields, F.lit(name))) \
+        .otherwise(F.try_element_at(others, F.lit(name)))
 
 
 def _number(text: Column) -> Column:
@@ -77,8 +88,10 @@ def parse_applications(requests: DataFrame, body: str = "body",
     parsed = requests.select(*keep, F.col(body).isNull().alias("_empty"),
                              F.from_json(trimmed, MapType(StringType(), StringType())).alias(_MAP))
     fields = F.col(_MAP)
-    texts = parsed.select(*keep, "_empty", _MAP,
-                          *[field_text(fields, n).alias(f"_t_{n}") for n in REQUEST_FIELDS])
+    with_others = parsed.select(*keep, "_empty", _MAP, other_spellings(fields).alias("_others"))
+    texts = with_others.select(*keep, "_empty", _MAP,
+                               *[field_text(fields, F.col("_others"), n).alias(f"_t_{n}")
+                                 for n in REQUEST_FIELDS])
     numbers = texts.select(*keep, "_empty", _MAP,
                            *[F.col(f"_t_{n}") for n in REQUEST_FIELDS],
                            *[_number(F.col(f"_t_{n}")).alias(f"_v_{n}") for n in REQUEST_FIELDS])
