@@ -76,8 +76,9 @@ def train_gbt(train: DataFrame, features: Sequence[str], label: str, sentinels:
               pos_weight: float, params: GBTParams = GBTParams()) -> GBTClassificationModel:
     """Fit the boosted-tree classifier with positives weighted by ``pos_weight``."""
     data, n = _training_frame(train, features, label, sentinels, pos_weight)
-    # Caching node ids (with periodic checkpoints) pays off once the data spans many
-    # partitions; on small inputs it only adds per-iteration work.
+    # Caching node ids pays off once the data spans many partitions; on small inputs it
+    # only adds per-iteration work.  The boosting residuals are always checkpointed every
+    # ten trees, which keeps their lineage (and task size) bounded over hundreds of trees.
     large = n > 4 * ROWS_PER_TRAINING_PARTITION
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
@@ -85,7 +86,7 @@ def train_gbt(train: DataFrame, features: Sequence[str], label: str, sentinels:
         featureSubsetStrategy=params.feature_subset,
         minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
         subsamplingRate=params.subsampling_rate, seed=params.seed,
-        maxMemoryInMB=1024, cacheNodeIds=large, checkpointInterval=10 if large else -1)
+        maxMemoryInMB=1024, cacheNodeIds=large, checkpointInterval=10)
     return gbt.fit(data)
 
 

@@ -20,7 +20,9 @@ A bundle is a folder:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
@@ -103,19 +105,36 @@ def _class_weight(train: DataFrame) -> float:
     return float(row["scale_pos_weight"])
 
 
+def _fit_in_parallel(tasks, parallelism: int):
+    """Run independent fits from driver threads, as MLlib's tuning does with ``parallelism``.
+
+    Each boosted-tree fit is a long chain of small Spark jobs; running the
+    independent fits side by side keeps the cluster busy between them.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def cross_validate_model(train: DataFrame, features, sentinels, params: gbm.GBTParams,
-                         k: int = CV_FOLDS, seed: int = CV_SEED) -> DataFrame:
+                         k: int = CV_FOLDS, seed: int = CV_SEED, parallelism: int = CV_FOLDS) -> DataFrame:
     """Per-fold auc and average precision of a model fitted on the other folds, plus a mean row."""
     folds = splits.stratified_folds(train, LABEL, KEY, k, seed)
     with_fold = train.join(folds, KEY).checkpoint(eager=True)
-    scored = None
-    for f in range(k):
-        fit_rows = with_fold.where(F.col("fold") != f)
-        model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
-        part = gbm.predict_probability(model, with_fold.where(F.col("fold") == f), features,
-                                       sentinels, [KEY, LABEL, "fold"])
-        part = part.checkpoint(eager=True)
-        scored = part if scored is None else scored.unionByName(part)
+
+    def fold_scores(f: int):
+        def run():
+            fit_rows = with_fold.where(F.col("fold") != f)
+            model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
+            part = gbm.predict_probability(model, with_fold.where(F.col("fold") == f), features,
+                                           sentinels, [KEY, LABEL, "fold"])
+            return part.checkpoint(eager=True)
+        return run
+
+    parts = _fit_in_parallel([fold_scores(f) for f in range(k)], parallelism)
+    scored = reduce(DataFrame.unionByName, parts)
     per_fold = metrics.ranking_metrics(scored, "probability", LABEL, group_cols=["fold"]).select(
         F.col("fold").cast("long"), F.col("n_rows").cast("long"), F.col("n_positive").cast("long"),
         "auc", "average_precision")
@@ -139,13 +158,19 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     n_train = int(balance["n_negative"]) + int(balance["n_positive"])
     sentinels = gbm.missing_sentinels(train, features)
 
-    cv_auc = None
-    if cross_validate:
+    def final_fit():
+        return gbm.train_gbt(train, features, LABEL, sentinels, pos_weight, params)
+
+    def cross_validation():
         cv = cross_validate_model(train, features, sentinels, params)
         cv.write.mode("overwrite").parquet(f"{out}/cv")
-        cv_auc = spark.read.parquet(f"{out}/cv").where(F.col("fold").isNull()).first()["auc"]
+        return spark.read.parquet(f"{out}/cv").where(F.col("fold").isNull()).first()["auc"]
 
-    model = gbm.train_gbt(train, features, LABEL, sentinels, pos_weight, params)
+    # The final fit does not depend on cross-validation, so both run side by side.
+    if cross_validate:
+        model, cv_auc = _fit_in_parallel([final_fit, cross_validation], 2)
+    else:
+        model, cv_auc = final_fit(), None
     model.write().overwrite().save(f"{out}/model")
     gbm.tree_table(spark, f"{out}/model").write.mode("overwrite").parquet(f"{out}/trees")
 
@@ -271,15 +296,19 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str,
     folds = splits.consecutive_stratified_folds(holdout, LABEL, KEY, k)
     rows = holdout.join(folds, KEY).checkpoint(eager=True)
     sentinels = gbm.missing_sentinels(rows, features)
-    total = None
-    for f in range(k):
-        fit_rows = rows.where(F.col("fold") != f)
-        model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
-        scored = gbm.predict_probability(model, rows, features, sentinels, [KEY, LABEL, "fold"], "_p")
-        scored = scored.checkpoint(eager=True)
-        calibrator = calibration.fit_isotonic(scored.where(F.col("fold") == f), "_p", LABEL)
-        member = calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(KEY, "_m")
-        total = member if total is None else total.unionByName(member)
+    def member(f: int):
+        def run():
+            fit_rows = rows.where(F.col("fold") != f)
+            model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
+            scored = gbm.predict_probability(model, rows, features, sentinels, [KEY, LABEL, "fold"], "_p")
+            scored = scored.checkpoint(eager=True)
+            calibrator = calibration.fit_isotonic(scored.where(F.col("fold") == f), "_p", LABEL)
+            return calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(KEY, "_m") \
+                .checkpoint(eager=True)
+        return run
+
+    members = _fit_in_parallel([member(f) for f in range(k)], k)
+    total = reduce(DataFrame.unionByName, members)
     return total.groupBy(KEY).agg((F.sum("_m") / F.lit(float(k))).alias("probability"))
 
 
