@@ -32,8 +32,11 @@ def risk_tier(prob: str | Column) -> Column:
     return expr.otherwise(F.lit(LOWEST_TIER))
 
 
-def credit_decision(prob: str | Column, threshold: float | Column) -> Column:
+def credit_decision(prob: str | Column, threshold: float | Column | None) -> Column:
+    """Decision bands around the threshold; no threshold (no defaulters seen) gives NULL."""
     p = F.col(prob) if isinstance(prob, str) else prob
+    if threshold is None:
+        return F.lit(None).cast("string")
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     return (F.when(_missing(p), F.lit(None).cast("string"))
             .when(p < t * F.lit(APPROVE_BELOW), F.lit("APPROVE"))

@@ -71,7 +71,7 @@ class Bundle:
     calibrator: IsotonicRegressionModel
     features: list[str]
     sentinels: dict[str, float]
-    threshold: float
+    threshold: float | None
     scale_pos_weight: float
     trees: list[Tree]
 
@@ -89,7 +89,8 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     trees = explain.trees_from_table(spark.read.parquet(f"{path}/trees"))
     return Bundle(path, GBTClassificationModel.load(f"{path}/model"),
                   IsotonicRegressionModel.load(f"{path}/calibrator"),
-                  list(meta["features"]), dict(meta["sentinels"]), float(meta["threshold"]),
+                  list(meta["features"]), dict(meta["sentinels"]),
+                  None if meta["threshold"] is None else float(meta["threshold"]),
                   float(meta["scale_pos_weight"]), trees)
 
 

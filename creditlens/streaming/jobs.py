@@ -163,7 +163,7 @@ def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/log").drop("batch_id")
 
 
-def served_counter(spark: SparkSession, source: str, threshold: float, out_dir: str,
+def served_counter(spark: SparkSession, source: str, threshold: float | None, out_dir: str,
                    timeout_s: float | None = None) -> None:
     """Running count of distinct accepted requests, kept as streaming state in the checkpoint."""
     stream = request_stream(spark, source)
@@ -172,7 +172,8 @@ def served_counter(spark: SparkSession, source: str, threshold: float, out_dir:
     counts = accepted.groupBy().agg(F.count(F.lit(1)).cast("long").alias("predictions_served"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("predictions_served", F.lit(round(threshold, 4)).alias("threshold")) \
+        t = None if threshold is None else round(threshold, 4)
+        batch.select("predictions_served", F.lit(t).cast("double").alias("threshold")) \
             .write.mode("overwrite").parquet(f"{out_dir}/served")
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
