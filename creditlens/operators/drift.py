@@ -104,7 +104,9 @@ def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> Da
     ``features`` lists every compared feature so that one without any
     values still gets a row (with NULL statistics).
     """
-    vc = vc.where((F.col("n_ref") > 0) | (F.col("n_cur") > 0))
+    # The count table feeds several aggregations; materialise it once (it is far smaller
+    # than the inputs) instead of recomputing both sides for each of them.
+    vc = vc.where((F.col("n_ref") > 0) | (F.col("n_cur") > 0)).checkpoint(eager=True)
     totals = _feature_totals(vc)
     if features is not None:
         spark = vc.sparkSession

@@ -65,6 +65,11 @@ def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: li
     inputs = [f"_x{i}" for i in range(len(names))]
     prepared = df.select(F.col(key), *[F.col(c) for c in carry],
                          *[c.alias(n) for c, n in zip(feature_matrix_columns(names, fill), inputs)])
+    # Attribution costs far more per row than moving the row, so spread the rows over
+    # at least as many tasks as the cluster runs at once.
+    spread = max(spark.sparkContext.defaultParallelism,
+                 int(spark.conf.get("spark.sql.shuffle.partitions")))
+    prepared = prepared.repartition(spread)
 
     def attribute(batches):
         ensemble = [Tree(*arrays) for arrays in shared.value]

@@ -69,7 +69,11 @@ def score_histogram(df: DataFrame, score: str = "score", label: str = "label",
 
 def _curve_points(df: DataFrame, score: str, label: str, g: Sequence[str]) -> DataFrame:
     h = _histogram(df, score, label, g)
-    totals = class_totals(df, label, g)
+    # Class totals come from the (small) histogram, not from a second pass over the rows.
+    totals = h.groupBy(*g).agg(
+        F.sum(F.col("n_pos") + F.col("n_neg")).cast("long").alias("_rows_total"),
+        F.sum("n_pos").cast("long").alias("_pos_total"),
+        F.sum("n_neg").cast("long").alias("_neg_total"))
     return h.join(totals, list(g))
 
 
