@@ -45,16 +45,25 @@ MIN_CURRENT_ROWS = 100
 
 def shared_features(reference: DataFrame, current: DataFrame,
                     candidates: Sequence[str] | None = None) -> list[tuple[str, str]]:
-    """``(reference name, current name)`` pairs matched ignoring case, in reference order."""
+    """``(reference column, current column)`` pairs matched ignoring case.
+
+    With ``candidates`` the pairs follow that list (the compared feature
+    set, e.g. the request fields); otherwise they follow the reference.
+    Features are reported under their current-side name.
+    """
+    ref = {c.lower(): c for c in reference.columns}
     cur = {c.lower(): c for c in current.columns}
-    wanted = None if candidates is None else {c.lower() for c in candidates}
-    pairs = [(c, cur[c.lower()]) for c in reference.columns
-             if c.lower() in cur and (wanted is None or c.lower() in wanted)]
+    order = [c.lower() for c in candidates] if candidates is not None else [c.lower() for c in reference.columns]
+    pairs = [(ref[c], cur[c]) for c in order if c in ref and c in cur]
     if not pairs:
         raise ValueError("drift: the baseline and the current data share no feature column")
     return pairs
 
 
+def feature_names(pairs: Sequence[tuple[str, str]]) -> list[str]:
+    return [c for _, c in pairs]
+
+
 def _long(df: DataFrame, cols: Sequence[str], names: Sequence[str], ref: int) -> DataFrame:
     wide = df.select(*[F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(cols, names)])
     long = wide.unpivot([], list(names), "feature", "value")
@@ -66,7 +75,7 @@ def _long(df: DataFrame, cols: Sequence[str], names: Sequence[str], ref: int) ->
 def value_counts(reference: DataFrame, current: DataFrame,
                  pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``(feature, value, n_ref, n_cur)`` over non-NULL values of both sides."""
-    names = [r for r, _ in pairs]
+    names = feature_names(pairs)
     both = _long(reference, [r for r, _ in pairs], names, 1).unionByName(
         _long(current, [c for _, c in pairs], names, 0))
     return both.groupBy("feature", "value").agg(
@@ -75,15 +84,15 @@ def value_counts(reference: DataFrame, current: DataFrame,
 
 def reference_value_counts(reference: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Baseline side only, ``(feature, value, n_ref)``: reusable across many current windows."""
-    names = [r for r, _ in pairs]
-    return (_long(reference, names, names, 1).groupBy("feature", "value")
+    names = feature_names(pairs)
+    return (_long(reference, [r for r, _ in pairs], names, 1).groupBy("feature", "value")
             .agg(F.sum("_r").cast("long").alias("n_ref")))
 
 
 def merge_current_counts(reference_counts: DataFrame, current: DataFrame,
                          pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Join stored baseline counts ``(feature, value, n_ref)`` with the current side's counts."""
-    names = [r for r, _ in pairs]
+    names = feature_names(pairs)
     cur = (_long(current, [c for _, c in pairs], names, 0).groupBy("feature", "value")
            .agg(F.sum("_c").cast("long").alias("n_cur")))
     both = reference_counts.join(cur, ["feature", "value"], "full_outer")

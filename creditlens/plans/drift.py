@@ -51,7 +51,7 @@ def drift_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_statistics(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None) -> DataFrame:
     reference, current, pairs = _sides(spark, data_dir, baseline)
     vc = drift.value_counts(reference, current, pairs)
-    return drift.drift_statistics(vc, [r for r, _ in pairs])
+    return drift.drift_statistics(vc, drift.feature_names(pairs))
 
 
 def wasserstein_drift(spark, data_dir):

@@ -127,7 +127,7 @@ def _drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, reference_co
         last = kth_row(upto.select("request_id"), [F.col("request_id").asc()], ["request_id"], c)
         current = upto.where(F.col("request_id") <= F.lit(last[0]))
         vc = drift.merge_current_counts(reference_counts, current, pairs)
-        stats = drift.drift_statistics(vc, [r for r, _ in pairs])
+        stats = drift.drift_statistics(vc, drift.feature_names(pairs))
         verdict = drift.dataset_verdict(drift.column_drift(stats), c).first()
         drift.warn_if_retrain(verdict)
         rows.append((c, verdict["n_features_total"], verdict["n_features_drifted"],

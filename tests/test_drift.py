@@ -25,8 +25,9 @@ def test_statistics_match_numpy(spark):
     ref, cur, rdf, cdf = _sides(spark)
     pairs = drift.shared_features(rdf, cdf)
     assert pairs == [("x", "X"), ("c", "C"), ("b", "B")]
-    stats = {r.feature: r for r in drift.drift_statistics(drift.value_counts(rdf, cdf, pairs),
-                                                           ["x", "c", "b"]).collect()}
+    assert drift.feature_names(pairs) == ["X", "C", "B"]
+    stats = {r.feature.lower(): r for r in drift.drift_statistics(drift.value_counts(rdf, cdf, pairs),
+                                                                   ["X", "C", "B"]).collect()}
     for j, name in enumerate(["x", "c", "b"]):
         a = [r[j] for r in ref if r[j] is not None]
         b = [r[j] for r in cur if r[j] is not None]

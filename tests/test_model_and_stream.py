@@ -117,7 +117,7 @@ def test_drift_alerts_and_served_counter(spark, small_dir, bundle_dir, tmp_path)
     baseline = spark.read.parquet(f"{bundle_dir}/baseline")
     first = accepted.orderBy("request_id").limit(200)
     pairs = drift.shared_features(baseline, first, list(stream_jobs.REQUEST_FIELDS))
-    stats = drift.drift_statistics(drift.value_counts(baseline, first, pairs), [p for p, _ in pairs])
+    stats = drift.drift_statistics(drift.value_counts(baseline, first, pairs), drift.feature_names(pairs))
     verdict = drift.dataset_verdict(drift.column_drift(stats), 200).first()
     assert alerts[200].n_features_drifted == verdict.n_features_drifted
     assert alerts[200].drift_share == verdict.drift_share
