@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.ranking import kth_row, ordered_positions
+from creditlens.operators.ranking import kth_by_value, ordered_positions
 
 TRAIN = "train"
 HOLDOUT = "holdout"
@@ -42,9 +42,10 @@ class KeyCutoff:
 
 def ordered_cutoff(df: DataFrame, key: str = "SK_ID_CURR", fraction: float = 0.8) -> KeyCutoff:
     """Find the last training key: the ``floor(fraction * n)``-th smallest key."""
-    n = df.select(key).count()
+    keys = df.select(key)
+    n = keys.count()
     k = int(math.floor(fraction * n))
-    row = kth_row(df.select(key), [F.col(key).asc()], [key], k)
+    row = kth_by_value(keys, key, [], k, n)
     return KeyCutoff(key, row[0] if row else None)
 
 
@@ -71,7 +72,7 @@ def random_split(df: DataFrame, key: str = "SK_ID_CURR", test_size: float = 0.2,
     n = df.select(key).count()
     k = int(math.ceil(test_size * n))
     hashed = df.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
-    last = kth_row(hashed, [F.col("_h").asc(), F.col(key).asc()], ["_h", key], k)
+    last = kth_by_value(hashed, "_h", [key], k, n)
     if last is None:
         is_test = F.lit(False)
     else:

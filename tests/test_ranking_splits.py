@@ -107,3 +107,15 @@ def test_sample_rows_and_class_balance(spark):
     no_pos = apps.where("TARGET = 0")
     with pytest.raises(Exception, match="no positive"):
         splits.class_balance(no_pos).collect()
+
+
+def test_kth_by_value_bracket_matches_direct(spark):
+    rnd = random.Random(11)
+    # Made-up values with heavy ties, ranked with the key as tie-breaker.
+    rows = [(i, rnd.choice([1, 2, 2, 2, 3, 5, 8]) * 10 + rnd.randint(0, 2)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(4)
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    for k in (1, 2, 500, 1337, 1999, 2000):
+        got = ranking.kth_by_value(df, "v", ["k"], k, direct_max_rows=10)
+        assert got == (ordered[k - 1][1], ordered[k - 1][0])
+    assert ranking.kth_by_value(df, "v", ["k"], 2001) is None
