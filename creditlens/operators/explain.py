@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from creditlens.operators import treeshap
-from creditlens.operators.treeshap import Tree, ensemble_shap, trees_from_rows
+from creditlens.operators.treeshap import (LeafTables, Tree, build_leaf_tables, ensemble_shap,
+                                           fast_ensemble_shap, trees_from_rows)
 
 # The attribution code travels with the task by value, so executors need
 # only NumPy and pandas, not this package.
@@ -48,6 +49,30 @@ def feature_matrix_columns(features: Sequence[str], fill: dict[str, float] | Non
             for f in features]
 
 
+# Largest per-pattern table (bytes) worth precomputing and broadcasting; deeper
+# ensembles fall back to the recursive algorithm.
+MAX_LEAF_TABLE_BYTES = 512 * 1024 * 1024
+
+
+def leaf_tables_within_budget(trees: list[Tree]) -> LeafTables | None:
+    depth = max((_max_depth(t) for t in trees), default=0)
+    leaves = sum(int(np.sum(t.feature < 0)) for t in trees)
+    if leaves * depth * (2 ** depth) * 8 > MAX_LEAF_TABLE_BYTES:
+        return None
+    return build_leaf_tables(trees)
+
+
+def _max_depth(tree: Tree) -> int:
+    best, stack = 0, [(0, 0)]
+    while stack:
+        node, d = stack.pop()
+        if tree.feature[node] < 0:
+            best = max(best, d)
+        else:
+            stack.extend([(tree.left[node], d + 1), (tree.right[node], d + 1)])
+    return best
+
+
 def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: list[Tree],
                      fill: dict[str, float] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """``(key, *carry, shap)``: one attribution per feature, in ``features`` order, per row.
@@ -56,8 +81,14 @@ def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: li
     put attributions next to other per-row results.
     """
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(
-        [(t.feature, t.threshold, t.left, t.right, t.value, t.cover) for t in trees])
+    tables = leaf_tables_within_budget(trees)
+    if tables is not None:
+        shared = spark.sparkContext.broadcast(("tables", (
+            tables.elem_feature, tables.edge_feature, tables.edge_threshold, tables.edge_left,
+            tables.edge_elem, tables.table, tables.depth)))
+    else:
+        shared = spark.sparkContext.broadcast(("trees", [
+            (t.feature, t.threshold, t.left, t.right, t.value, t.cover) for t in trees]))
     names = list(features)
     carry = list(carry)
     out_schema = StructType([df.schema[key], *[df.schema[c] for c in carry],
@@ -65,19 +96,25 @@ def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: li
     inputs = [f"_x{i}" for i in range(len(names))]
     prepared = df.select(F.col(key), *[F.col(c) for c in carry],
                          *[c.alias(n) for c, n in zip(feature_matrix_columns(names, fill), inputs)])
-    # Attribution costs far more per row than moving the row, so spread the rows over
-    # at least as many tasks as the cluster runs at once.
+    # Attribution costs milliseconds per row, far more than moving the row, so spread
+    # the rows over at least as many tasks as the cluster runs at once.
     spread = max(spark.sparkContext.defaultParallelism,
                  int(spark.conf.get("spark.sql.shuffle.partitions")))
     prepared = prepared.repartition(spread)
 
     def attribute(batches):
-        ensemble = [Tree(*arrays) for arrays in shared.value]
+        kind, payload = shared.value
+        if kind == "tables":
+            model = LeafTables(*payload)
+            explain_rows = lambda x: fast_ensemble_shap(model, x)
+        else:
+            ensemble = [Tree(*arrays) for arrays in payload]
+            explain_rows = lambda x: ensemble_shap(ensemble, x)
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[inputs].to_numpy(dtype=float)
-            phi = ensemble_shap(ensemble, x)
+            phi = explain_rows(x)
             out = pdf[[key, *carry]].copy()
             out["shap"] = list(phi)
             yield out

@@ -140,3 +140,122 @@ def trees_from_rows(rows) -> list[Tree]:
             cov[i] = float(r[7])
         trees.append(Tree(feat, thr, left, right, val, cov))
     return trees
+
+
+@dataclass
+class LeafTables:
+    """Every root-to-leaf path of an ensemble with its attributions precomputed.
+
+    For a leaf, each distinct feature on its path contributes according to
+    whether the row satisfies *all* the path's conditions on that feature.
+    With d such features there are only 2**d possible patterns, so each
+    leaf's attribution to each of its features is tabulated per pattern once
+    per model; scoring a row is then a gather and a sum (the idea of "Fast
+    TreeSHAP", Yang 2021).  Paths are padded to a common length with
+    features that every row satisfies, which are null players and change no
+    attribution.
+    """
+    elem_feature: np.ndarray   # (L, D) feature of each path element (padding: 0)
+    edge_feature: np.ndarray   # (L, D) feature tested on each edge (padding: 0)
+    edge_threshold: np.ndarray  # (L, D) threshold (padding: +inf)
+    edge_left: np.ndarray      # (L, D) True when the path goes left on that edge
+    edge_elem: np.ndarray      # (L, D) element index each edge belongs to
+    table: np.ndarray          # (L, D, 2**D) attribution of element e for pattern mask
+    depth: int
+
+
+def _leaf_paths(tree: Tree):
+    """(value, [(feature, threshold, go_left, zero_fraction), ...]) for every leaf."""
+    out = []
+    stack = [(0, [])]
+    while stack:
+        node, edges = stack.pop()
+        f = tree.feature[node]
+        if f < 0:
+            out.append((float(tree.value[node]), edges))
+            continue
+        c = tree.cover[node]
+        left, right = tree.left[node], tree.right[node]
+        stack.append((left, edges + [(int(f), float(tree.threshold[node]), True, tree.cover[left] / c)]))
+        stack.append((right, edges + [(int(f), float(tree.threshold[node]), False, tree.cover[right] / c)]))
+    return out
+
+
+def build_leaf_tables(trees: list[Tree]) -> LeafTables:
+    paths = [p for t in trees for p in _leaf_paths(t)]
+    D = max([len({e[0] for e in edges}) for _, edges in paths] + [len(edges) for _, edges in paths] + [1])
+    L, M = len(paths), 2 ** D
+    elem_feature = np.zeros((L, D), dtype=np.int64)
+    z = np.ones((L, D))
+    edge_feature = np.zeros((L, D), dtype=np.int64)
+    edge_threshold = np.full((L, D), np.inf)
+    edge_left = np.ones((L, D), dtype=bool)
+    edge_elem = np.zeros((L, D), dtype=np.int64)
+    values = np.zeros(L)
+    for li, (v, edges) in enumerate(paths):
+        values[li] = v
+        order = []
+        for p, (f, thr, go_left, zf) in enumerate(edges):
+            if f not in order:
+                order.append(f)
+            e = order.index(f)
+            z[li, e] *= zf
+            edge_feature[li, p], edge_threshold[li, p], edge_left[li, p] = f, thr, go_left
+            edge_elem[li, p] = e
+        for e, f in enumerate(order):
+            elem_feature[li, e] = f
+        # padding edges point at a padding element (always satisfied, z = 1)
+        for p in range(len(edges), D):
+            edge_elem[li, p] = D - 1 if len(order) < D else 0
+            edge_left[li, p] = True
+    # One fractions of every element for every pattern: (M, D)
+    ones = ((np.arange(M)[:, None] >> np.arange(D)[None, :]) & 1).astype(float)
+    # Extend the path with all elements (vectorised over leaves and patterns).
+    w = np.zeros((L, M, D + 1))
+    w[:, :, 0] = 1.0
+    for e in range(D):
+        depth = e + 1
+        o = ones[None, :, e]
+        ze = z[:, e][:, None]
+        w[:, :, depth] = 0.0
+        for i in range(depth - 1, -1, -1):
+            w[:, :, i + 1] += o * w[:, :, i] * (i + 1) / (depth + 1)
+            w[:, :, i] = ze * w[:, :, i] * (depth - i) / (depth + 1)
+    table = np.zeros((L, D, M))
+    for e in range(D):
+        o = np.broadcast_to(ones[None, :, e], (L, M))
+        ze = z[:, e][:, None]
+        has_one = o != 0
+        safe_o = np.where(has_one, o, 1.0)
+        nxt = w[:, :, D].copy()
+        total = np.zeros((L, M))
+        for i in range(D - 1, -1, -1):
+            tmp = nxt * (D + 1) / ((i + 1) * safe_o)
+            zero_part = (w[:, :, i] / ze) / ((D - i) / (D + 1))
+            total += np.where(has_one, tmp, zero_part)
+            nxt = np.where(has_one, w[:, :, i] - tmp * ze * ((D - i) / (D + 1)), nxt)
+        table[:, e, :] = total * (o - ze) * values[:, None]
+    return LeafTables(elem_feature, edge_feature, edge_threshold, edge_left, edge_elem, table, D)
+
+
+def fast_ensemble_shap(tables: LeafTables, x: np.ndarray, chunk_rows: int = 64) -> np.ndarray:
+    """Attributions of every row of ``x`` (n x m) from precomputed leaf tables."""
+    n, m = x.shape
+    L, D = tables.elem_feature.shape
+    by_pattern = np.ascontiguousarray(tables.table.transpose(0, 2, 1))  # (L, 2**D, D)
+    leaves = np.arange(L)[None, :]
+    full = (1 << D) - 1
+    clear = [~np.left_shift(1, tables.edge_elem[:, p]) for p in range(D)]
+    padding = ~np.isfinite(tables.edge_threshold)
+    phi = np.zeros((n, m))
+    for a in range(0, n, chunk_rows):
+        xc = x[a:a + chunk_rows]
+        c = xc.shape[0]
+        sat = ((xc[:, tables.edge_feature] <= tables.edge_threshold) == tables.edge_left) | padding
+        mask = np.full((c, L), full, dtype=np.int64)
+        for p in range(D):
+            mask &= np.where(sat[:, :, p], full, clear[p])
+        contrib = by_pattern[leaves, mask]                                # (c, L, D)
+        index = (np.arange(c)[:, None, None] * m + tables.elem_feature[None, :, :]).ravel()
+        phi[a:a + c] += np.bincount(index, weights=contrib.ravel(), minlength=c * m).reshape(c, m)
+    return phi

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from creditlens.operators import explain
-from creditlens.operators.treeshap import Tree, ensemble_shap
+from creditlens.operators.treeshap import Tree, build_leaf_tables, ensemble_shap, fast_ensemble_shap
 
 
 def _random_tree(rng, depth, m):
@@ -82,3 +82,16 @@ def test_spark_attribution_and_reasons(spark):
         for f, j in zip(r.top_risk_factors, order):
             assert f.impact == round(expect[r.k][j], 4) or abs(f.impact - expect[r.k][j]) < 1e-4
             assert f.direction == ("increases_risk" if expect[r.k][j] > 0 else "decreases_risk")
+
+
+def test_leaf_tables_match_the_recursive_algorithm():
+    rng = np.random.default_rng(4)
+    for depth, m, count in [(1, 2, 1), (3, 3, 4), (4, 5, 3), (5, 4, 2)]:
+        trees = [_random_tree(rng, depth, m) for _ in range(count)]
+        x = rng.normal(size=(130, m))
+        assert np.allclose(fast_ensemble_shap(build_leaf_tables(trees), x), ensemble_shap(trees, x))
+    trees = [_random_tree(rng, 3, 4) for _ in range(2)]
+    x = rng.normal(size=(5, 4))
+    fast = fast_ensemble_shap(build_leaf_tables(trees), x)
+    for r in range(5):
+        assert np.allclose(fast[r], _brute(trees, x[r], 4))
