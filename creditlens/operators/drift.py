@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.stats import chi_square_upper_p, kolmogorov_q, normal_two_sided_p
 from creditlens.operators.ranking import ordered_positions
+from creditlens.session import reliable_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +116,7 @@ def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> Da
     """
     # The count table feeds several aggregations; materialise it once (it is far smaller
     # than the inputs) instead of recomputing both sides for each of them.
-    vc = vc.where((F.col("n_ref") > 0) | (F.col("n_cur") > 0)).checkpoint(eager=True)
+    vc = reliable_checkpoint(vc.where((F.col("n_ref") > 0) | (F.col("n_cur") > 0)))
     totals = _feature_totals(vc)
     if features is not None:
         spark = vc.sparkSession

@@ -39,7 +39,7 @@ from creditlens.operators.features import MODEL_FEATURES
 from creditlens.operators.treeshap import Tree
 from creditlens.plans import features as feature_jobs
 from creditlens.plans import requests as request_jobs
-from creditlens.session import new_work_dir
+from creditlens.session import new_work_dir, reliable_checkpoint
 from creditlens.sources.snapshot import write_reference_snapshot
 from creditlens.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 def _flat_split(spark: SparkSession, data_dir: str):
     keys = read_table(spark, data_dir, "application_train", [KEY])
     cut = splits.ordered_cutoff(keys, KEY, 0.8)
-    flat = feature_jobs.flat_feature_table(spark, data_dir).checkpoint(eager=True)
+    flat = reliable_checkpoint(feature_jobs.flat_feature_table(spark, data_dir))
     return flat, flat.where(cut.is_train()), flat.where(cut.is_holdout())
 
 
@@ -123,7 +123,7 @@ def cross_validate_model(train: DataFrame, features, sentinels, params: gbm.GBTP
                          k: int = CV_FOLDS, seed: int = CV_SEED, parallelism: int = CV_FOLDS) -> DataFrame:
     """Per-fold auc and average precision of a model fitted on the other folds, plus a mean row."""
     folds = splits.stratified_folds(train, LABEL, KEY, k, seed)
-    with_fold = train.join(folds, KEY).checkpoint(eager=True)
+    with_fold = reliable_checkpoint(train.join(folds, KEY))
 
     def fold_scores(f: int):
         def run():
@@ -131,7 +131,7 @@ def cross_validate_model(train: DataFrame, features, sentinels, params: gbm.GBTP
             model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
             part = gbm.predict_probability(model, with_fold.where(F.col("fold") == f), features,
                                            sentinels, [KEY, LABEL, "fold"])
-            return part.checkpoint(eager=True)
+            return reliable_checkpoint(part)
         return run
 
     parts = _fit_in_parallel([fold_scores(f) for f in range(k)], parallelism)
@@ -178,7 +178,7 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     keys = holdout.select(KEY)
     cut = splits.ordered_cutoff(keys, KEY, 0.5)
     scored = gbm.predict_probability(model, holdout, features, sentinels, [KEY, LABEL])
-    scored = scored.checkpoint(eager=True)
+    scored = reliable_checkpoint(scored)
     calib_half, eval_half = scored.where(cut.is_train()), scored.where(cut.is_holdout())
     calibrator = calibration.fit_isotonic(calib_half, "probability", LABEL)
     calibrator.write().overwrite().save(f"{out}/calibrator")
@@ -295,17 +295,17 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str,
     _, _, holdout = _flat_split(spark, data_dir)
     features = list(MODEL_FEATURES)
     folds = splits.consecutive_stratified_folds(holdout, LABEL, KEY, k)
-    rows = holdout.join(folds, KEY).checkpoint(eager=True)
+    rows = reliable_checkpoint(holdout.join(folds, KEY))
     sentinels = gbm.missing_sentinels(rows, features)
     def member(f: int):
         def run():
             fit_rows = rows.where(F.col("fold") != f)
             model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
             scored = gbm.predict_probability(model, rows, features, sentinels, [KEY, LABEL, "fold"], "_p")
-            scored = scored.checkpoint(eager=True)
+            scored = reliable_checkpoint(scored)
             calibrator = calibration.fit_isotonic(scored.where(F.col("fold") == f), "_p", LABEL)
-            return calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(KEY, "_m") \
-                .checkpoint(eager=True)
+            return reliable_checkpoint(
+                calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(KEY, "_m"))
         return run
 
     members = _fit_in_parallel([member(f) for f in range(k)], k)
@@ -350,7 +350,7 @@ def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or new_work_dir(spark, "batch-scoring")
     bundle = ensure_bundle(spark, data_dir)
-    checked = request_jobs.checked_requests(spark, data_dir).checkpoint(eager=True)
+    checked = reliable_checkpoint(request_jobs.checked_requests(spark, data_dir))
     req.quarantined(checked).select("request_id", "sent_at", "errors") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     scored = score_requests(bundle, req.accepted(checked)).select(*SCORED_COLUMNS)

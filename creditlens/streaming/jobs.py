@@ -30,7 +30,7 @@ from creditlens.operators import requests as req
 from creditlens.operators.ranking import kth_row
 from creditlens.plans import drift as drift_jobs
 from creditlens.plans import model as model_jobs
-from creditlens.session import new_work_dir
+from creditlens.session import new_work_dir, reliable_checkpoint
 from creditlens.sources.requests import REQUEST_FIELDS, parse_applications
 from creditlens.sources.tables import table_path
 
@@ -92,11 +92,11 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         parsed = parse_applications(batch, keep=("request_id", "sent_at", "body"))
-        checked = req.validate_applications(req.distinct_requests(parsed)).checkpoint(eager=True)
+        checked = reliable_checkpoint(req.validate_applications(req.distinct_requests(parsed)))
         _write_batch(req.quarantined(checked).select("request_id", "sent_at", "errors"),
                      f"{out_dir}/quarantine", batch_id)
         accepted = req.accepted(checked)
-        scored = model_jobs.score_requests(bundle, accepted).checkpoint(eager=True)
+        scored = reliable_checkpoint(model_jobs.score_requests(bundle, accepted))
         _write_batch(scored.select(*model_jobs.SCORED_COLUMNS), f"{out_dir}/scored", batch_id)
         logged = accepted.join(scored.select("request_id", "prob"), "request_id").select(*LOG_COLUMNS)
         _write_batch(logged, f"{out_dir}/log", batch_id)
