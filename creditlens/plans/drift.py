@@ -16,7 +16,7 @@ from creditlens.operators.features import MODEL_FEATURES
 from creditlens.plans import features as feature_jobs
 from creditlens.plans.features import FLAT_FEATURE_TABLE_SQL
 from creditlens.plans import requests as request_jobs
-from creditlens.session import new_work_dir
+from creditlens.session import new_work_dir, reliable_checkpoint
 from creditlens.sources.requests import REQUEST_FIELDS
 from creditlens.sources.tables import read_table
 from creditlens.sources.snapshot import read_reference_snapshot, write_reference_snapshot
@@ -88,10 +88,12 @@ def dataset_drift(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """
     work = work_dir or new_work_dir(spark, "drift")
     baseline = reference_snapshot(spark, data_dir, f"{work}/reference")
-    per_feature = drift.column_drift(drift_statistics(spark, data_dir, baseline))
-    per_feature.write.mode("overwrite").parquet(f"{work}/column_drift")
+    current = reliable_checkpoint(request_jobs.accepted_requests(spark, data_dir))
+    n_current = current.count()
+    pairs = drift.shared_features(baseline, current, list(REQUEST_FIELDS))
+    stats = drift.drift_statistics(drift.value_counts(baseline, current, pairs), drift.feature_names(pairs))
+    drift.column_drift(stats).write.mode("overwrite").parquet(f"{work}/column_drift")
     stored = spark.read.parquet(f"{work}/column_drift")
-    n_current = request_jobs.accepted_requests(spark, data_dir).count()
     verdict = drift.dataset_verdict(stored, n_current, threshold)
     drift.warn_if_retrain(verdict.first())
     return verdict

@@ -101,9 +101,19 @@ def _flat_split(spark: SparkSession, data_dir: str):
     return flat, flat.where(cut.is_train()), flat.where(cut.is_holdout())
 
 
-def _class_weight(train: DataFrame) -> float:
-    row = splits.class_balance(train, LABEL).first()
-    return float(row["scale_pos_weight"])
+def _class_weight(rows: DataFrame) -> float:
+    """negatives / positives of the rows a fold member is fitted on.
+
+    A fold complement without positives (possible only with fewer
+    positives than folds) is fitted unweighted, with a warning, instead of
+    failing the whole cross-validation.
+    """
+    c = rows.agg(F.count(F.when(F.col(LABEL) == 0, F.lit(1))).alias("neg"),
+                 F.count(F.when(F.col(LABEL) == 1, F.lit(1))).alias("pos")).first()
+    if c["pos"] == 0:
+        log.warning("fold training rows hold no positive label; fitting without class weight")
+        return 1.0
+    return c["neg"] / c["pos"]
 
 
 def _fit_in_parallel(tasks, parallelism: int):
