@@ -14,6 +14,7 @@ Outputs under the job's folder:
 * ``scored/``      decision, rounded probability, tier, factor, reasons;
 * ``quarantine/``  rejected requests with their errors;
 * ``log/``         accepted requests with defaults applied and the unrounded probability;
+* ``progress/``    rows logged per micro-batch;
 * ``alerts/``      one drift verdict per multiple of 500 logged requests.
 """
 
@@ -100,6 +101,8 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
         _write_batch(scored.select(*model_jobs.SCORED_COLUMNS), f"{out_dir}/scored", batch_id)
         logged = accepted.join(scored.select("request_id", "prob"), "request_id").select(*LOG_COLUMNS)
         _write_batch(logged, f"{out_dir}/log", batch_id)
+        n_logged = s.read.parquet(f"{out_dir}/log/batch_id={batch_id}").count()
+        _write_batch(s.createDataFrame([(n_logged,)], "n_logged bigint"), f"{out_dir}/progress", batch_id)
         if with_drift_alerts:
             _drift_alerts(s, out_dir, batch_id, reference_counts, pairs, alert_every)
 
@@ -118,10 +121,14 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
 def _drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, reference_counts: DataFrame,
                   pairs, every: int = ALERT_EVERY) -> None:
     """Append one verdict per multiple of ``every`` crossed by this micro-batch."""
-    logged = spark.read.parquet(f"{out_dir}/log")
-    before = logged.where(F.col("batch_id") < batch_id).count()
-    upto = logged.where(F.col("batch_id") <= batch_id).drop("batch_id")
-    after = upto.count()
+    # Counts per micro-batch come from the small progress table, so a batch that crosses
+    # no multiple never scans the log.
+    progress = spark.read.parquet(f"{out_dir}/progress").where(F.col("batch_id") <= batch_id)
+    sums = progress.agg(
+        F.coalesce(F.sum(F.when(F.col("batch_id") < batch_id, F.col("n_logged"))), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("n_logged"), F.lit(0)).alias("after")).first()
+    before, after = int(sums["before"]), int(sums["after"])
+    upto = spark.read.parquet(f"{out_dir}/log").where(F.col("batch_id") <= batch_id).drop("batch_id")
     rows = []
     for c in range((before // every + 1) * every, after + 1, every):
         last = kth_row(upto.select("request_id"), [F.col("request_id").asc()], ["request_id"], c)
