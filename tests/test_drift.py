@@ -80,3 +80,24 @@ def test_no_shared_feature_fails(spark):
     b = spark.createDataFrame([(1.0,)], "y double")
     with pytest.raises(ValueError):
         drift.shared_features(a, b)
+
+
+def test_kolmogorov_tail_over_its_whole_range(spark):
+    from pyspark.sql import functions as F
+
+    from creditlens.functions.stats import kolmogorov_q
+
+    def reference_q(lam):
+        if lam == 0:
+            return 1.0
+        if lam < 1.0:
+            s = sum(math.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / (8 * lam * lam)) for k in range(1, 200))
+            return 1 - math.sqrt(2 * math.pi) / lam * s
+        return 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 2000))
+
+    lams = [0.0, 0.001, 0.05, 0.3, 0.5, 0.8, 0.99, 1.0, 1.2, 1.36, 2.0, 3.0]
+    df = spark.createDataFrame([(x,) for x in lams], "lam double")
+    got = [r.q for r in df.select(kolmogorov_q(F.col("lam")).alias("q")).collect()]
+    for lam, q in zip(lams, got):
+        assert q == pytest.approx(min(1.0, max(0.0, reference_q(lam))), abs=1e-12)
+    assert got[9] == pytest.approx(0.0494, abs=1e-3)  # the familiar 5% point near 1.36
