@@ -75,18 +75,16 @@ def _training_frame(train: DataFrame, features: Sequence[str], label: str,
 def train_gbt(train: DataFrame, features: Sequence[str], label: str, sentinels: dict[str, float],
               pos_weight: float, params: GBTParams = GBTParams()) -> GBTClassificationModel:
     """Fit the boosted-tree classifier with positives weighted by ``pos_weight``."""
-    data, n = _training_frame(train, features, label, sentinels, pos_weight)
-    # Caching node ids pays off once the data spans many partitions; on small inputs it
-    # only adds per-iteration work.  The boosting residuals are always checkpointed every
-    # ten trees, which keeps their lineage (and task size) bounded over hundreds of trees.
-    large = n > 4 * ROWS_PER_TRAINING_PARTITION
+    data, _ = _training_frame(train, features, label, sentinels, pos_weight)
+    # Node ids are cached between levels and the boosting residuals are checkpointed
+    # every ten trees, which keeps lineage (and task size) bounded over hundreds of trees.
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
         featureSubsetStrategy=params.feature_subset,
         minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
         subsamplingRate=params.subsampling_rate, seed=params.seed,
-        maxMemoryInMB=1024, cacheNodeIds=large, checkpointInterval=10)
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return gbt.fit(data)
 
 
