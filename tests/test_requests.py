@@ -91,3 +91,15 @@ def test_serving_and_alignment(spark):
     assert v1["REGION_RATING_CLIENT"] == 3.0 and v1["prev_refused"] == 2.0 and v1["install_count"] == 0.0
     assert v1["credit_income_ratio"] == 1000.0 and v1["age_years"] == 30.0
     assert vec[2]["EXT_SOURCE_3"] == 0.9 and vec[2]["years_employed"] == 4.0
+
+
+def test_odd_rows_give_one_verdict_per_request(spark, odd_dir):
+    from creditlens.plans import requests as request_jobs
+    raw = request_jobs.raw_requests(spark, odd_dir)
+    verdicts = request_jobs.validate_applications(spark, odd_dir)
+    assert verdicts.count() == raw.select("request_id").distinct().count()
+    accepted = request_jobs.accepted_requests(spark, odd_dir)
+    assert accepted.count() == verdicts.where("valid").count()
+    assert accepted.where("amt_credit <= 0 OR age_years <= 18 OR age_years >= 100").count() == 0
+    vectors = request_jobs.align_features(spark, odd_dir).collect()
+    assert all(len(r.features) == 36 and all(v == v for v in r.features) for r in vectors)
