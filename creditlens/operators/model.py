@@ -76,10 +76,10 @@ def train_gbt(train: DataFrame, features: Sequence[str], label: str, sentinels:
               pos_weight: float, params: GBTParams = GBTParams()) -> GBTClassificationModel:
     """Fit the boosted-tree classifier with positives weighted by ``pos_weight``."""
     data, n = _training_frame(train, features, label, sentinels, pos_weight)
-    # Caching node ids between levels pays off once the data spans many partitions; on
-    # small inputs it only adds work per tree (measured: 186 s against 274 s for the
-    # training job at 6,500 applications).  The boosting residuals are always
-    # checkpointed every ten trees, which keeps lineage and task size bounded.
+    # Caching node ids between levels pays off once the data spans many partitions, where
+    # it saves shipping the growing trees to every task; small inputs skip it.  The
+    # boosting residuals are always checkpointed every ten trees, which keeps lineage and
+    # task size bounded.
     large = n > 4 * ROWS_PER_TRAINING_PARTITION
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
