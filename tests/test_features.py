@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.operators import features as feat
 from creditlens.plans import features as jobs
@@ -89,3 +90,16 @@ def test_reference_snapshot_matches_sql(spark, small_dir, tmp_path):
     assert_rows_equal(got_rows, rows)
     again = drift_jobs.reference_snapshot(spark, small_dir, str(tmp_path / "baseline"))
     assert again.count() == len(rows)
+
+
+def test_select_features_and_history_fill(spark):
+    # Made-up rows: a string column must be left out, history NULLs filled, others kept.
+    df = spark.createDataFrame(
+        [(1, 0, "x", None, None, None, 2.5)],
+        "SK_ID_CURR long, TARGET long, NOTE string, bureau_loan_count long, "
+        "prev_approval_rate double, install_avg_delay_days double, EXT_SOURCE_1 double")
+    assert feat.select_features(df) == ["bureau_loan_count", "prev_approval_rate",
+                                        "install_avg_delay_days", "EXT_SOURCE_1"]
+    filled = feat.fill_history_nulls(df.withColumn("EXT_SOURCE_2", F.lit(None).cast("double"))).first()
+    assert (filled.bureau_loan_count, filled.prev_approval_rate, filled.install_avg_delay_days) == (0, 0.0, 0.0)
+    assert filled.EXT_SOURCE_2 is None and filled.NOTE == "x"
