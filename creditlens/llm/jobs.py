@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import interpolated_lm
+from creditlens.llm import interpolated_lm, ngram_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +17,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     return interpolated_lm.score_texts(documents, training)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return ngram_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
