@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from creditlens.llm.text import order_of, texts_of
 from creditlens.session import reliable_checkpoint
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: Text bytes whose keys one bucket answers for.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 
 Columns = dict[str, np.ndarray]
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import interpolated_lm, ngram_join
+from creditlens.llm import decontamination, interpolated_lm, ngram_join, token_files
+from creditlens.session import new_work_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +25,28 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return ngram_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it are benchmark passages, and of which items."""
+    marked = decontamination.mark_benchmark_passages(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return marked.select(
+        "doc_id", "n_words", decontamination.n_hit().alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort(items)), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token-id files and report what reading them back gives.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir`` (default: ``$TOKENIZER_DIR``).
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    documents = read_table(spark, data_dir, "documents")
+    folder = new_work_dir(spark, "token-files")
+    ranks = token_files.token_ranks(documents, tokenizer)
+    token_files.write_token_files(documents, tokenizer, ranks, folder)
+    return token_files.read_token_files(spark, folder, ranks)
