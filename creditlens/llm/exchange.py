@@ -42,6 +42,8 @@ def unpack_table(payload: bytes) -> pa.Table:
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of equal significance side by side: constant high bytes then cost nothing once compressed."""
     values = np.ascontiguousarray(values)
+    if values.dtype.kind == "S":
+        return values.tobytes()
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
@@ -58,7 +60,7 @@ def unpack_columns(payload: bytes) -> Columns:
     for field in table.schema:
         kind = np.dtype(field.metadata[b"dtype"].decode())
         data = np.frombuffer(table.column(field.name)[0].as_buffer(), np.uint8)
-        out[field.name] = np.ascontiguousarray(data.reshape(kind.itemsize, -1).T).view(kind).reshape(-1)
+        out[field.name] = data.view(kind) if kind.kind == "S" else np.ascontiguousarray(data.reshape(kind.itemsize, -1).T).view(kind).reshape(-1)
     return out
 
 
@@ -153,18 +155,29 @@ def read_answers(rows: pa.Table) -> Columns:
     return {n: np.concatenate([p[n] for p in parts]) for n in parts[0]} if parts else {}
 
 
-def with_answers(blocks: DataFrame, answers: DataFrame,
-                 use: Callable[[pa.Table, Columns], pa.Table], schema: str) -> DataFrame:
-    """Bring answers back to the documents of their block and apply ``use(documents, answers)``."""
+def with_answers(blocks: DataFrame, answers: DataFrame | list[DataFrame],
+                 use: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Bring answers back to the documents of their block and apply ``use(documents, *answers)``.
+
+    ``documents`` also names their ``block``.  A block without questions gets no answer columns.
+    """
+    answers = answers if isinstance(answers, list) else [answers]
+    sources = range(len(answers))
 
     def meet(block: pa.Table, replies: pa.Table) -> pa.Table:
         if not block.num_rows:
             raise RuntimeError("answers refer to a block that does not exist")
-        return use(unpack_table(block["payload"][0].as_buffer()), read_answers(replies))
-
+        documents = unpack_table(block["payload"][0].as_buffer())
+        documents = documents.append_column("block", pa.repeat(block["block"][0], documents.num_rows))
+        source = replies["source"].to_numpy()
+        return use(documents, *(read_answers(replies.filter(pa.array(source == i))) for i in sources))
+
+    right = None
+    for i, one in enumerate(answers):
+        one = one.select("block", "bucket", "payload", F.lit(i).alias("source"))
+        right = one if right is None else right.union(one)
     left = blocks.select("block", "payload").groupBy("block")
-    right = answers.select("block", "bucket", "payload").groupBy("block")
-    return left.cogroup(right).applyInArrow(meet, schema)
+    return left.cogroup(right.groupBy("block")).applyInArrow(meet, schema)
 
 
 class Groups:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import decontamination, interpolated_lm, ngram_join, token_files
+from creditlens.llm import decontamination, interpolated_lm, ngram_join, repeated_bytes, token_files
 from creditlens.session import new_work_dir
 
 
@@ -50,3 +50,10 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
     ranks = token_files.token_ranks(documents, tokenizer)
     token_files.write_token_files(documents, tokenizer, ranks, folder)
     return token_files.read_token_files(spark, folder, ranks)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left once byte strings seen earlier are removed."""
+    rest = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
