@@ -215,8 +215,7 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PHRASE_BYTES
     rest = [c for c in documents.columns if c.lower() not in ("text", "n_words", "spans", "items")]
-    marked = documents.select(*(F.col(f"`{c}`") for c in rest), F.coalesce("text", F.lit("")).alias("text"),
-                              F.lit(0).cast("long").alias("n_words"),
+    marked = documents.select(*(F.col(f"`{c}`") for c in rest), "text", F.lit(0).cast("long").alias("n_words"),
                               F.lit(None).cast("array<array<bigint>>").alias("spans"),
                               F.lit(None).cast("array<string>").alias("items"))
     for part in range(parts):

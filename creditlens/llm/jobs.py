@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import decontamination, interpolated_lm, ngram_join, repeated_bytes, token_files
+from creditlens.llm import (decontamination, interpolated_lm, line_quality, ngram_join, repeated_bytes, shard_shuffle,
+                            source_mix, token_files)
 from creditlens.session import new_work_dir
 
 
@@ -57,3 +58,24 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-level quality verdicts on all documents, by a field trained on the labelled ones."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    field = line_quality.train_line_field(documents, read_table(spark, data_dir, "labels"))
+    return line_quality.judge_texts(documents, field).drop("text")
+
+
+def source_mix_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return source_mix.mix_sizes(read_table(spark, data_dir, "documents")).drop("_key", "_copy")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents shuffled into 16 shards whose row counts differ by one at most."""
+    shuffled = shard_shuffle.shuffle_into_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return shuffled.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
