@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.llm.text import WORD, Prefixes, Texts, distinct, document_texts, mix64, per_document, texts_of
 
@@ -241,7 +242,7 @@ def judge_texts(documents: DataFrame, field: LineField) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns | dict(zip(added, map(pa.array, results))))
 
     plain = documents.select(*rest)
-    schema = plain.schema
+    schema = T.StructType(list(plain.schema.fields))
     for name, kind in zip(added, ("long",) * 5 + ("double", "boolean", "boolean")):
         schema = schema.add(name, kind)
     return plain.mapInArrow(judge, schema)
