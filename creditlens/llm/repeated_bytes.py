@@ -31,9 +31,9 @@ LENGTH = 100
 ANCHOR = 32
 _GRAMS = LENGTH - ANCHOR + 1  # anchors to choose from, and so the most strings of a segment
 _CONTEXT = LENGTH + _GRAMS - 1
-_PIECE = 1 << 22
+_PIECE = 1 << 20
 _U = np.uint64
-_PLACE = _U((1 << 23) - 1)
+_PLACE = _U((1 << 21) - 1)
 NEW, MIXED, REPEATED = 0, 1, 2
 
 
