@@ -134,7 +134,7 @@ class LineField:
             at = start[:n] + step
             if step:
                 paths = best[:n, :, None] + self.follow
-                came[at] = paths[:, 1] > paths[:, 0]
+                came[at] = paths[:, 1] >= paths[:, 0]  # ties are content
                 best[:n] = paths.max(axis=1)
             best[:n, 1] += score[at]
         labels = np.zeros(len(score), bool)
