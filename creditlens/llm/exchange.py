@@ -18,13 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.text import order_of, texts_of
+from creditlens.llm.text import Texts, order_of, texts_of
 from creditlens.session import reliable_checkpoint
 
 BLOCK_BYTES = 8 << 20
 #: Text bytes whose keys one bucket answers for.
 BUCKET_BYTES = 16 << 20
 
+#: Text hashed at a time inside a block: small slices stay in the processor's cache.
+SLICE_BYTES = 1 << 19
+
 Columns = dict[str, np.ndarray]
 
 
@@ -39,6 +42,10 @@ def unpack_table(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(pa.py_buffer(payload)).read_all()
 
 
+def block_texts(block: pa.Table) -> Iterator[Texts]:
+    return texts_of(block.to_batches(), max_bytes=SLICE_BYTES)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of equal significance side by side: constant high bytes then cost nothing once compressed."""
     values = np.ascontiguousarray(values)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm import exchange
-from creditlens.llm.text import distinct, document_texts, mix64, texts_of
+from creditlens.llm.text import distinct, document_texts, mix64
 from creditlens.session import reliable_checkpoint
 
 FIT, TUNE, UNSEEN = 0, 1, 2
@@ -34,7 +34,7 @@ class _Events:
 
     def __init__(self, block: pa.Table):
         words, lengths = [], []
-        for texts in texts_of(block.to_batches()):
+        for texts in exchange.block_texts(block):
             hashes, first = texts.words()
             ends = first[1:] + np.arange(texts.count)
             tokens = np.full(len(hashes) + texts.count, _END, _U)

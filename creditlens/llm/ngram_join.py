@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm import exchange
 from creditlens.llm.components import connected_components
-from creditlens.llm.text import distinct, document_texts, mix64, order_of, texts_of
+from creditlens.llm.text import distinct, document_texts, mix64, order_of
 from creditlens.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -49,7 +49,7 @@ class _Sets:
         block = block.sort_by("doc_id")
         self.ids = block["doc_id"].to_numpy()
         keys, sizes = [], []
-        for texts in texts_of(block.to_batches()):
+        for texts in exchange.block_texts(block):
             part, size = _text_shingles(*texts.words())
             keys.append(part)
             sizes.append(size)

@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditlens.llm import exchange
-from creditlens.llm.text import Prefixes, Texts, document_texts, mix64, texts_of
+from creditlens.llm.text import Prefixes, Texts, document_texts, mix64
 from creditlens.session import reliable_checkpoint
 
 LENGTH = 100
 ANCHOR = 32
 _GRAMS = LENGTH - ANCHOR + 1  # anchors to choose from, and so the most strings of a segment
 _CONTEXT = LENGTH + _GRAMS - 1
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 _U = np.uint64
 _PLACE = _U((1 << 21) - 1)
 NEW, MIXED, REPEATED = 0, 1, 2
@@ -82,7 +82,7 @@ class _Segments:
 
 
 def _block_segments(block: pa.Table) -> Iterator[tuple[Texts, _Segments]]:
-    for texts in texts_of(block.to_batches()):
+    for texts in exchange.block_texts(block):
         yield texts, _Segments(texts)
 
 
