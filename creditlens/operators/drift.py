@@ -90,13 +90,18 @@ def reference_value_counts(reference: DataFrame, pairs: Sequence[tuple[str, str]
             .agg(F.sum("_r").cast("long").alias("n_ref")))
 
 
-def merge_current_counts(reference_counts: DataFrame, current: DataFrame,
-                         pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Join stored baseline counts ``(feature, value, n_ref)`` with the current side's counts."""
+def current_value_counts(current: DataFrame, pairs: Sequence[tuple[str, str]], by: str) -> DataFrame:
+    """Current side only, ``(by, feature, value, n_cur)``: counts of the groups in column ``by`` add up."""
     names = feature_names(pairs)
-    cur = (_long(current, [c for _, c in pairs], names, 0).groupBy("feature", "value")
-           .agg(F.sum("_c").cast("long").alias("n_cur")))
-    both = reference_counts.join(cur, ["feature", "value"], "full_outer")
+    wide = current.select(by, *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+    long = wide.unpivot([by], names, "feature", "value").where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return long.groupBy(by, "feature", (F.col("value") + F.lit(0.0)).alias("value")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_cur"))
+
+
+def merge_counts(reference_counts: DataFrame, current_counts: DataFrame) -> DataFrame:
+    """Both sides' counts, ``(feature, value, n_ref)`` and ``(feature, value, n_cur)``, as one table."""
+    both = reference_counts.join(current_counts, ["feature", "value"], "full_outer")
     return both.select("feature", "value", F.coalesce("n_ref", F.lit(0).cast("long")).alias("n_ref"),
                        F.coalesce("n_cur", F.lit(0).cast("long")).alias("n_cur"))
 
@@ -122,20 +127,22 @@ def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> Da
         spark = vc.sparkSession
         names = spark.createDataFrame([(f,) for f in features], "feature string")
         totals = names.join(totals, "feature", "left").fillna(0, subset=["n", "m", "k"])
-    withtot = vc.join(totals.select("feature", "n", "m"), "feature")
+    # one row per compared feature: always small enough to send to every task
+    sizes = F.broadcast(totals.select("feature", "n", "m"))
+    withtot = vc.join(sizes, "feature")
 
     # Reference mean and population standard deviation from the counts (two-pass).
     mean = withtot.groupBy("feature").agg(
-        (F.sum(F.col("n_ref") * F.col("value")) / F.sum("n_ref")).alias("_mean"))
-    std = withtot.join(mean, "feature").groupBy("feature").agg(F.sqrt(
-        F.sum(F.col("n_ref") * (F.col("value") - F.col("_mean")) ** 2) / F.sum("n_ref")).alias("ref_std"))
+        F.try_divide(F.sum(F.col("n_ref") * F.col("value")), F.sum("n_ref")).alias("_mean"))
+    std = withtot.join(F.broadcast(mean), "feature").groupBy("feature").agg(F.sqrt(
+        F.try_divide(F.sum(F.col("n_ref") * (F.col("value") - F.col("_mean")) ** 2), F.sum("n_ref"))).alias("ref_std"))
 
     # Empirical CDFs at each distinct value, in ascending order per feature.
     ranked = ordered_positions(
         vc.select("feature", "value", "n_ref", "n_cur"), [F.col("value").asc()],
         partition_by=["feature"], running={"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
-        position_col="_pos").join(totals.select("feature", "n", "m"), "feature")
-    gap = F.abs(F.col("c_ref") / F.col("n") - F.col("c_cur") / F.col("m"))
+        position_col="_pos").join(sizes, "feature")
+    gap = F.abs(F.try_divide("c_ref", "n") - F.try_divide("c_cur", "m"))
     nxt = ranked.select("feature", (F.col("_pos") - 1).alias("_pos"), F.col("value").alias("_next"))
     steps = ranked.join(nxt, ["feature", "_pos"], "left")
     cdf = steps.groupBy("feature").agg(
@@ -144,10 +151,10 @@ def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> Da
               .otherwise(F.lit(0.0))).alias("w_area"))
 
     # Share-based statistics.
-    p = F.col("n_ref") / F.col("n")
-    q = F.col("n_cur") / F.col("m")
+    p = F.try_divide("n_ref", "n")
+    q = F.try_divide("n_cur", "m")
     mid = (p + q) / 2
-    expected = F.col("n_ref") * F.col("m") / F.col("n")
+    expected = F.try_divide(F.col("n_ref") * F.col("m"), F.col("n"))
     smaller = F.min(F.struct(F.col("value"), F.col("n_ref"), F.col("n_cur")))
     shares = withtot.groupBy("feature").agg(
         F.sum(F.when(p > 0, p * F.log(p / mid)).otherwise(F.lit(0.0))).alias("_kl_p"),
@@ -165,15 +172,16 @@ def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> Da
         return F.when(~empty, c)
 
     js = F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("_kl_p") + 0.5 * F.col("_kl_q")))
-    lam = F.col("ks_d") * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
+    lam = F.col("ks_d") * F.sqrt(F.try_divide(F.col("n") * F.col("m"), F.col("n") + F.col("m")))
     chi_stat = (F.when(F.col("_unseen") == 1, F.lit(None).cast("double"))
                 .when(F.col("k") <= 1, F.lit(0.0)).otherwise(F.col("_chi")))
     chi_p = (F.when(F.col("_unseen") == 1, F.lit(0.0)).when(F.col("k") <= 1, F.lit(1.0))
              .otherwise(chi_square_upper_p(F.col("_chi"), F.col("k") - 1)))
-    p1 = F.col("_low.n_ref") / F.col("n")
-    p2 = F.col("_low.n_cur") / F.col("m")
-    pooled = (F.col("_low.n_ref") + F.col("_low.n_cur")) / (F.col("n") + F.col("m"))
-    z = F.abs(p1 - p2) / F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.col("m")))
+    p1 = F.try_divide("_low.n_ref", "n")
+    p2 = F.try_divide("_low.n_cur", "m")
+    pooled = F.try_divide(F.col("_low.n_ref") + F.col("_low.n_cur"), F.col("n") + F.col("m"))
+    spread = F.try_divide(F.lit(1), F.col("n")) + F.try_divide(F.lit(1), F.col("m"))
+    z = F.try_divide(F.abs(p1 - p2), F.sqrt(pooled * (1 - pooled) * spread))
     z_stat = F.when(F.col("k") == 1, F.lit(0.0)).when(F.col("k") == 2, z)
     z_p = F.when(F.col("k") == 1, F.lit(1.0)).when(F.col("k") == 2, normal_two_sided_p(z))
     return out.select(
@@ -240,7 +248,7 @@ def dataset_verdict(per_feature: DataFrame, n_current: Column | int,
     n = n_current if isinstance(n_current, Column) else F.lit(int(n_current))
     agg = per_feature.agg(F.count(F.lit(1)).cast("long").alias("_total"),
                           F.count(F.when(F.col("drifted"), F.lit(1))).cast("long").alias("_drifted"))
-    share = F.col("_drifted") / F.col("_total")
+    share = F.try_divide("_drifted", "_total")
     ok = n.cast("long") >= MIN_CURRENT_ROWS
     return agg.select(
         F.when(ok, F.lit("ok")).otherwise(F.lit("insufficient_data")).alias("status"),

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from creditlens.operators import treeshap
-from creditlens.operators.treeshap import (LeafTables, Tree, build_leaf_tables, ensemble_shap,
+from creditlens.operators.treeshap import (LeafTables, Tree, build_leaf_tables,
                                            fast_ensemble_shap, trees_from_rows)
 
 # The attribution code travels with the task by value, so executors need
@@ -49,17 +49,29 @@ def feature_matrix_columns(features: Sequence[str], fill: dict[str, float] | Non
             for f in features]
 
 
-# Largest per-pattern table (bytes) worth precomputing and broadcasting; deeper
-# ensembles fall back to the recursive algorithm.
-MAX_LEAF_TABLE_BYTES = 512 * 1024 * 1024
+# Trees are attributed in groups whose precomputed tables stay below this size.
+LEAF_TABLE_BYTES = 64 * 1024 * 1024
 
 
-def leaf_tables_within_budget(trees: list[Tree]) -> LeafTables | None:
-    depth = max((_max_depth(t) for t in trees), default=0)
-    leaves = sum(int(np.sum(t.feature < 0)) for t in trees)
-    if leaves * depth * (2 ** depth) * 8 > MAX_LEAF_TABLE_BYTES:
-        return None
-    return build_leaf_tables(trees)
+def leaf_table_groups(trees: list[Tree]) -> list[LeafTables]:
+    """Attribution tables of the ensemble, a few trees at a time."""
+    groups, size = [[]], 0
+    for tree in trees:
+        depth = _max_depth(tree)
+        own = int(np.sum(tree.feature < 0)) * depth * 2 ** depth * 8
+        if groups[-1] and size + own > LEAF_TABLE_BYTES:
+            groups.append([])
+            size = 0
+        groups[-1].append(tree)
+        size += own
+    return [build_leaf_tables(group) for group in groups if group]
+
+
+def share_trees(spark: SparkSession, trees: list[Tree]) -> Broadcast:
+    """Precompute the ensemble's attribution tables once and send them to the executors."""
+    return spark.sparkContext.broadcast([(
+        t.elem_feature, t.edge_feature, t.edge_threshold, t.edge_left, t.edge_elem, t.table, t.depth)
+        for t in leaf_table_groups(trees)])
 
 
 def _max_depth(tree: Tree) -> int:
@@ -73,22 +85,15 @@ def _max_depth(tree: Tree) -> int:
     return best
 
 
-def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: list[Tree],
+def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: list[Tree] | Broadcast,
                      fill: dict[str, float] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """``(key, *carry, shap)``: one attribution per feature, in ``features`` order, per row.
 
-    ``carry`` columns pass through unchanged, so callers need no join to
+    ``trees`` may be shared already (``share_trees``).  ``carry`` columns pass through unchanged, so callers need no join to
     put attributions next to other per-row results.
     """
     spark = df.sparkSession
-    tables = leaf_tables_within_budget(trees)
-    if tables is not None:
-        shared = spark.sparkContext.broadcast(("tables", (
-            tables.elem_feature, tables.edge_feature, tables.edge_threshold, tables.edge_left,
-            tables.edge_elem, tables.table, tables.depth)))
-    else:
-        shared = spark.sparkContext.broadcast(("trees", [
-            (t.feature, t.threshold, t.left, t.right, t.value, t.cover) for t in trees]))
+    shared = trees if isinstance(trees, Broadcast) else share_trees(spark, trees)
     names = list(features)
     carry = list(carry)
     out_schema = StructType([df.schema[key], *[df.schema[c] for c in carry],
@@ -103,18 +108,12 @@ def shap_values_wide(df: DataFrame, key: str, features: Sequence[str], trees: li
     prepared = prepared.repartition(spread)
 
     def attribute(batches):
-        kind, payload = shared.value
-        if kind == "tables":
-            model = LeafTables(*payload)
-            explain_rows = lambda x: fast_ensemble_shap(model, x)
-        else:
-            ensemble = [Tree(*arrays) for arrays in payload]
-            explain_rows = lambda x: ensemble_shap(ensemble, x)
+        groups = [LeafTables(*arrays) for arrays in shared.value]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[inputs].to_numpy(dtype=float)
-            phi = explain_rows(x)
+            phi = sum((fast_ensemble_shap(g, x) for g in groups), np.zeros_like(x))
             out = pdf[[key, *carry]].copy()
             out["shap"] = list(phi)
             yield out

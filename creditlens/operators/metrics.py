@@ -40,10 +40,12 @@ def _count_if(cond):
 
 def class_totals(df: DataFrame, label: str, groups: Sequence[str]) -> DataFrame:
     """Per group: n, P (label 1) and N (label 0)."""
-    return df.groupBy(*groups).agg(
-        F.count(F.lit(1)).cast("long").alias("_rows_total"),
-        _count_if(F.col(label) == 1).alias("_pos_total"),
-        _count_if(F.col(label) == 0).alias("_neg_total"))
+    counts = (F.count(F.lit(1)).cast("long").alias("_rows_total"),
+              _count_if(F.col(label) == 1).alias("_pos_total"),
+              _count_if(F.col(label) == 0).alias("_neg_total"))
+    if list(groups) == [_ALL]:  # one row even for an empty table
+        return df.agg(*counts).withColumn(_ALL, F.lit(0))
+    return df.groupBy(*groups).agg(*counts)
 
 
 def _histogram(df: DataFrame, score: str, label: str, groups: Sequence[str]) -> DataFrame:
@@ -74,7 +76,8 @@ def _curve_points(df: DataFrame, score: str, label: str, g: Sequence[str]) -> Da
         F.sum(F.col("n_pos") + F.col("n_neg")).cast("long").alias("_rows_total"),
         F.sum("n_pos").cast("long").alias("_pos_total"),
         F.sum("n_neg").cast("long").alias("_neg_total"))
-    return h.join(totals, list(g))
+    # one row per group (a fold, or the whole table): joining on it must not gather rows
+    return h.join(F.broadcast(totals), list(g))
 
 
 def pr_curve(df: DataFrame, score: str = "score", label: str = "label",
@@ -183,7 +186,7 @@ def cap_curve(df: DataFrame, score: str = "score", label: str = "label",
     """Cumulative accuracy profile with the 'model', 'perfect' and 'random' series."""
     d, g = _groups(df, ())
     totals = class_totals(d, label, g)
-    ranked = _ranked_rows(d, score, label, key).withColumn(_ALL, F.lit(0)).join(totals, g)
+    ranked = _ranked_rows(d, score, label, key).withColumn(_ALL, F.lit(0)).join(F.broadcast(totals), g)
     model = ranked.select(
         F.lit("model").alias("series"), F.col("_rank").cast("long").alias("point"),
         (F.col("_rank") / F.col("_rows_total")).alias("x"),
@@ -195,7 +198,7 @@ def cap_curve(df: DataFrame, score: str = "score", label: str = "label",
                              x.cast("double").alias("x"), y.cast("double").alias("y"))
 
     perfect = (point("perfect", 1, F.lit(0.0), F.when(has_pos, F.lit(0.0)))
-               .unionByName(point("perfect", 2, F.col("_pos_total") / F.col("_rows_total"),
+               .unionByName(point("perfect", 2, F.try_divide("_pos_total", "_rows_total"),
                                   F.when(has_pos, F.lit(1.0))))
                .unionByName(point("perfect", 3, F.lit(1.0), F.when(has_pos, F.lit(1.0)))))
     rand = (point("random", 1, F.lit(0.0), F.lit(0.0))
@@ -210,7 +213,7 @@ def capture_rate(df: DataFrame, score: str = "score", label: str = "label",
     totals = class_totals(d, label, g).withColumn(
         "n_reviewed", F.least(F.col("_rows_total"), F.floor(F.lit(fraction) * F.col("_rows_total")) + 1).cast("long"))
     ranked = _ranked_rows(d, score, label, key).withColumn(_ALL, F.lit(0))
-    at_cut = ranked.join(totals.select(*g, "n_reviewed"), g).where(F.col("_rank") == F.col("n_reviewed"))
+    at_cut = ranked.join(F.broadcast(totals.select(*g, "n_reviewed")), g).where(F.col("_rank") == F.col("n_reviewed"))
     caught = at_cut.select(*g, F.col("_cum_pos").cast("long").alias("defaulters_caught"))
     out = totals.join(caught, g, "left").select(
         F.lit(float(fraction)).alias("fraction"), "n_reviewed",

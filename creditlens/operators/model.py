@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from creditlens.session import ensure_checkpoint_dir
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+ROWS_PER_TRAINING_PARTITION = 20_000
 
 
 @dataclass(frozen=True)
@@ -66,28 +66,27 @@ def _training_frame(train: DataFrame, features: Sequence[str], label: str,
     ensure_checkpoint_dir(train.sparkSession)
     data = assemble(train, features, sentinels, keep=[label]).select(
         "features", F.col(label).cast("double").alias("label"),
-        F.when(F.col(label) == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)).alias("weight"))
-    n = data.count()
-    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
-    return data.repartition(parts).checkpoint(eager=True), n
+        F.when(F.col(label) == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)).alias("weight"),
+        F.xxhash64(vector_to_array("features"), F.col(label)).alias("order"))
+    # Rows are placed and ordered by their content, so equal data gives equal trees
+    # however the input is partitioned.
+    parts = 1 + train.count() // ROWS_PER_TRAINING_PARTITION
+    return data.repartition(parts, "order").sortWithinPartitions("order").drop("order").checkpoint(eager=True)
 
 
 def train_gbt(train: DataFrame, features: Sequence[str], label: str, sentinels: dict[str, float],
               pos_weight: float, params: GBTParams = GBTParams()) -> GBTClassificationModel:
     """Fit the boosted-tree classifier with positives weighted by ``pos_weight``."""
-    data, n = _training_frame(train, features, label, sentinels, pos_weight)
-    # Caching node ids between levels pays off once the data spans many partitions, where
-    # it saves shipping the growing trees to every task; small inputs skip it.  The
-    # boosting residuals are always checkpointed every ten trees, which keeps lineage and
+    data = _training_frame(train, features, label, sentinels, pos_weight)
+    # The boosting residuals are checkpointed every ten trees, which keeps lineage and
     # task size bounded.
-    large = n > 4 * ROWS_PER_TRAINING_PARTITION
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
         featureSubsetStrategy=params.feature_subset,
         minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
         subsamplingRate=params.subsampling_rate, seed=params.seed,
-        maxMemoryInMB=1024, cacheNodeIds=large, checkpointInterval=10)
+        maxMemoryInMB=1024, checkpointInterval=10)
     return gbt.fit(data)
 
 

@@ -107,16 +107,13 @@ def kth_row(df: DataFrame, order: Sequence[Column], columns: Sequence[str], k: i
     return tuple(rows[0]) if rows else None
 
 
-# Above this many rows the k-th row is searched in a narrow value window first.
-DIRECT_KTH_MAX_ROWS = 1_000_000
 KTH_ACCURACY = 10_000
 
 
-def kth_by_value(df: DataFrame, value: str, tie_break: Sequence[str], k: int, n: int | None = None,
-                 direct_max_rows: int = DIRECT_KTH_MAX_ROWS):
+def kth_by_value(df: DataFrame, value: str, tie_break: Sequence[str], k: int, n: int | None = None):
     """Values of ``(value, *tie_break)`` on the k-th row in ascending order of those columns.
 
-    ``value`` is numeric.  On large inputs an approximate quantile pair
+    ``value`` is numeric.  An approximate quantile pair
     brackets the k-th value (its rank error is at most ``n / KTH_ACCURACY``),
     only the rows inside the bracket are ranked exactly, and the count of
     rows below the bracket gives the offset -- two light passes instead of
@@ -127,8 +124,6 @@ def kth_by_value(df: DataFrame, value: str, tie_break: Sequence[str], k: int, n:
     n = df.count() if n is None else n
     if k < 1 or k > n:
         return None
-    if n <= direct_max_rows:
-        return kth_row(df.select(*cols), order, cols, k)
     slack = 2.0 / KTH_ACCURACY
     q = k / n
     bounds = df.agg(F.percentile_approx(value, [max(0.0, q - slack), min(1.0, q + slack)],

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.operators.features import MODEL_FEATURES
+from creditlens.session import reliable_checkpoint
 from creditlens.sources.requests import REQUEST_FIELDS, parse_applications
 
 ID = "request_id"
@@ -23,19 +24,12 @@ POSITIVE_FIELDS = ("amt_credit", "amt_annuity", "amt_income_total")
 AGE_FIELD, AGE_MIN, AGE_MAX = "age_years", 18.0, 100.0
 
 
-def distinct_requests(parsed: DataFrame, sent_at: str = "sent_at", body: str = "body") -> DataFrame:
-    """One parsed row per request id: earliest ``sent_at``, then smallest body, NULL body last.
-
-    ``parsed`` carries the raw ``body`` next to the parsed columns.  The
-    choice is one aggregation with a map-side partial phase; the
-    aggregate also keeps later filters on the parsed fields from being
-    pushed back into the parsing projection.
-    """
-    payload = [c for c in parsed.columns if c not in (ID, body)]
+def distinct_requests(raw: DataFrame, sent_at: str = "sent_at", body: str = "body") -> DataFrame:
+    """One row ``(request_id, sent_at, body)`` per request id: earliest ``sent_at``, then smallest
+    body, NULL body last.  Copies are reduced before the shuffle and before any parsing."""
     order = F.struct(F.col(sent_at), F.col(body).isNull(), F.col(body))
-    chosen = F.min_by(F.struct(*[F.col(c) for c in payload]), order)
-    return parsed.groupBy(ID).agg(chosen.alias("_first")).select(
-        ID, *[F.col(f"_first.{c}").alias(c) for c in payload])
+    return raw.groupBy(ID).agg(F.min(order).alias("_first")).select(
+        ID, F.col(f"_first.{sent_at}").alias(sent_at), F.col(f"_first.{body}").alias(body))
 
 
 def validation_errors() -> Column:
@@ -54,9 +48,12 @@ def validate_applications(parsed: DataFrame) -> DataFrame:
 
 
 def checked_requests(raw: DataFrame) -> DataFrame:
-    """Distinct, parsed and validated requests: parsed fields plus ``valid`` and ``errors``."""
-    parsed = parse_applications(raw, keep=(ID, "sent_at", "body"))
-    return validate_applications(distinct_requests(parsed))
+    """Distinct, parsed and validated requests: parsed fields plus ``valid`` and ``errors``.
+
+    The parsed rows are kept in the checkpoint folder: later filters would otherwise be
+    pushed into the long parsing projection and repeat it.
+    """
+    return reliable_checkpoint(validate_applications(parse_applications(distinct_requests(raw))))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def consecutive_stratified_folds(df: DataFrame, label: str = "TARGET", key: str
     ranked = ordered_positions(df.select(key, label), [F.col(key).asc()],
                                partition_by=[label], position_col="_pos")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    with_n = ranked.join(sizes, label)
+    with_n = ranked.join(F.broadcast(sizes), label)  # one row per class
     q = F.floor(F.col("_n") / F.lit(k))
     r = F.col("_n") - q * F.lit(k)
     big = r * (q + 1)

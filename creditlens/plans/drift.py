@@ -16,7 +16,7 @@ from creditlens.operators.features import MODEL_FEATURES
 from creditlens.plans import features as feature_jobs
 from creditlens.plans.features import FLAT_FEATURE_TABLE_SQL
 from creditlens.plans import requests as request_jobs
-from creditlens.session import new_work_dir, reliable_checkpoint
+from creditlens.session import new_work_dir
 from creditlens.sources.requests import REQUEST_FIELDS
 from creditlens.sources.tables import read_table
 from creditlens.sources.snapshot import read_reference_snapshot, write_reference_snapshot
@@ -88,17 +88,28 @@ def dataset_drift(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """
     work = work_dir or new_work_dir(spark, "drift")
     baseline = reference_snapshot(spark, data_dir, f"{work}/reference")
-    current = reliable_checkpoint(request_jobs.accepted_requests(spark, data_dir))
+    return check_drift(baseline, request_jobs.accepted_requests(spark, data_dir), f"{work}/column_drift", threshold)
+
+
+def check_drift(baseline: DataFrame, current: DataFrame, report: str,
+                threshold: float = drift.RETRAIN_SHARE) -> DataFrame:
+    """One verdict on ``current`` rows; per-feature results are written to ``report`` if there are enough rows."""
     n_current = current.count()
+    if n_current < drift.MIN_CURRENT_ROWS:
+        return baseline.sparkSession.createDataFrame(
+            [("insufficient_data", n_current, None, None, None, None, None)], VERDICT_SCHEMA)
     pairs = drift.shared_features(baseline, current, list(REQUEST_FIELDS))
     stats = drift.drift_statistics(drift.value_counts(baseline, current, pairs), drift.feature_names(pairs))
-    drift.column_drift(stats).write.mode("overwrite").parquet(f"{work}/column_drift")
-    stored = spark.read.parquet(f"{work}/column_drift")
-    verdict = drift.dataset_verdict(stored, n_current, threshold)
+    drift.column_drift(stats).write.mode("overwrite").parquet(report)
+    verdict = drift.dataset_verdict(baseline.sparkSession.read.parquet(report), n_current, threshold)
     drift.warn_if_retrain(verdict.first())
     return verdict
 
 
+VERDICT_SCHEMA = ("status string, n bigint, n_features_total bigint, n_features_drifted bigint, "
+                  "drift_share double, dataset_drift boolean, should_retrain boolean")
+
+
 REFERENCE_SNAPSHOT_SQL = f"""
 SELECT {", ".join(MODEL_FEATURES)}
 FROM (SELECT *, row_number() OVER (ORDER BY SK_ID_CURR) AS rn, count(*) OVER () AS n

@@ -20,12 +20,14 @@ A bundle is a folder:
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, MapType, StringType, StructField,
@@ -41,7 +43,7 @@ from creditlens.plans import features as feature_jobs
 from creditlens.plans import requests as request_jobs
 from creditlens.session import new_work_dir, reliable_checkpoint
 from creditlens.sources.snapshot import write_reference_snapshot
-from creditlens.sources.tables import read_table
+from creditlens.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +61,10 @@ _META_SCHEMA = StructType([
     StructField("scale_pos_weight", DoubleType(), True),
 ])
 
-# Bundles built in this Spark application, by data folder, so that jobs
-# needing a trained model load one bundle instead of retraining.
-_BUNDLES: dict[tuple[str, str], str] = {}
+# Bundles built in this Spark application, by the state of their input files, so that
+# jobs needing a trained model load one bundle instead of retraining.
+_BUNDLES: dict[tuple, str] = {}
+TRAINING_TABLES = ("application_train", "bureau", "previous_application", "installments_payments")
 
 
 @dataclass
@@ -74,6 +77,7 @@ class Bundle:
     threshold: float | None
     scale_pos_weight: float
     trees: list[Tree]
+    attribution: Broadcast
 
     def expected_margin(self) -> float:
         return explain.expected_margin(self.trees)
@@ -91,7 +95,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
                   IsotonicRegressionModel.load(f"{path}/calibrator"),
                   list(meta["features"]), dict(meta["sentinels"]),
                   None if meta["threshold"] is None else float(meta["threshold"]),
-                  float(meta["scale_pos_weight"]), trees)
+                  float(meta["scale_pos_weight"]), trees, explain.share_trees(spark, trees))
 
 
 def _flat_split(spark: SparkSession, data_dir: str):
@@ -219,44 +223,42 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     metrics_df = spark.createDataFrame([tuple(row.values())], METRICS_SCHEMA)
     metrics_df.write.mode("append").parquet(f"{out}/metrics")
     if params == gbm.GBTParams():
-        _BUNDLES[(spark.sparkContext.applicationId, data_dir)] = out
-        if cross_validate:
-            _BUNDLES[(spark.sparkContext.applicationId, data_dir, "cv")] = out
+        _BUNDLES[_input_state(spark, data_dir)] = out
     return row
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """The application and the names, sizes and times of the files it would train on."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    state = [spark.sparkContext.applicationId]
+    for table in TRAINING_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        fs = path.getFileSystem(conf)
+        statuses = fs.listStatus(path)
+        state += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in statuses]
+    return tuple(state)
 
 
-def ensure_bundle(spark: SparkSession, data_dir: str, cross_validate: bool = False) -> Bundle:
-    """The bundle trained on ``data_dir`` in this application, training it on first use."""
-    app = spark.sparkContext.applicationId
-    key = (app, data_dir, "cv") if cross_validate else (app, data_dir)
-    if key not in _BUNDLES:
-        build_bundle(spark, data_dir, cross_validate=cross_validate)
-    return load_bundle(spark, _BUNDLES[key])
+def ensure_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+    """The bundle trained on the present files of ``data_dir``, training it on first use."""
+    state = _input_state(spark, data_dir)
+    if state not in _BUNDLES:
+        build_bundle(spark, data_dir, cross_validate=False)
+    return load_bundle(spark, _BUNDLES[state])
 
 
 def model_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
-    """The whole training job; returns the metrics row appended to ``<bundle>/metrics``.
-
-    Without ``out_dir``, a run with the default settings that already
-    finished on the same folder in this application is reused: training
-    is deterministic for fixed data and seeds, so it would give the same
-    bundle and metrics.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, "cv")
-    if out_dir is None and params == gbm.GBTParams() and key in _BUNDLES:
-        return spark.read.parquet(f"{_BUNDLES[key]}/metrics")
-    out = out_dir or new_work_dir(spark, "bundle")
-    build_bundle(spark, data_dir, out, params, cross_validate=True)
-    return spark.read.parquet(f"{out}/metrics")
+    """The whole training job; returns this run's metrics row, which ``<bundle>/metrics`` keeps too."""
+    row = build_bundle(spark, data_dir, out_dir, params, cross_validate=True)
+    return spark.createDataFrame([tuple(row.values())], METRICS_SCHEMA)
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
     """Five stratified shuffled folds of the training rows: per-fold and mean auc / average precision."""
-    bundle = ensure_bundle(spark, data_dir, cross_validate=True)
-    return spark.read.parquet(f"{bundle.path}/cv")
+    _, train, _ = _flat_split(spark, data_dir)
+    features = list(MODEL_FEATURES)
+    return cross_validate_model(train, features, gbm.missing_sentinels(train, features), params)
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +282,7 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_shap_summary_from(bundle: Bundle, holdout: DataFrame, top: int = 15) -> DataFrame:
-    wide = explain.shap_values_wide(holdout, KEY, bundle.features, bundle.trees, bundle.sentinels)
+    wide = explain.shap_values_wide(holdout, KEY, bundle.features, bundle.attribution, bundle.sentinels)
     return explain.shap_summary(explain.shap_long(wide, KEY, bundle.features), top)
 
 
@@ -323,20 +325,25 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str,
     return total.groupBy(KEY).agg((F.sum("_m") / F.lit(float(k))).alias("probability"))
 
 
-def score_requests(bundle: Bundle, accepted_requests: DataFrame) -> DataFrame:
+def score_requests(bundle: Bundle, accepted_requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score accepted requests: decision, rounded probability, tier, limit factor, top reasons.
 
+    ``keep`` names request columns that pass through.
+
     Policy rules use the unrounded calibrated probability.  The plan has
     no shuffle, so it serves batch and streaming alike.
     """
     fill = bundle.serving_fill()
     cols = req.feature_value_columns(bundle.features, fill)
+    kept = [f"_keep_{k}" for k in keep]
+    carry = ["prob", *kept]
     vectors = req.with_lower_extras(accepted_requests).select(
-        req.ID, *[c.alias(f) for c, f in zip(cols, bundle.features)])
+        req.ID, *[F.col(k).alias(c) for k, c in zip(keep, kept)],
+        *[c.alias(f) for c, f in zip(cols, bundle.features)])
     raw = gbm.predict_probability(bundle.model, vectors, bundle.features, bundle.sentinels,
-                                  [req.ID, *bundle.features], "_raw")
+                                  [req.ID, *kept, *bundle.features], "_raw")
     prob = calibration.apply_isotonic(bundle.calibrator, raw, "_raw", "prob")
-    wide = explain.shap_values_wide(prob, req.ID, bundle.features, bundle.trees, carry=["prob"])
+    wide = explain.shap_values_wide(prob, req.ID, bundle.features, bundle.attribution, carry=carry)
     tier = policy.risk_tier("prob")
     return wide.select(
         req.ID,
@@ -345,7 +352,7 @@ def score_requests(bundle: Bundle, accepted_requests: DataFrame) -> DataFrame:
         tier.alias("risk_tier"),
         policy.credit_limit_factor(tier).alias("credit_limit_factor"),
         explain.top_risk_factors_column(F.col("shap"), bundle.features, 5).alias("top_risk_factors"),
-        "prob")
+        "prob", *[F.col(c).alias(k) for k, c in zip(keep, kept)])
 
 
 SCORED_COLUMNS = ["request_id", "decision", "default_probability", "risk_tier",

@@ -70,11 +70,23 @@ def field_text(fields: Column, others: Column, name: str) -> Column:
         .otherwise(F.try_element_at(others, F.lit(name)))
 
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _number(text: Column) -> Column:
-    """Numeric value of a field's text.  Non-finite JSON number tokens come
-    back from the parser as quoted text (``"NaN"``); they are unquoted first."""
+    """Numeric value of a field's text: a decimal number, or one of JSON's non-finite tokens
+    (which the parser returns as quoted text)."""
     unquoted = F.regexp_replace(text, r'^"(NaN|[+-]?Infinity)"$', "$1")
-    return unquoted.try_cast("double")
+    return F.when(unquoted.rlike(_DECIMAL) | unquoted.rlike(r"^(NaN|[+-]?Infinity)$"), unquoted.try_cast("double"))
+
+
+_END = "end of body"
+
+
+def _one_object(body: Column) -> Column:
+    """Whether the text is exactly one JSON object: in a list with an end mark after it, both are found alone."""
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return body.startswith("{") & (F.size(parts) == 2) & F.try_element_at(parts, F.lit(2)).eqNullSafe(F.lit(_END))
 
 
 def parse_applications(requests: DataFrame, body: str = "body",
@@ -86,7 +98,8 @@ def parse_applications(requests: DataFrame, body: str = "body",
     """
     trimmed = F.regexp_replace(F.col(body), r"^\s+|\s+$", "")
     parsed = requests.select(*keep, F.col(body).isNull().alias("_empty"),
-                             F.from_json(trimmed, MapType(StringType(), StringType())).alias(_MAP))
+                             F.when(_one_object(trimmed), F.from_json(
+                                 trimmed, MapType(StringType(), StringType()), {"allowSingleQuotes": "false"})).alias(_MAP))
     fields = F.col(_MAP)
     with_others = parsed.select(*keep, "_empty", _MAP, other_spellings(fields).alias("_others"))
     texts = with_others.select(*keep, "_empty", _MAP,
@@ -124,6 +137,9 @@ def parse_applications(requests: DataFrame, body: str = "body",
              .when(any_bad, F.lit(BAD_TYPE)))
     known = F.array(*[F.lit(n) for n in REQUEST_FIELDS])
     extras = F.map_filter(fields, lambda k, v: ~F.array_contains(known, F.lower(k)))
+    # JSON text of the values that are neither text nor numbers
+    extras = F.transform_values(extras, lambda _, v: F.coalesce(
+        F.regexp_replace(v, r'^"(NaN|[+-]?Infinity)"$', "$1"), F.lit("null")))
     staged = flagged.select(*keep, *REQUEST_FIELDS, extras.alias("extras"), error.alias("parse_error"))
     ok = F.col("parse_error").isNull()
     return staged.select(

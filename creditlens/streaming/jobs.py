@@ -1,10 +1,10 @@
 """Scoring requests as they arrive, with a durable log, a served counter and drift alerts.
 
-The request table is read as a file stream.  Repeated ``request_id``s are
-dropped by a streaming de-duplication whose state lives in the query's
-checkpoint, so a request is scored once even across restarts.  Each
-micro-batch is then parsed, validated and scored in ``foreachBatch`` with
-the same plan as batch scoring, and every output is written to a folder
+The request table is read as a file stream.  Each micro-batch first reduces
+repeated ``request_id``s as batch scoring does, then leaves out ids that an
+earlier micro-batch has seen (``seen/``), so a request is scored once even
+across restarts.  The rest is parsed, validated and scored in
+``foreachBatch`` with the same plan as batch scoring, and every output is written to a folder
 partitioned by batch id with that partition overwritten: a replayed
 micro-batch after a failure replaces its own rows, so nothing is lost or
 doubled.
@@ -14,6 +14,8 @@ Outputs under the job's folder:
 * ``scored/``      decision, rounded probability, tier, factor, reasons;
 * ``quarantine/``  rejected requests with their errors;
 * ``log/``         accepted requests with defaults applied and the unrounded probability;
+* ``seen/``        request ids of every micro-batch;
+* ``blocks/``      value counts of each block of logged requests, for drift alerts;
 * ``progress/``    rows logged per micro-batch;
 * ``alerts/``      one drift verdict per multiple of 500 logged requests.
 """
@@ -28,11 +30,13 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import drift
 from creditlens.operators import requests as req
-from creditlens.operators.ranking import kth_row
+from creditlens.operators.ranking import ordered_positions
 from creditlens.plans import drift as drift_jobs
 from creditlens.plans import model as model_jobs
 from creditlens.session import new_work_dir, reliable_checkpoint
-from creditlens.sources.requests import REQUEST_FIELDS, parse_applications
+from creditlens.sources.raw import path_exists
+from creditlens.sources.requests import REQUEST_FIELDS
+from creditlens.sources.snapshot import read_reference_snapshot
 from creditlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -43,14 +47,14 @@ LOG_COLUMNS = ["request_id", "sent_at", *REQUEST_FIELDS, "extras", "prob"]
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request files as a stream, one row per distinct ``request_id`` ever seen."""
+    """The request files as a stream."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name = _source_folder(spark, source)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    return reader.parquet(folder).dropDuplicates(["request_id"])
+    return reader.parquet(folder)
 
 
 def _source_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -68,15 +72,29 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):  # nothing written yet
         return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+
+
+def _earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows of all micro-batches before this one; what a failed attempt of this one wrote is left out."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
+
+
+def _new_requests(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The micro-batch's checked requests, one per id that no earlier micro-batch has seen."""
+    seen = _earlier_batches(batch.sparkSession, f"{out_dir}/seen", "request_id bigint", batch_id)
+    checked = req.checked_requests(batch.join(seen, "request_id", "left_anti"))
+    _write_batch(checked.select("request_id"), f"{out_dir}/seen", batch_id)
+    return checked
 
 
 def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bundle, out_dir: str,
                        with_drift_alerts: bool = False, baseline_path: str | None = None,
-                       max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+                       max_files_per_trigger: int | None = None,
                        alert_every: int = ALERT_EVERY) -> None:
     """Score everything available in ``source`` and stop (restartable from ``out_dir``)."""
     reference_counts = None
@@ -92,15 +110,12 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        parsed = parse_applications(batch, keep=("request_id", "sent_at", "body"))
-        checked = reliable_checkpoint(req.validate_applications(req.distinct_requests(parsed)))
+        checked = _new_requests(batch, out_dir, batch_id)
         _write_batch(req.quarantined(checked).select("request_id", "sent_at", "errors"),
                      f"{out_dir}/quarantine", batch_id)
-        accepted = req.accepted(checked)
-        scored = reliable_checkpoint(model_jobs.score_requests(bundle, accepted))
+        scored = reliable_checkpoint(model_jobs.score_requests(bundle, req.accepted(checked), LOG_COLUMNS[1:-1]))
         _write_batch(scored.select(*model_jobs.SCORED_COLUMNS), f"{out_dir}/scored", batch_id)
-        logged = accepted.join(scored.select("request_id", "prob"), "request_id").select(*LOG_COLUMNS)
-        _write_batch(logged, f"{out_dir}/log", batch_id)
+        _write_batch(scored.select(*LOG_COLUMNS), f"{out_dir}/log", batch_id)
         n_logged = s.read.parquet(f"{out_dir}/log/batch_id={batch_id}").count()
         _write_batch(s.createDataFrame([(n_logged,)], "n_logged bigint"), f"{out_dir}/progress", batch_id)
         if with_drift_alerts:
@@ -111,30 +126,31 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()  # raises if a micro-batch failed
 
 
 def _drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, reference_counts: DataFrame,
                   pairs, every: int = ALERT_EVERY) -> None:
-    """Append one verdict per multiple of ``every`` crossed by this micro-batch."""
-    # Counts per micro-batch come from the small progress table, so a batch that crosses
-    # no multiple never scans the log.
-    progress = spark.read.parquet(f"{out_dir}/progress").where(F.col("batch_id") <= batch_id)
-    sums = progress.agg(
-        F.coalesce(F.sum(F.when(F.col("batch_id") < batch_id, F.col("n_logged"))), F.lit(0)).alias("before"),
-        F.coalesce(F.sum("n_logged"), F.lit(0)).alias("after")).first()
-    before, after = int(sums["before"]), int(sums["after"])
-    upto = spark.read.parquet(f"{out_dir}/log").where(F.col("batch_id") <= batch_id).drop("batch_id")
+    """Append one verdict per multiple of ``every`` crossed by this micro-batch.
+
+    Logged requests are numbered by micro-batch, then ``request_id``.  Every micro-batch
+    adds its value counts per block of ``every`` requests, and a verdict sums the blocks so
+    far: no log row is read twice.
+    """
+    before = _earlier_batches(spark, f"{out_dir}/progress", "n_logged bigint", batch_id).agg(
+        F.coalesce(F.sum("n_logged"), F.lit(0))).first()[0]
+    own = ordered_positions(spark.read.parquet(f"{out_dir}/log/batch_id={batch_id}"), [F.col("request_id").asc()],
+                            position_col="_place")
+    block = F.ceil((F.col("_place") + before) / every).cast("long")
+    _write_batch(drift.current_value_counts(own.withColumn("_block", block), pairs, "_block")
+                 .withColumnRenamed("_block", "block"), f"{out_dir}/blocks", batch_id)
+    after = before + spark.read.parquet(f"{out_dir}/progress/batch_id={batch_id}").first()[0]
+    blocks = spark.read.schema(f"{BLOCK_SCHEMA}, batch_id bigint").parquet(f"{out_dir}/blocks").where(
+        F.col("batch_id") <= batch_id)
     rows = []
     for c in range((before // every + 1) * every, after + 1, every):
-        last = kth_row(upto.select("request_id"), [F.col("request_id").asc()], ["request_id"], c)
-        current = upto.where(F.col("request_id") <= F.lit(last[0]))
-        vc = drift.merge_current_counts(reference_counts, current, pairs)
-        stats = drift.drift_statistics(vc, drift.feature_names(pairs))
+        current = blocks.where(F.col("block") <= c // every).groupBy("feature", "value").agg(F.sum("n_cur").alias("n_cur"))
+        stats = drift.drift_statistics(drift.merge_counts(reference_counts, current), drift.feature_names(pairs))
         verdict = drift.dataset_verdict(drift.column_drift(stats), c).first()
         drift.warn_if_retrain(verdict)
         rows.append((c, verdict["n_features_total"], verdict["n_features_drifted"],
@@ -143,6 +159,7 @@ def _drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, reference_co
     _write_batch(df, f"{out_dir}/alerts", batch_id)
 
 
+BLOCK_SCHEMA = "block bigint, feature string, value double, n_cur bigint"
 ALERT_SCHEMA = ("at_count bigint, n_features_total bigint, n_features_drifted bigint, "
                 "drift_share double, dataset_drift boolean, should_retrain boolean")
 SCORED_SCHEMA = ("request_id bigint, decision string, default_probability double, risk_tier string, "
@@ -170,27 +187,23 @@ def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/log").drop("batch_id")
 
 
-def served_counter(spark: SparkSession, source: str, threshold: float | None, out_dir: str,
-                   timeout_s: float | None = None) -> None:
-    """Running count of distinct accepted requests, kept as streaming state in the checkpoint."""
-    stream = request_stream(spark, source)
-    parsed = parse_applications(stream, keep=("request_id", "sent_at"))
-    accepted = req.validate_applications(parsed).where(F.col("valid"))
-    counts = accepted.groupBy().agg(F.count(F.lit(1)).cast("long").alias("predictions_served"))
+def served_counter(spark: SparkSession, source: str, threshold: float | None, out_dir: str) -> None:
+    """Running count of distinct accepted requests, republished after every micro-batch."""
+    shown = None if threshold is None else round(threshold, 4)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        t = None if threshold is None else round(threshold, 4)
-        batch.select("predictions_served", F.lit(t).cast("double").alias("threshold")) \
+        s = batch.sparkSession
+        served = _new_requests(batch, out_dir, batch_id).where(F.col("valid")).count()
+        _write_batch(s.createDataFrame([(served,)], "n bigint"), f"{out_dir}/counts", batch_id)
+        before = _earlier_batches(s, f"{out_dir}/counts", "n bigint", batch_id).agg(
+            F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        s.createDataFrame([(before + served, shown)], "predictions_served bigint, threshold double") \
             .write.mode("overwrite").parquet(f"{out_dir}/served")
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (request_stream(spark, source).writeStream.foreachBatch(publish)
              .option("checkpointLocation", f"{out_dir}/served_checkpoint")
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()  # raises if a micro-batch failed
 
 
 def predictions_served(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,3 +218,14 @@ def periodic_drift_check(spark: SparkSession, data_dir: str, out_dir: str | None
     """Drift verdicts of the whole log at every multiple of 500 accepted requests."""
     out = _run(spark, data_dir, out_dir, drift_alerts=True)
     return _read_output(spark, f"{out}/alerts", ALERT_SCHEMA)
+
+
+def prediction_log_drift(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Whether the stored prediction log has drifted from the baseline its model was trained on.
+
+    ``log_dir`` is the folder of an earlier scoring stream; without one, a stream first
+    scores the request feed.  Log and baseline are only read.
+    """
+    out = log_dir or _run(spark, data_dir, None)
+    baseline = read_reference_snapshot(spark, f"{model_jobs.ensure_bundle(spark, data_dir).path}/baseline")
+    return drift_jobs.check_drift(baseline, spark.read.parquet(f"{out}/log"), f"{new_work_dir(spark, 'drift')}/column_drift")

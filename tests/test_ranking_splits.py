@@ -116,6 +116,6 @@ def test_kth_by_value_bracket_matches_direct(spark):
     df = spark.createDataFrame(rows, "k long, v long").repartition(4)
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     for k in (1, 2, 500, 1337, 1999, 2000):
-        got = ranking.kth_by_value(df, "v", ["k"], k, direct_max_rows=10)
+        got = ranking.kth_by_value(df, "v", ["k"], k)
         assert got == (ordered[k - 1][1], ordered[k - 1][0])
     assert ranking.kth_by_value(df, "v", ["k"], 2001) is None
