@@ -7,7 +7,7 @@ metrics come from ``creditlens.operators.metrics`` and calibration from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.operators import calibration, metrics, splits
@@ -15,6 +15,11 @@ from creditlens.operators import calibration, metrics, splits
 _G = "_report"
 
 
+def both_classes(metric: str) -> Column:
+    """The metric, or NULL where a class is missing (as it is for ``auc``)."""
+    return F.when(F.col("auc").isNotNull(), F.col(metric)).alias(metric)
+
+
 def holdout_evaluation_report(scored: DataFrame, key: str = "SK_ID_CURR", score: str = "score",
                               label: str = "TARGET", fraction: float = 0.8) -> DataFrame:
     """One row: holdout size, defaults, auc, gini, average precision, best-F1 threshold, capture rate."""
@@ -35,7 +40,7 @@ def fold_metrics(scored: DataFrame, key: str = "SK_ID_CURR", score: str = "score
     with_fold = train.join(folds, key)
     m = metrics.ranking_metrics(with_fold, score, label, group_cols=["fold"])
     return m.select("fold", F.col("n_rows").cast("long"), F.col("n_positive").cast("long"),
-                    "auc", "average_precision")
+                    "auc", both_classes("average_precision"))
 
 
 def isotonic_calibration(scored: DataFrame, key: str = "SK_ID_CURR", score: str = "score",
@@ -58,5 +63,5 @@ def split_calibration_evaluation(scored: DataFrame, key: str = "SK_ID_CURR", sco
     n_cal = calib.agg(F.count(F.lit(1)).cast("long").alias("n_calibration")).withColumn(_G, F.lit(0))
     return n_cal.join(m, _G).select(
         "n_calibration", F.col("n_rows").cast("long").alias("n_evaluation"), "auc",
-        (2 * F.col("auc") - 1).alias("gini"), "average_precision",
-        F.col("best_threshold").alias("threshold"))
+        (2 * F.col("auc") - 1).alias("gini"), both_classes("average_precision"),
+        both_classes("best_threshold").alias("threshold"))
