@@ -75,7 +75,8 @@ class _Segments:
         self.count = ends - self.start
         self.anchor = anchor[self.start]
         self.text = np.searchsorted(bounds, self.start, "right") - 1
-        self.key = mix64(prefixes.spans(self.anchor, self.anchor + ANCHOR))
+        # hashed once more: anchors have small hashes, and keys must spread over all buckets
+        self.key = mix64(mix64(prefixes.spans(self.anchor, self.anchor + ANCHOR)) + _U(1))
         whole = prefixes.spans(self.start, self.start + self.count + LENGTH - 1)
         self.kind = mix64(whole ^ mix64((self.count * LENGTH + self.anchor - self.start).astype(_U)))
         self.place = self.anchor - bounds[self.text]
