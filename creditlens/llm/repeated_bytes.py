@@ -32,6 +32,8 @@ ANCHOR = 32
 _GRAMS = LENGTH - ANCHOR + 1  # anchors to choose from, and so the most strings of a segment
 _CONTEXT = LENGTH + _GRAMS - 1
 _PIECE = 1 << 17
+#: Smaller blocks than elsewhere, as every byte of a block is hashed and kept in view.
+BLOCK_BYTES = 4 << 20
 _U = np.uint64
 _PLACE = _U((1 << 21) - 1)
 NEW, MIXED, REPEATED = 0, 1, 2
@@ -52,7 +54,7 @@ class _Segments:
 
     def __init__(self, texts: Texts):
         self.data, bounds = texts.data, texts.bounds
-        self.prefixes = prefixes = Prefixes(self.data)
+        prefixes = Prefixes(self.data)
         n = max(len(self.data) - LENGTH + 1, 0)
         anchor = np.zeros(n, np.int64)
         for start in range(0, n, _PIECE):
@@ -205,7 +207,7 @@ def _string_answers(keys: np.ndarray, columns: exchange.Columns):
         cuts = np.append(np.flatnonzero(new_key), len(keys))
         batch = 0
         while batch < len(cuts) - 1:  # some anchors at a time bound the memory
-            stop = max(batch + 1, int(np.searchsorted(cuts, cuts[batch] + 20_000, "right")) - 1)
+            stop = max(batch + 1, int(np.searchsorted(cuts, cuts[batch] + 5_000, "right")) - 1)
             rows = by_key[cuts[batch]:cuts[stop]]
             _mark_repeated(keys[rows], {n: c[rows] for n, c in columns.items()}, rank[rows], rows, repeated)
             batch = stop
@@ -287,7 +289,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     smaller ``doc_id``, or before in the same text.  NULL texts are empty.  ``kept`` is
     binary, as a cut may fall inside a character; ``n_spans`` counts the removed runs.
     """
-    blocks = exchange.pack_documents(document_texts(documents))
+    blocks = exchange.pack_documents(document_texts(documents), BLOCK_BYTES)
     buckets = exchange.bucket_count(blocks)
     states = reliable_checkpoint(exchange.ask(blocks, _segment_questions, _segment_answers, buckets))
     contexts = exchange.with_answers(blocks, states, _contexts, "block long, payload binary")
