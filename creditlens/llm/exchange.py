@@ -58,7 +58,7 @@ def pack_columns(columns: Columns) -> bytes:
     names = list(columns)
     arrays = [pa.array([_planes(columns[n])], pa.binary()) for n in names]
     fields = [pa.field(n, pa.binary(), metadata={"dtype": columns[n].dtype.str}) for n in names]
-    return pack_table(pa.table(arrays, schema=pa.schema(fields)), "lz4")
+    return pack_table(pa.table(arrays, schema=pa.schema(fields)))
 
 
 def unpack_columns(payload: bytes) -> Columns:
@@ -127,7 +127,10 @@ def ask(blocks: DataFrame, questions: Callable[[pa.Table], Columns],
                 for bucket in range(buckets):
                     start, stop = cuts[bucket], cuts[bucket + 1]
                     if stop > start:
-                        part = pack_columns({n: v[start:stop] for n, v in columns.items()})
+                        own = {n: v[start:stop] for n, v in columns.items()}
+                        # ascending keys travel as their differences, which are shorter
+                        own["key"] = np.diff(own["key"], prepend=np.uint64(0))
+                        part = pack_columns(own)
                         yield pa.RecordBatch.from_pydict(
                             {"bucket": pa.array([bucket], pa.int32()), "block": pa.array([block], pa.int64()),
                              "payload": pa.array([part], pa.binary())})
@@ -136,8 +139,8 @@ def ask(blocks: DataFrame, questions: Callable[[pa.Table], Columns],
         parts = [unpack_columns(p.as_buffer()) for p in group["payload"]]
         columns = {n: np.concatenate([p[n] for p in parts]) for n in parts[0]}
         sizes = np.cumsum([0] + [len(p["key"]) for p in parts]).tolist()
-        del parts
-        keys = columns.pop("key")
+        keys = np.concatenate([np.cumsum(p["key"], dtype=np.uint64) for p in parts])
+        del columns["key"], parts
         found, facts = answers(keys, columns)
         return pa.table({
             "block": group["block"], "bucket": group["bucket"],
