@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from creditlens.operators.ranking import BUCKET, stage_in_buckets
 from creditlens.session import reliable_checkpoint
 
 #: Headers that a not-modified answer may update in a stored response.
@@ -43,39 +44,42 @@ def _lower_names(headers: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit: ``record_id, url, refers_to, outcome, headers, body``.
 
-    ``records`` needs ``record_id`` (unique), ``type``, ``url``, ``captured_at``, ``headers``
-    (map) and ``body``.  ``outcome`` is ``resolved``, ``changed`` (another validator; the
-    response is named but not used) or ``missing`` (no earlier response, or no URL or time).
-    Among responses of one moment the largest id counts.
+    ``records`` needs ``record_id``, ``type``, ``url``, ``captured_at``, ``headers``
+    (map) and ``body``; exact copies of a record count once.  ``outcome`` is ``resolved``,
+    ``changed`` (another validator; the response is named but not used) or ``missing`` (no
+    earlier response, or no URL or time).  Among responses of one moment the largest id counts.
 
-    The match works on slim rows, day by day per URL, and carries each day's last
-    response forward, so a URL with very many captures spreads over its days.
+    The match works on slim rows in ranges of (URL, time), each of which starts from the
+    last response before it.  Bodies are sent once per range that needs them.  So a URL
+    with very many captures, or a response with very many revisits, is spread over ranges.
     """
     headers = F.coalesce(_lower_names(F.col("headers")), F.create_map().cast("map<string,string>"))
-    slim = records.where(F.col("type").isin("response", "revisit")).select(
-        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at",
-        (F.col("type") == "response").alias("full"), F.to_date("captured_at").alias("day"),
-        F.regexp_replace(headers["etag"], "^W/", "").alias("etag"), headers["last-modified"].alias("modified"))
-    slim = reliable_checkpoint(slim)
-    known = slim.where("url is not null and captured_at is not null")
-    response = F.when(F.col("full"), F.struct("captured_at", "record_id", "etag", "modified"))
+    known = records.where("type in ('response', 'revisit') and url is not null and captured_at is not null").select(
+        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", (F.col("type") == "response").alias("full"),
+        F.regexp_replace(headers["etag"], "^W/", "").alias("etag"), headers["last-modified"].alias("modified")).distinct()
     # at one moment revisits come first: a response answers only later ones
-    so_far = W.partitionBy("url", "day").orderBy("captured_at", "full", "record_id").rowsBetween(W.unboundedPreceding, 0)
-    same_day = known.withColumn("match", F.last(response, ignorenulls=True).over(so_far)).where("not full")
-    daily = known.groupBy("url", "day").agg(F.max(response).alias("last"))
-    earlier = daily.select("url", "day", F.max("last").over(
-        W.partitionBy("url").orderBy("day").rowsBetween(W.unboundedPreceding, -1)).alias("carried"))
-    matched = same_day.join(earlier, ["url", "day"]).withColumn("match", F.coalesce("match", "carried")).select(
-        "record_id", F.col("match.record_id").alias("refers_to"), F.when(
-            F.col("match").isNull(), "missing").when(
-            F.coalesce(F.when(F.col("etag").isNotNull(), ~F.col("etag").eqNullSafe(F.col("match.etag"))),
-                       F.col("modified") != F.col("match.modified"), F.lit(False)), "changed").otherwise("resolved").alias("outcome"))
+    order = [F.col(c) for c in ("url", "captured_at", "full", "record_id")]
+    ranged = stage_in_buckets(known, order)
+    response = F.when(F.col("full"), F.struct("url", "captured_at", "record_id", "etag", "modified"))
+    # one row per range
+    carried = ranged.groupBy(BUCKET).agg(F.max(response).alias("last")).select(
+        BUCKET, F.max("last").over(W.orderBy(BUCKET).rowsBetween(W.unboundedPreceding, -1)).alias("carried"))
+    so_far = W.partitionBy(BUCKET, "url").orderBy(*order[1:]).rowsBetween(W.unboundedPreceding, 0)
+    match = F.coalesce("match", F.when(F.col("carried.url") == F.col("url"), F.col("carried")))
+    changed = F.coalesce(F.when(F.col("etag").isNotNull(), ~F.col("etag").eqNullSafe(F.col("match.etag"))),
+                         F.col("modified") != F.col("match.modified"), F.lit(False))
+    matched = ranged.withColumn("match", F.last(response, ignorenulls=True).over(so_far)).where("not full").join(
+        F.broadcast(carried), BUCKET).withColumn("match", match).select(
+        BUCKET, "record_id", F.col("match.record_id").alias("refers_to"), F.when(
+            F.col("match").isNull(), "missing").when(changed, "changed").otherwise("resolved").alias("outcome"))
+    matched = reliable_checkpoint(matched.withColumn("used", F.when(F.col("outcome") == "resolved", F.col("refers_to"))))
+
     revisits = records.where("type = 'revisit'").select(
-        "record_id", canonical_url(F.col("url")).alias("url"), headers.alias("new_headers"))
+        "record_id", canonical_url(F.col("url")).alias("url"), headers.alias("new_headers")).dropDuplicates(["record_id"])
     responses = records.where("type = 'response'").select(
-        F.col("record_id").alias("response_id"), headers.alias("old_headers"), F.col("body"))
-    used = F.when(F.col("outcome") == "resolved", F.col("refers_to"))
-    joined = revisits.join(matched, "record_id", "left").join(responses, used == F.col("response_id"), "left")
+        F.col("record_id").alias("used"), headers.alias("old_headers"), "body").dropDuplicates(["used"])
+    needed = matched.where("used is not null").select("used", BUCKET).distinct().join(responses, "used")
+    joined = revisits.join(matched, "record_id", "left").join(needed, ["used", BUCKET], "left")
     updates = F.map_filter("new_headers", lambda name, _: name.isin(*UPDATED_HEADERS))
     merged = F.map_concat(F.map_filter("old_headers", lambda name, _: ~F.array_contains(F.map_keys(updates), name)), updates)
     return joined.select("record_id", "url", "refers_to", F.coalesce("outcome", F.lit("missing")).alias("outcome"),

@@ -77,6 +77,22 @@ def test_revisits(spark):
     assert found[4][:3] == ("changed", 2, None) and found[8][:3] == ("resolved", 2, "new")
     assert [found[i][0] for i in (5, 6, 7)] == ["missing"] * 3 and len(found) == 6
     assert web_archive.resolve_revisits(records.limit(0)).count() == 0
+    assert web_archive.resolve_revisits(records.union(records)).count() == 6
+
+
+def test_revisits_of_one_very_common_page(spark):
+    # invented captures: two pages, one of them with nearly all records, so that it fills many ranges
+    start = dt.datetime(2024, 5, 1)
+    rows = [(i, "response" if i % 97 == 5 else "revisit", "http://ex.org/" + "b" * (i % 50 == 0),
+             start + dt.timedelta(seconds=i * 7919 % 3000), None, f"body {i}" if i % 97 == 5 else None) for i in range(3000)]
+    found = web_archive.resolve_revisits(spark.createDataFrame(
+        rows, "record_id long, type string, url string, captured_at timestamp, headers map<string,string>, body string")).collect()
+    expected = {}
+    for i, kind, url, at, _, _ in rows:
+        if kind == "revisit":
+            earlier = [(r[3], r[0]) for r in rows if r[1] == "response" and r[2] == url and r[3] < at]
+            expected[i] = (max(earlier)[1], f"body {max(earlier)[1]}") if earlier else (None, None)
+    assert len(found) == len(expected) and {r.record_id: (r.refers_to, r.body) for r in found} == expected
 
 
 def test_transcripts(spark):
