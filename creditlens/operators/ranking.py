@@ -32,10 +32,15 @@ BUCKET = "_bucket"
 MAX_BROADCAST_OFFSETS = 200_000
 
 
+#: Rows that one task sorts; larger tables get more buckets than shuffles have partitions.
+BUCKET_ROWS = 2_000_000
+
+
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
         return num_buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, partitions, df.count() // BUCKET_ROWS)
 
 
 def stage_in_buckets(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),

@@ -79,10 +79,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return f"{root.rstrip('/')}/work/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def reliable_checkpoint(df):
