@@ -89,6 +89,15 @@ def stratified_folds(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CUR
     return ranked.select(key, ((F.col("_pos") - 1) % F.lit(k)).cast("long").alias("fold"))
 
 
+def consecutive_group(place: Column, n: Column, k: int) -> Column:
+    """Which of k consecutive groups holds the 0-based place among n rows; sizes differ by one at most, larger first."""
+    size = F.floor(n / F.lit(k))
+    larger = n - size * F.lit(k)
+    in_larger = larger * (size + 1)
+    return F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor(F.try_divide(place - in_larger, size)))
+
+
 def consecutive_stratified_folds(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR",
                                  k: int = 5) -> DataFrame:
     """``(key, fold)`` without shuffling: each class in ascending key order is cut into k
@@ -97,11 +106,7 @@ def consecutive_stratified_folds(df: DataFrame, label: str = "TARGET", key: str
                                partition_by=[label], position_col="_pos")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     with_n = ranked.join(F.broadcast(sizes), label)  # one row per class
-    q = F.floor(F.col("_n") / F.lit(k))
-    r = F.col("_n") - q * F.lit(k)
-    big = r * (q + 1)
-    pos0 = F.col("_pos") - 1
-    fold = F.when(pos0 < big, F.floor(pos0 / (q + 1))).otherwise(r + F.floor(F.try_divide(pos0 - big, q)))
+    fold = consecutive_group(F.col("_pos") - 1, F.col("_n"), k)
     return with_n.select(key, fold.cast("long").alias("fold"))
 
 

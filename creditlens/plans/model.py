@@ -8,11 +8,12 @@ evaluates on the second half, picks the best-F1 threshold, ranks features
 by attribution and by split count, saves a reloadable bundle and appends
 a metrics row.
 
-A bundle is a folder:
+A bundle is a folder.  Its members' calibrated probabilities are averaged; the training
+job saves one member, ``build_ensemble`` five:
 
-* ``model/``       the boosted trees (MLlib persistence);
-* ``calibrator/``  the isotonic map (MLlib persistence);
-* ``meta/``        features in model order, missing-value sentinels, threshold;
+* ``model/<i>/``       boosted trees of each member (MLlib persistence);
+* ``calibrator/<i>/``  its isotonic map (MLlib persistence);
+* ``meta/``        features in model order, missing-value sentinels, threshold, members;
 * ``trees/``       the node table used for attributions and split counts;
 * ``baseline/``    the drift baseline; ``cv/``, ``explain/``, ``metrics/``.
 """
@@ -30,7 +31,7 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, MapType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, MapType, StringType, StructField,
                                StructType)
 
 from creditlens.functions import policy
@@ -38,6 +39,7 @@ from creditlens.operators import calibration, explain, metrics, splits
 from creditlens.operators import model as gbm
 from creditlens.operators import requests as req
 from creditlens.operators.features import MODEL_FEATURES
+from creditlens.operators.ranking import ordered_positions
 from creditlens.operators.treeshap import Tree
 from creditlens.plans import features as feature_jobs
 from creditlens.plans import requests as request_jobs
@@ -59,26 +61,32 @@ _META_SCHEMA = StructType([
     StructField("sentinels", MapType(StringType(), DoubleType()), False),
     StructField("threshold", DoubleType(), True),
     StructField("scale_pos_weight", DoubleType(), True),
+    StructField("n_members", LongType(), False),
 ])
 
 # Bundles built in this Spark application, by the state of their input files, so that
 # jobs needing a trained model load one bundle instead of retraining.
 _BUNDLES: dict[tuple, str] = {}
+_ENSEMBLES: dict[tuple, str] = {}
 TRAINING_TABLES = ("application_train", "bureau", "previous_application", "installments_payments")
 
 
 @dataclass
 class Bundle:
     path: str
-    model: GBTClassificationModel
-    calibrator: IsotonicRegressionModel
+    members: list[tuple[GBTClassificationModel, IsotonicRegressionModel]]
     features: list[str]
     sentinels: dict[str, float]
     threshold: float | None
-    scale_pos_weight: float
+    scale_pos_weight: float | None
     trees: list[Tree]
     attribution: Broadcast
 
+    @property
+    def model(self) -> GBTClassificationModel:
+        """The trees of the first member, the only one of a training run."""
+        return self.members[0][0]
+
     def expected_margin(self) -> float:
         return explain.expected_margin(self.trees)
 
@@ -91,11 +99,16 @@ class Bundle:
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     meta = spark.read.parquet(f"{path}/meta").first()
     trees = explain.trees_from_table(spark.read.parquet(f"{path}/trees"))
-    return Bundle(path, GBTClassificationModel.load(f"{path}/model"),
-                  IsotonicRegressionModel.load(f"{path}/calibrator"),
-                  list(meta["features"]), dict(meta["sentinels"]),
-                  None if meta["threshold"] is None else float(meta["threshold"]),
-                  float(meta["scale_pos_weight"]), trees, explain.share_trees(spark, trees))
+    members = [(GBTClassificationModel.load(f"{path}/model/{i}"), IsotonicRegressionModel.load(f"{path}/calibrator/{i}"))
+               for i in range(meta["n_members"])]
+    return Bundle(path, members, list(meta["features"]), dict(meta["sentinels"]), meta["threshold"],
+                  meta["scale_pos_weight"], trees, explain.share_trees(spark, trees))
+
+
+def _save_meta(spark: SparkSession, out: str, features: list[str], sentinels: dict[str, float], threshold: float | None,
+               pos_weight: float | None, n_members: int) -> None:
+    spark.createDataFrame([(features, sentinels, threshold, pos_weight, n_members)], _META_SCHEMA) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out}/meta")
 
 
 def _flat_split(spark: SparkSession, data_dir: str):
@@ -186,8 +199,8 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         model, cv_auc = _fit_in_parallel([final_fit, cross_validation], 2)
     else:
         model, cv_auc = final_fit(), None
-    model.write().overwrite().save(f"{out}/model")
-    gbm.tree_table(spark, f"{out}/model").write.mode("overwrite").parquet(f"{out}/trees")
+    model.write().overwrite().save(f"{out}/model/0")
+    gbm.tree_table(spark, f"{out}/model/0").write.mode("overwrite").parquet(f"{out}/trees")
 
     keys = holdout.select(KEY)
     cut = splits.ordered_cutoff(keys, KEY, 0.5)
@@ -195,13 +208,12 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     scored = reliable_checkpoint(scored)
     calib_half, eval_half = scored.where(cut.is_train()), scored.where(cut.is_holdout())
     calibrator = calibration.fit_isotonic(calib_half, "probability", LABEL)
-    calibrator.write().overwrite().save(f"{out}/calibrator")
+    calibrator.write().overwrite().save(f"{out}/calibrator/0")
     evaluated = calibration.apply_isotonic(calibrator, eval_half, "probability", "calibrated")
     m = metrics.ranking_metrics(evaluated, "calibrated", LABEL).first()
     threshold = m["best_threshold"]
 
-    spark.createDataFrame([(features, sentinels, threshold, pos_weight)], _META_SCHEMA) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/meta")
+    _save_meta(spark, out, features, sentinels, threshold, pos_weight, 1)
 
     bundle = load_bundle(spark, out)
     explain_dir = f"{out}/explain"
@@ -269,9 +281,15 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_probability(bundle: Bundle, df: DataFrame, keep, output: str = "probability") -> DataFrame:
-    raw = gbm.predict_probability(bundle.model, df, bundle.features, bundle.sentinels, keep, "_raw")
-    cal = calibration.apply_isotonic(bundle.calibrator, raw, "_raw", output)
-    return cal.drop("_raw")
+    """``keep`` columns plus the mean of the members' calibrated probabilities."""
+    parts = [f"_member{i}" for i in range(len(bundle.members))]
+    scored = df
+    for i, (model, calibrator) in enumerate(bundle.members):
+        columns = list(dict.fromkeys([*keep, *bundle.features, *parts[:i]]))
+        raw = gbm.predict_probability(model, scored, bundle.features, bundle.sentinels, columns, "_raw")
+        scored = calibration.apply_isotonic(calibrator, raw, "_raw", parts[i])
+    mean = reduce(lambda x, y: x + y, map(F.col, parts)) / F.lit(float(len(parts)))
+    return scored.select(*keep, mean.alias(output))
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,30 +317,58 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.split_counts(spark.read.parquet(f"{bundle.path}/trees"), bundle.features, 10)
 
 
-def calibrated_ensemble(spark: SparkSession, data_dir: str,
-                        params: gbm.GBTParams = gbm.GBTParams(), k: int = 5) -> DataFrame:
-    """Holdout rows scored by the mean of k fold members, each refitted on the other folds
-    and calibrated isotonically on its own fold.  Every row helped fit the members, so
-    metrics on these rows are in-sample."""
+def build_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   params: gbm.GBTParams = gbm.GBTParams(), k: int = 5) -> str:
+    """Fit k members on the holdout, save them as one bundle and return its folder.
+
+    Each member is refitted on the other folds and calibrated isotonically on its own.
+    Every row helped fit the members, so ``<out>/metrics`` is labelled in-sample.
+    """
+    out = out_dir or new_work_dir(spark, "ensemble")
     _, _, holdout = _flat_split(spark, data_dir)
     features = list(MODEL_FEATURES)
     folds = splits.consecutive_stratified_folds(holdout, LABEL, KEY, k)
     rows = reliable_checkpoint(holdout.join(folds, KEY))
     sentinels = gbm.missing_sentinels(rows, features)
+
     def member(f: int):
         def run():
-            fit_rows = rows.where(F.col("fold") != f)
+            fit_rows, own = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
             model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
-            scored = gbm.predict_probability(model, rows, features, sentinels, [KEY, LABEL, "fold"], "_p")
-            scored = reliable_checkpoint(scored)
-            calibrator = calibration.fit_isotonic(scored.where(F.col("fold") == f), "_p", LABEL)
-            return reliable_checkpoint(
-                calibration.apply_isotonic(calibrator, scored, "_p", "_m").select(KEY, "_m"))
+            scored = reliable_checkpoint(gbm.predict_probability(model, own, features, sentinels, [LABEL], "_p"))
+            model.write().overwrite().save(f"{out}/model/{f}")
+            calibration.fit_isotonic(scored, "_p", LABEL).write().overwrite().save(f"{out}/calibrator/{f}")
         return run
 
-    members = _fit_in_parallel([member(f) for f in range(k)], k)
-    total = reduce(DataFrame.unionByName, members)
-    return total.groupBy(KEY).agg((F.sum("_m") / F.lit(float(k))).alias("probability"))
+    _fit_in_parallel([member(f) for f in range(k)], k)
+    # attributions are linear in leaf values: a k-th of each member's leaves gives their mean
+    trees = [gbm.tree_table(spark, f"{out}/model/{f}", 2.0 / k).withColumn(
+        "tree_id", F.col("tree_id") * k + f) for f in range(k)]
+    reduce(DataFrame.unionByName, trees).write.mode("overwrite").parquet(f"{out}/trees")
+    _save_meta(spark, out, features, sentinels, None, None, k)
+    scored = reliable_checkpoint(calibrated_probability(load_bundle(spark, out), holdout, [KEY, LABEL]))
+    measured = metrics.ranking_metrics(scored, "probability", LABEL).select(
+        F.lit("in-sample").alias("sample"), "n_rows", "n_positive", "auc", (2 * F.col("auc") - 1).alias("gini"),
+        "average_precision", F.col("best_threshold").alias("threshold"))
+    measured.write.mode("overwrite").parquet(f"{out}/metrics")
+    threshold = spark.read.parquet(f"{out}/metrics").first()["threshold"]
+    _save_meta(spark, out, features, sentinels, threshold, None, k)
+    return out
+
+
+def ensure_ensemble(spark: SparkSession, data_dir: str, params: gbm.GBTParams = gbm.GBTParams()) -> Bundle:
+    """The ensemble fitted on the present files of ``data_dir``, fitting it on first use."""
+    state = (*_input_state(spark, data_dir), params)
+    if state not in _ENSEMBLES:
+        _ENSEMBLES[state] = build_ensemble(spark, data_dir, params=params)
+    return load_bundle(spark, _ENSEMBLES[state])
+
+
+def calibrated_ensemble(spark: SparkSession, data_dir: str, params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
+    """Holdout applicants with the mean probability of five calibrated members (see ``build_ensemble``)."""
+    bundle = ensure_ensemble(spark, data_dir, params)
+    _, _, holdout = _flat_split(spark, data_dir)
+    return calibrated_probability(bundle, holdout, [KEY])
 
 
 def score_requests(bundle: Bundle, accepted_requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -340,9 +386,7 @@ def score_requests(bundle: Bundle, accepted_requests: DataFrame, keep: Sequence[
     vectors = req.with_lower_extras(accepted_requests).select(
         req.ID, *[F.col(k).alias(c) for k, c in zip(keep, kept)],
         *[c.alias(f) for c, f in zip(cols, bundle.features)])
-    raw = gbm.predict_probability(bundle.model, vectors, bundle.features, bundle.sentinels,
-                                  [req.ID, *kept, *bundle.features], "_raw")
-    prob = calibration.apply_isotonic(bundle.calibrator, raw, "_raw", "prob")
+    prob = calibrated_probability(bundle, vectors, [req.ID, *kept, *bundle.features], "prob")
     wide = explain.shap_values_wide(prob, req.ID, bundle.features, bundle.attribution, carry=carry)
     tier = policy.risk_tier("prob")
     return wide.select(
@@ -359,17 +403,45 @@ SCORED_COLUMNS = ["request_id", "decision", "default_probability", "risk_tier",
                   "credit_limit_factor", "top_risk_factors"]
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the request table once with the saved bundle; rejected requests go to a quarantine.
-
-    Writes ``<out>/quarantine`` (request id, errors) and ``<out>/scored``
-    and returns the scored table.
-    """
-    out = out_dir or new_work_dir(spark, "batch-scoring")
-    bundle = ensure_bundle(spark, data_dir)
+def score_all(spark: SparkSession, data_dir: str, bundle: Bundle, out: str) -> DataFrame:
+    """Score the request table: ``<out>/scored``, with rejected requests in ``<out>/quarantine``."""
     checked = reliable_checkpoint(request_jobs.checked_requests(spark, data_dir))
     req.quarantined(checked).select("request_id", "sent_at", "errors") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     scored = score_requests(bundle, req.accepted(checked)).select(*SCORED_COLUMNS)
     scored.write.mode("overwrite").parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
+
+
+def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the request table once with the saved bundle; rejected requests go to a quarantine."""
+    return score_all(spark, data_dir, ensure_bundle(spark, data_dir), out_dir or new_work_dir(spark, "batch-scoring"))
+
+
+def ensemble_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
+    """Score the request table with the reloaded five-member ensemble, and state its threshold."""
+    bundle = ensure_ensemble(spark, data_dir, params)
+    scored = score_all(spark, data_dir, bundle, out_dir or new_work_dir(spark, "ensemble-scoring"))
+    return scored.withColumn("threshold", F.lit(bundle.threshold).cast("double"))
+
+
+def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability against observed default rate, per decile of the scored holdout.
+
+    The calibrator was fitted on the first half of the holdout (sample ``calibration``).
+    """
+    return reliability_of(spark, data_dir, ensure_bundle(spark, data_dir))
+
+
+def reliability_of(spark: SparkSession, data_dir: str, bundle: Bundle, groups: int = 10) -> DataFrame:
+    _, _, holdout = _flat_split(spark, data_dir)
+    half = splits.ordered_cutoff(holdout.select(KEY), KEY, 0.5)
+    scored = reliable_checkpoint(calibrated_probability(bundle, holdout, [KEY, LABEL]).withColumn(
+        "sample", F.when(half.is_train(), "calibration").otherwise("evaluation")))
+    ranked = ordered_positions(scored, [F.col("probability").asc(), F.col(KEY).asc()], partition_by=["sample"])
+    sizes = scored.groupBy("sample").agg(F.count(F.lit(1)).alias("n"))
+    decile = splits.consecutive_group(F.col("position") - 1, F.col("n"), groups) + 1
+    return ranked.join(F.broadcast(sizes), "sample").groupBy("sample", decile.cast("long").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col(LABEL) == 1).alias("n_defaults")).withColumn("default_rate", F.col("n_defaults") / F.col("n_rows"))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.operators import monthly_history
+from creditlens.operators.features import KEY
+from creditlens.plans.features import FLAT_FEATURE_TABLE_SQL, flat_feature_table
+from creditlens.session import new_work_dir
 from creditlens.sources.tables import read_table
 
 
@@ -25,6 +29,21 @@ def credit_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_history.credit_card_summary(read_table(spark, data_dir, "credit_card_balance"))
 
 
+def full_history_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The flat feature table with all history summaries added, stored as ``<store>/full_history_features``.
+
+    Added columns are 0 where an applicant has no such history.
+    """
+    table = flat_feature_table(spark, data_dir)
+    for summary in (bureau_balance_summary, installment_payment_ratio, pos_cash_summary, credit_card_summary):
+        found = summary(spark, data_dir)
+        added = [F.coalesce(c, F.lit(0).cast(found.schema[c].dataType)).alias(c) for c in found.columns if c != KEY]
+        table = table.join(found, KEY, "left").select(*table.columns, *added)
+    path = f"{(store_dir or new_work_dir(spark, 'store')).rstrip('/')}/full_history_features"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 BUREAU_BALANCE_SUMMARY_SQL = """
 WITH months AS (
   SELECT b.SK_ID_CURR, m.SK_ID_BUREAU, m.MONTHS_BALANCE,
@@ -65,3 +84,18 @@ SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS card_count,
        avg(AMT_BALANCE / AMT_CREDIT_LIMIT_ACTUAL) FILTER (AMT_CREDIT_LIMIT_ACTUAL > 0) AS card_utilisation
 FROM (SELECT DISTINCT * FROM credit_card_balance) c GROUP BY SK_ID_CURR
 """
+
+FULL_HISTORY_FEATURES_SQL = f"""
+SELECT f.*, coalesce(bureau_months_overdue, 0) AS bureau_months_overdue, coalesce(bureau_worst_status, 0) AS bureau_worst_status,
+       coalesce(install_amount_due, 0) AS install_amount_due, coalesce(install_amount_paid, 0) AS install_amount_paid,
+       coalesce(install_payment_ratio, 0) AS install_payment_ratio, coalesce(pos_credit_count, 0) AS pos_credit_count,
+       coalesce(pos_months_past_due, 0) AS pos_months_past_due, coalesce(pos_max_days_past_due, 0) AS pos_max_days_past_due,
+       coalesce(pos_installments_left, 0) AS pos_installments_left, coalesce(card_count, 0) AS card_count,
+       coalesce(card_months_past_due, 0) AS card_months_past_due, coalesce(card_max_days_past_due, 0) AS card_max_days_past_due,
+       coalesce(card_utilisation, 0) AS card_utilisation
+FROM ({FLAT_FEATURE_TABLE_SQL}) f
+LEFT JOIN ({BUREAU_BALANCE_SUMMARY_SQL}) b ON f.SK_ID_CURR = b.SK_ID_CURR
+LEFT JOIN ({INSTALLMENT_PAYMENT_RATIO_SQL}) i ON f.SK_ID_CURR = i.SK_ID_CURR
+LEFT JOIN ({POS_CASH_SUMMARY_SQL}) p ON f.SK_ID_CURR = p.SK_ID_CURR
+LEFT JOIN ({CREDIT_CARD_SUMMARY_SQL}) c ON f.SK_ID_CURR = c.SK_ID_CURR
+"""

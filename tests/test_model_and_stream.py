@@ -57,6 +57,48 @@ def test_attributions_add_up_to_margin(spark, small_dir, bundle_dir):
         assert sums[r.SK_ID_CURR] + b.expected_margin() == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
 
 
+def test_ensemble_reloads_scores_and_explains(spark, small_dir, tmp_path):
+    import math
+
+    from creditlens.operators import explain
+    from creditlens.operators import model as gbm
+    from creditlens.plans import features
+
+    first = {r.SK_ID_CURR: r.probability for r in model_jobs.calibrated_ensemble(spark, small_dir, SMALL).collect()}
+    bundle = model_jobs.ensure_ensemble(spark, small_dir, SMALL)
+    flat = features.flat_feature_table(spark, small_dir).where(F.col("SK_ID_CURR").isin(list(first)))
+    again = {r.SK_ID_CURR: r.probability for r in model_jobs.calibrated_probability(bundle, flat, ["SK_ID_CURR"]).collect()}
+    assert first == again and len(bundle.members) == 5 and all(0 <= p <= 1 for p in first.values())
+    assert spark.read.parquet(f"{bundle.path}/metrics").first()["sample"] == "in-sample"
+
+    some = flat.limit(20).cache()
+    sums = {r.SK_ID_CURR: sum(r.shap) for r in explain.shap_values_wide(
+        some, "SK_ID_CURR", bundle.features, bundle.attribution, bundle.sentinels).collect()}
+    margins = dict.fromkeys(sums, 0.0)
+    for model, _ in bundle.members:
+        for r in gbm.predict_probability(model, some, bundle.features, bundle.sentinels, ["SK_ID_CURR"]).collect():
+            margins[r.SK_ID_CURR] += math.log(r.probability / (1 - r.probability)) / 5
+    assert all(sums[i] + bundle.expected_margin() == pytest.approx(margins[i], abs=1e-6) for i in sums)
+
+    out = str(tmp_path / "scored")
+    scored = model_jobs.ensemble_scoring(spark, small_dir, out, SMALL)
+    assert scored.columns == [*model_jobs.SCORED_COLUMNS, "threshold"]
+    assert scored.count() == request_jobs.accepted_requests(spark, small_dir).count()
+    assert {r.threshold for r in scored.collect()} == {bundle.threshold}
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+
+
+def test_reliability_covers_the_holdout(spark, small_dir, bundle_dir):
+    rows = model_jobs.reliability_of(spark, small_dir, model_jobs.load_bundle(spark, bundle_dir)).collect()
+    for sample in ("calibration", "evaluation"):
+        own = sorted((r for r in rows if r["sample"] == sample), key=lambda r: r.decile)
+        assert [r.decile for r in own] == list(range(1, 11))
+        assert max(r.n_rows for r in own) - min(r.n_rows for r in own) <= 1
+        assert all(a.mean_probability <= b.mean_probability for a, b in zip(own, own[1:]))
+        if sample == "calibration":
+            assert sum(r.mean_probability * r.n_rows for r in own) == pytest.approx(sum(r.n_defaults for r in own))
+
+
 def _split_requests(spark, small_dir, folder, parts=3):
     df = spark.read.parquet(f"{small_dir}/score_requests.parquet").orderBy("request_id")
     rows = df.collect()

@@ -6,7 +6,8 @@ from tests.conftest import assert_rows_equal, duck, spark_rows
 
 CASES = [(jobs.bureau_balance_summary, jobs.BUREAU_BALANCE_SUMMARY_SQL),
          (jobs.installment_payment_ratio, jobs.INSTALLMENT_PAYMENT_RATIO_SQL),
-         (jobs.pos_cash_summary, jobs.POS_CASH_SUMMARY_SQL), (jobs.credit_card_summary, jobs.CREDIT_CARD_SUMMARY_SQL)]
+         (jobs.pos_cash_summary, jobs.POS_CASH_SUMMARY_SQL), (jobs.credit_card_summary, jobs.CREDIT_CARD_SUMMARY_SQL),
+         (jobs.full_history_features, jobs.FULL_HISTORY_FEATURES_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
