@@ -91,19 +91,22 @@ def train_turn_model(lines: DataFrame) -> TurnModel:
 
 
 def parse_transcript(text: str, model: TurnModel) -> list[tuple[str, str]]:
-    """``(role, text)`` of each turn; blank ends of turns are cut and empty turns dropped."""
+    """``(role, text)`` of each turn; blank ends of turns are cut and empty turns dropped.
+
+    What looks like a marker is one only where a turn starts; elsewhere it is text and stays.
+    """
     symbols, texts, blank = [], [], False
     for line in text.split("\n"):
         symbol, rest = describe_line(line, blank)
         symbols.append(symbol)
-        texts.append(rest)
+        texts.append((rest, line))
         blank = not line.strip()
     turns: list[tuple[str, list[str]]] = []
-    for state, line in zip(model.decode(symbols), texts):
+    for state, forms in zip(model.decode(symbols), texts):
         role = ROLES[state // 2]
         if state % 2 == 0 or not turns or turns[-1][0] != role:
             turns.append((role, []))
-        turns[-1][1].append(line)
+        turns[-1][1].append(forms[state % 2])
     joined = ((role, "\n".join(lines).strip()) for role, lines in turns)
     return [turn for turn in joined if turn[1]]
 

@@ -113,6 +113,17 @@ def test_transcripts(spark):
     assert (found[2].n_turns, found[3].n_turns, found[4].roles) == (0, 0, ["user"])
 
 
+def test_marker_like_text_inside_a_turn_stays(spark):
+    # invented chat lines with their true roles
+    chat = [("User: what is the sum?", "user", True), ("Assistant: let me see", "assistant", True), ("Answer: 7", "assistant", False),
+            ("Question", "assistant", False)]
+    model = transcripts.train_turn_model(spark.createDataFrame(
+        [(t, k, *line) for t in range(30) for k, line in enumerate(chat)],
+        "transcript_id long, line_no int, line string, role string, starts boolean"))
+    assert transcripts.parse_transcript("User: and now?\nAssistant: easy\nAnswer: 42\nQuestion", model) == [
+        ("user", "and now?"), ("assistant", "easy\nAnswer: 42\nQuestion")]
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = corpus_pipeline.read_table(spark, small_dir, "documents")
     columns = docs.columns
