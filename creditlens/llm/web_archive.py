@@ -41,11 +41,19 @@ def _lower_names(headers: Column) -> Column:
         F.map_filter(found, lambda k, _: k != e["key"]), F.map_from_arrays(F.array(e["key"]), F.array(e["value"]))))
 
 
+def _record_key() -> Column:
+    """128 hashed bits of the whole record, whatever the order of its headers: equal for exact copies only."""
+    plain = ("record_id", "type", "url", "captured_at", "body")
+    # hashes skip NULLs, so it counts too which columns are NULL
+    whole = [*plain, F.to_json(F.array_sort(F.map_entries("headers"))), *(F.col(c).isNull() for c in (*plain, "headers"))]
+    return F.struct(F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(1), *whole).alias("b"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit: ``record_id, url, refers_to, outcome, headers, body``.
 
     ``records`` needs ``record_id``, ``type``, ``url``, ``captured_at``, ``headers``
-    (map) and ``body``; exact copies of a record count once.  ``outcome`` is ``resolved``,
+    (map) and ``body``; only exact copies of a record count once, whatever its id.  ``outcome`` is ``resolved``,
     ``changed`` (another validator; the response is named but not used) or ``missing`` (no
     earlier response, or no URL or time).  Among responses of one moment the largest id counts.
 
@@ -53,14 +61,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     last response before it.  Bodies are sent once per range that needs them.  So a URL
     with very many captures, or a response with very many revisits, is spread over ranges.
     """
+    records = records.withColumn("key", _record_key())
     headers = F.coalesce(_lower_names(F.col("headers")), F.create_map().cast("map<string,string>"))
     known = records.where("type in ('response', 'revisit') and url is not null and captured_at is not null").select(
-        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", (F.col("type") == "response").alias("full"),
+        "key", "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", (F.col("type") == "response").alias("full"),
         F.regexp_replace(headers["etag"], "^W/", "").alias("etag"), headers["last-modified"].alias("modified")).distinct()
     # at one moment revisits come first: a response answers only later ones
-    order = [F.col(c) for c in ("url", "captured_at", "full", "record_id")]
+    order = [F.col(c) for c in ("url", "captured_at", "full", "record_id", "key")]
     ranged = stage_in_buckets(known, order)
-    response = F.when(F.col("full"), F.struct("url", "captured_at", "record_id", "etag", "modified"))
+    response = F.when(F.col("full"), F.struct("url", "captured_at", "record_id", "key", "etag", "modified"))
     # one row per range
     carried = ranged.groupBy(BUCKET).agg(F.max(response).alias("last")).select(
         BUCKET, F.max("last").over(W.orderBy(BUCKET).rowsBetween(W.unboundedPreceding, -1)).alias("carried"))
@@ -70,16 +79,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                          F.col("modified") != F.col("match.modified"), F.lit(False))
     matched = ranged.withColumn("match", F.last(response, ignorenulls=True).over(so_far)).where("not full").join(
         F.broadcast(carried), BUCKET).withColumn("match", match).select(
-        BUCKET, "record_id", F.col("match.record_id").alias("refers_to"), F.when(
+        BUCKET, "key", F.col("match.record_id").alias("refers_to"), F.col("match.key").alias("used"), F.when(
             F.col("match").isNull(), "missing").when(changed, "changed").otherwise("resolved").alias("outcome"))
-    matched = reliable_checkpoint(matched.withColumn("used", F.when(F.col("outcome") == "resolved", F.col("refers_to"))))
+    matched = reliable_checkpoint(matched.withColumn("used", F.when(F.col("outcome") == "resolved", F.col("used"))))
 
     revisits = records.where("type = 'revisit'").select(
-        "record_id", canonical_url(F.col("url")).alias("url"), headers.alias("new_headers")).dropDuplicates(["record_id"])
+        "key", "record_id", canonical_url(F.col("url")).alias("url"), headers.alias("new_headers")).dropDuplicates(["key"])
     responses = records.where("type = 'response'").select(
-        F.col("record_id").alias("used"), headers.alias("old_headers"), "body").dropDuplicates(["used"])
+        F.col("key").alias("used"), headers.alias("old_headers"), "body").dropDuplicates(["used"])
     needed = matched.where("used is not null").select("used", BUCKET).distinct().join(responses, "used")
-    joined = revisits.join(matched, "record_id", "left").join(needed, ["used", BUCKET], "left")
+    joined = revisits.join(matched, "key", "left").join(needed, ["used", BUCKET], "left")
     updates = F.map_filter("new_headers", lambda name, _: name.isin(*UPDATED_HEADERS))
     merged = F.map_concat(F.map_filter("old_headers", lambda name, _: ~F.array_contains(F.map_keys(updates), name)), updates)
     return joined.select("record_id", "url", "refers_to", F.coalesce("outcome", F.lit("missing")).alias("outcome"),

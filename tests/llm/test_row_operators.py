@@ -80,6 +80,23 @@ def test_revisits(spark):
     assert web_archive.resolve_revisits(records.union(records)).count() == 6
 
 
+def test_revisits_with_shared_or_missing_ids(spark):
+    # invented captures: different records share an id or have none
+    day = dt.datetime(2024, 5, 1)
+    rows = [(1, "response", "http://ex.org/a", day, {"a": "1", "b": "2"}, "body a"), (1, "response", "http://ex.org/b", day, None, "body b"),
+            (2, "revisit", "http://ex.org/a", day + dt.timedelta(days=1), None, None),
+            (2, "revisit", "http://ex.org/b", day + dt.timedelta(days=1), None, None),
+            (None, "revisit", "http://ex.org/a", day + dt.timedelta(days=2), None, None),
+            (None, "revisit", "http://ex.org/b", day + dt.timedelta(days=2), None, None),
+            (None, "response", "http://ex.org/c", day, None, "body c"), (3, "revisit", "http://ex.org/c", day + dt.timedelta(days=1), None, None)]
+    copy = (1, "response", "http://ex.org/a", day, {"b": "2", "a": "1"}, "body a")
+    found = web_archive.resolve_revisits(spark.createDataFrame(
+        [*rows, *rows, copy], "record_id long, type string, url string, captured_at timestamp, headers map<string,string>, body string"))
+    assert sorted((r.record_id or 0, r.url[-1], r.refers_to, r.outcome, r.body) for r in found.collect()) == [
+        (0, "a", 1, "resolved", "body a"), (0, "b", 1, "resolved", "body b"), (2, "a", 1, "resolved", "body a"),
+        (2, "b", 1, "resolved", "body b"), (3, "c", None, "resolved", "body c")]
+
+
 def test_revisits_of_one_very_common_page(spark):
     # invented captures: two pages, one of them with nearly all records, so that it fills many ranges
     start = dt.datetime(2024, 5, 1)
