@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm import decontamination, line_quality, ngram_join, shard_shuffle, source_mix
 from creditlens.llm.jobs import read_table
-from creditlens.session import new_work_dir
+from creditlens.session import new_work_dir, reliable_checkpoint
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,9 +21,13 @@ def keep_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each near-duplicate class."""
-    classes = ngram_join.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the document of smallest id in each near-duplicate class; of its repeated rows, the first in column order."""
+    kept = reliable_checkpoint(ngram_join.near_duplicate_classes(docs).groupBy("doc_id").agg(
+        F.count("*").alias("_rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("_first")).where("_first"))
+    # only rows that repeat an id have to meet
+    repeated = docs.join(kept.where("_rows > 1"), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(kept.where("_rows = 1"), "doc_id", "left_semi").select(*docs.columns).union(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -141,6 +141,16 @@ def test_marker_like_text_inside_a_turn_stays(spark):
         ("user", "and now?"), ("assistant", "easy\nAnswer: 42\nQuestion")]
 
 
+def test_one_row_stays_of_repeated_documents(spark):
+    texts = {i: " ".join(f"w{i * (k + 3) % 101}" for k in range(30)) for i in range(1, 6)}
+    texts[9] = texts[2]
+    rows = [(i, t, s) for i, t in texts.items() for s in ("b", "a", "a")[:i]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(i, texts[i], "b" if i == 1 else "a") for i in range(1, 6)]
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = corpus_pipeline.read_table(spark, small_dir, "documents")
     columns = docs.columns
