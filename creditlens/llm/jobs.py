@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import (decontamination, interpolated_lm, line_quality, ngram_join, repeated_bytes, shard_shuffle,
-                            source_mix, token_files)
+from creditlens.llm import (decontamination, importance_sampling, interpolated_lm, lexical_search, line_quality, ngram_join,
+                            repeated_bytes, shard_shuffle, simhash, source_mix, token_files)
 from creditlens.session import new_work_dir
 
 
@@ -79,3 +79,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffled.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of all documents of 20 words or more, drawn by likeness to the benchmark texts; scores of all."""
+    return importance_sampling.draw_like_target(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matching documents of every benchmark item."""
+    return lexical_search.search_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the class of fingerprints close to it."""
+    return simhash.fingerprint_classes(read_table(spark, data_dir, "documents"))
