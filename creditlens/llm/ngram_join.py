@@ -70,7 +70,7 @@ def _text_shingles(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
     length = np.minimum(counts, SHINGLE_WORDS)[owner]
     for step in range(SHINGLE_WORDS):
         more = np.zeros(len(words), _U)
-        more[:len(words) - step] = words[step:]
+        more[:max(len(words) - step, 0)] = words[step:]
         shingles = np.where(step < length, mix64(shingles * _U(0x9E3779B97F4A7C15) + more + _U(1)), shingles)
     kept = left >= length
     shingles, owner = shingles[kept] & ~_U(1), owner[kept]

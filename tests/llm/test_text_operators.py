@@ -72,6 +72,13 @@ def test_near_duplicate_classes(made_up_documents, texts, no_documents, monkeypa
     assert ngram_join.near_duplicate_classes(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("alone", [["two words"], ["a b c"], ["x " * 300_000, "a b c"], ["", None]])
+def test_near_duplicate_classes_of_few_words(spark, alone):
+    rows = spark.createDataFrame(list(enumerate(alone)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_classes(rows).collect()}
+    assert found == {i: (len(shingles(t or "")), i) for i, t in enumerate(alone)}
+
+
 def test_many_near_copies_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "GROUP_BYTES", 4000)
     base = [f"t{i}" for i in range(60)]
