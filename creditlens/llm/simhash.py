@@ -231,7 +231,9 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     Keys of more than ``GROUP_SIZE`` fingerprints are divided into chunks that all hold the
     smallest one.  What stays apart from it is then compared with all chunks.
     """
-    keyed = _keyed(prints)
+    # about a hundred rows come of one: spread them first
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = _keyed(prints.repartition(partitions, "fingerprint"))
     crowded = reliable_checkpoint(keyed.groupBy("key").agg(
         F.count("*").alias("n"), F.min("fingerprint").alias("lead")).where(F.col("n") > GROUP_SIZE).withColumn(
         "chunks", F.ceil(F.col("n") / GROUP_SIZE).cast("int")))
