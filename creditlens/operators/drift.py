@@ -99,13 +99,6 @@ def current_value_counts(current: DataFrame, pairs: Sequence[tuple[str, str]], b
         F.count(F.lit(1)).cast("long").alias("n_cur"))
 
 
-def merge_counts(reference_counts: DataFrame, current_counts: DataFrame) -> DataFrame:
-    """Both sides' counts, ``(feature, value, n_ref)`` and ``(feature, value, n_cur)``, as one table."""
-    both = reference_counts.join(current_counts, ["feature", "value"], "full_outer")
-    return both.select("feature", "value", F.coalesce("n_ref", F.lit(0).cast("long")).alias("n_ref"),
-                       F.coalesce("n_cur", F.lit(0).cast("long")).alias("n_cur"))
-
-
 def _feature_totals(vc: DataFrame) -> DataFrame:
     return vc.groupBy("feature").agg(
         F.sum("n_ref").cast("long").alias("n"), F.sum("n_cur").cast("long").alias("m"),
@@ -113,11 +106,40 @@ def _feature_totals(vc: DataFrame) -> DataFrame:
         F.min(F.when(F.col("n_ref") + F.col("n_cur") > 0, F.col("value"))).alias("v_min"))
 
 
-def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
-    """All five statistics per feature from a value-count table.
+#: Tests that need the values in order, and those that need shares or counts alone.
+ORDERED_TESTS = ("wasserstein", "ks")
+TESTS = (*ORDERED_TESTS, "jensenshannon", "chisquare", "z")
+
+
+def _share_parts(tests: Sequence[str]) -> list[Column]:
+    """What the order-free tests sum up over a feature's values, given both counts and the totals ``n`` and ``m``."""
+    p, q = F.try_divide("n_ref", "n"), F.try_divide("n_cur", "m")
+    mid = (p + q) / 2
+    expected = F.try_divide(F.col("n_ref") * F.col("m"), F.col("n"))
+    parts = {
+        "jensenshannon": [F.sum(F.when(p > 0, p * F.log(p / mid)).otherwise(F.lit(0.0))).alias("kl_p"),
+                          F.sum(F.when(q > 0, q * F.log(q / mid)).otherwise(F.lit(0.0))).alias("kl_q")],
+        "chisquare": [F.sum(F.when(expected > 0, (F.col("n_cur") - expected) ** 2 / expected)).alias("chi"),
+                      F.max(((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).cast("int")).alias("unseen")],
+        "z": [F.min(F.struct("value", "n_ref", "n_cur")).alias("low")],
+    }
+    return [part for test in tests for part in parts.get(test, [])]
+
+
+def reference_spread(vc: DataFrame) -> DataFrame:
+    """``(feature, ref_std)``: population standard deviation of the baseline values (two passes)."""
+    mean = vc.groupBy("feature").agg(
+        F.try_divide(F.sum(F.col("n_ref") * F.col("value")), F.sum("n_ref")).alias("_mean"))
+    return vc.join(F.broadcast(mean), "feature").groupBy("feature").agg(F.sqrt(
+        F.try_divide(F.sum(F.col("n_ref") * (F.col("value") - F.col("_mean")) ** 2), F.sum("n_ref"))).alias("ref_std"))
+
+
+def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None, tests: Sequence[str] = TESTS) -> DataFrame:
+    """The statistics of the chosen ``tests`` per feature from a value-count table.
 
     ``features`` lists every compared feature so that one without any
-    values still gets a row (with NULL statistics).
+    values still gets a row (with NULL statistics).  Values are put in order
+    only for the tests that compare distributions.
     """
     # The count table feeds several aggregations; materialise it once (it is far smaller
     # than the inputs) instead of recomputing both sides for each of them.
@@ -129,71 +151,52 @@ def drift_statistics(vc: DataFrame, features: Sequence[str] | None = None) -> Da
         totals = names.join(totals, "feature", "left").fillna(0, subset=["n", "m", "k"])
     # one row per compared feature: always small enough to send to every task
     sizes = F.broadcast(totals.select("feature", "n", "m"))
-    withtot = vc.join(sizes, "feature")
-
-    # Reference mean and population standard deviation from the counts (two-pass).
-    mean = withtot.groupBy("feature").agg(
-        F.try_divide(F.sum(F.col("n_ref") * F.col("value")), F.sum("n_ref")).alias("_mean"))
-    std = withtot.join(F.broadcast(mean), "feature").groupBy("feature").agg(F.sqrt(
-        F.try_divide(F.sum(F.col("n_ref") * (F.col("value") - F.col("_mean")) ** 2), F.sum("n_ref"))).alias("ref_std"))
-
-    # Empirical CDFs at each distinct value, in ascending order per feature.
-    ranked = ordered_positions(
-        vc.select("feature", "value", "n_ref", "n_cur"), [F.col("value").asc()],
-        partition_by=["feature"], running={"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
-        position_col="_pos").join(sizes, "feature")
-    gap = F.abs(F.try_divide("c_ref", "n") - F.try_divide("c_cur", "m"))
-    nxt = ranked.select("feature", (F.col("_pos") - 1).alias("_pos"), F.col("value").alias("_next"))
-    steps = ranked.join(nxt, ["feature", "_pos"], "left")
-    cdf = steps.groupBy("feature").agg(
-        F.max(gap).alias("ks_d"),
-        F.sum(F.when(F.col("_next").isNotNull(), gap * (F.col("_next") - F.col("value")))
-              .otherwise(F.lit(0.0))).alias("w_area"))
-
-    # Share-based statistics.
-    p = F.try_divide("n_ref", "n")
-    q = F.try_divide("n_cur", "m")
-    mid = (p + q) / 2
-    expected = F.try_divide(F.col("n_ref") * F.col("m"), F.col("n"))
-    smaller = F.min(F.struct(F.col("value"), F.col("n_ref"), F.col("n_cur")))
-    shares = withtot.groupBy("feature").agg(
-        F.sum(F.when(p > 0, p * F.log(p / mid)).otherwise(F.lit(0.0))).alias("_kl_p"),
-        F.sum(F.when(q > 0, q * F.log(q / mid)).otherwise(F.lit(0.0))).alias("_kl_q"),
-        F.sum(F.when(expected > 0, (F.col("n_cur") - expected) ** 2 / expected)).alias("_chi"),
-        F.max(F.when((F.col("n_ref") == 0) & (F.col("n_cur") > 0), F.lit(1)).otherwise(F.lit(0)))
-        .alias("_unseen"),
-        smaller.alias("_low"))
-
-    out = (totals.join(std, "feature", "left").join(cdf, "feature", "left")
-           .join(shares, "feature", "left"))
-    empty = (F.col("n") == 0) | (F.col("m") == 0)
-
-    def unless_empty(c: Column) -> Column:
-        return F.when(~empty, c)
-
-    js = F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("_kl_p") + 0.5 * F.col("_kl_q")))
-    lam = F.col("ks_d") * F.sqrt(F.try_divide(F.col("n") * F.col("m"), F.col("n") + F.col("m")))
-    chi_stat = (F.when(F.col("_unseen") == 1, F.lit(None).cast("double"))
-                .when(F.col("k") <= 1, F.lit(0.0)).otherwise(F.col("_chi")))
-    chi_p = (F.when(F.col("_unseen") == 1, F.lit(0.0)).when(F.col("k") <= 1, F.lit(1.0))
-             .otherwise(chi_square_upper_p(F.col("_chi"), F.col("k") - 1)))
-    p1 = F.try_divide("_low.n_ref", "n")
-    p2 = F.try_divide("_low.n_cur", "m")
-    pooled = F.try_divide(F.col("_low.n_ref") + F.col("_low.n_cur"), F.col("n") + F.col("m"))
-    spread = F.try_divide(F.lit(1), F.col("n")) + F.try_divide(F.lit(1), F.col("m"))
-    z = F.try_divide(F.abs(p1 - p2), F.sqrt(pooled * (1 - pooled) * spread))
-    z_stat = F.when(F.col("k") == 1, F.lit(0.0)).when(F.col("k") == 2, z)
-    z_p = F.when(F.col("k") == 1, F.lit(1.0)).when(F.col("k") == 2, normal_two_sided_p(z))
-    return out.select(
-        "feature", "n", "m", "k",
-        unless_empty(F.col("w_area") / F.greatest(F.col("ref_std"), F.lit(MIN_STD))).alias("wasserstein"),
-        unless_empty(js).alias("jensenshannon"),
-        unless_empty(F.col("ks_d")).alias("ks_statistic"),
-        unless_empty(kolmogorov_q(lam)).alias("ks_p_value"),
-        unless_empty(chi_stat).alias("chi_statistic"),
-        unless_empty(chi_p).alias("chi_p_value"),
-        unless_empty(z_stat).alias("z_statistic"),
-        unless_empty(z_p).alias("z_p_value"))
+    out = totals
+    shares = _share_parts(tests)
+    if shares:
+        out = out.join(vc.join(sizes, "feature").groupBy("feature").agg(*shares), "feature", "left")
+    if set(tests) & set(ORDERED_TESTS):
+        # Empirical CDFs at each distinct value, in ascending order per feature.
+        ranked = ordered_positions(
+            vc.select("feature", "value", "n_ref", "n_cur"), [F.col("value").asc()],
+            partition_by=["feature"], running={"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
+            position_col="_pos", next_of="value").join(sizes, "feature")
+        gap = F.abs(F.try_divide("c_ref", "n") - F.try_divide("c_cur", "m"))
+        cdf = ranked.groupBy("feature").agg(
+            F.max(gap).alias("ks_d"),
+            F.sum(F.coalesce(gap * (F.col("next_value") - F.col("value")), F.lit(0.0))).alias("w_area"))
+        out = out.join(reference_spread(vc), "feature", "left").join(cdf, "feature", "left")
+    return statistics_from_sums(out, tests)
+
+
+def statistics_from_sums(parts: DataFrame, tests: Sequence[str] = TESTS, keys: Sequence[str] = ("feature",)) -> DataFrame:
+    """Statistics and p-values from each group's totals ``n, m, k`` and the sums of its tests; NULL if a side is empty."""
+    n, m, k = F.col("n"), F.col("m"), F.col("k")
+    results: dict[str, dict[str, Column]] = {}
+    if "wasserstein" in tests:
+        results["wasserstein"] = {"wasserstein": F.col("w_area") / F.greatest(F.col("ref_std"), F.lit(MIN_STD))}
+    if "jensenshannon" in tests:
+        results["jensenshannon"] = {
+            "jensenshannon": F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("kl_p") + 0.5 * F.col("kl_q")))}
+    if "ks" in tests:
+        lam = F.col("ks_d") * F.sqrt(F.try_divide(n * m, n + m))
+        results["ks"] = {"ks_statistic": F.col("ks_d"), "ks_p_value": kolmogorov_q(lam)}
+    if "chisquare" in tests:
+        unseen = F.col("unseen") == 1
+        results["chisquare"] = {
+            "chi_statistic": F.when(unseen, F.lit(None).cast("double")).when(k <= 1, F.lit(0.0)).otherwise(F.col("chi")),
+            "chi_p_value": F.when(unseen, F.lit(0.0)).when(k <= 1, F.lit(1.0)).otherwise(
+                chi_square_upper_p(F.col("chi"), k - 1))}
+    if "z" in tests:
+        pooled = F.try_divide(F.col("low.n_ref") + F.col("low.n_cur"), n + m)
+        spread = F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), m)
+        z = F.try_divide(F.abs(F.try_divide("low.n_ref", "n") - F.try_divide("low.n_cur", "m")),
+                         F.sqrt(pooled * (1 - pooled) * spread))
+        results["z"] = {"z_statistic": F.when(k == 1, F.lit(0.0)).when(k == 2, z),
+                        "z_p_value": F.when(k == 1, F.lit(1.0)).when(k == 2, normal_two_sided_p(z))}
+    filled = (n > 0) & (m > 0)
+    return parts.select(*keys, "n", "m", "k", *[
+        F.when(filled, column).alias(name) for test in tests for name, column in results[test].items()])
 
 
 def wasserstein_drift(stats: DataFrame) -> DataFrame:
@@ -224,7 +227,7 @@ def proportion_drift(stats: DataFrame) -> DataFrame:
                         (F.col("z_p_value") < P_VALUE_THRESHOLD).alias("drifted"))
 
 
-def column_drift(stats: DataFrame) -> DataFrame:
+def column_drift(stats: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
     """One test per feature by reference size and distinct values; its score and verdict."""
     n, k = F.col("n"), F.col("k")
     test = (F.when(n <= SMALL_REFERENCE, F.when(k <= 2, F.lit("z")).when(k <= 5, F.lit("chisquare"))
@@ -239,19 +242,19 @@ def column_drift(stats: DataFrame) -> DataFrame:
                .when(F.col("test") == "ks", F.col("score") <= P_VALUE_THRESHOLD)
                .otherwise(F.col("score") >= DISTANCE_THRESHOLD))
     return (stats.withColumn("test", test).withColumn("score", score)
-            .select("feature", "test", "score", drifted.alias("drifted")))
+            .select(*keys, "test", "score", drifted.alias("drifted")))
 
 
 def dataset_verdict(per_feature: DataFrame, n_current: Column | int,
-                    threshold: float = RETRAIN_SHARE) -> DataFrame:
-    """One row from ``column_drift`` rows: share of drifted features and the two decisions."""
+                    threshold: float = RETRAIN_SHARE, by: Sequence[str] = ()) -> DataFrame:
+    """Share of drifted features and the two decisions: one row, or one per group of the columns ``by``."""
     n = n_current if isinstance(n_current, Column) else F.lit(int(n_current))
-    agg = per_feature.agg(F.count(F.lit(1)).cast("long").alias("_total"),
-                          F.count(F.when(F.col("drifted"), F.lit(1))).cast("long").alias("_drifted"))
+    agg = per_feature.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("_total"),
+                                       F.count(F.when(F.col("drifted"), F.lit(1))).cast("long").alias("_drifted"))
     share = F.try_divide("_drifted", "_total")
     ok = n.cast("long") >= MIN_CURRENT_ROWS
     return agg.select(
-        F.when(ok, F.lit("ok")).otherwise(F.lit("insufficient_data")).alias("status"),
+        *by, F.when(ok, F.lit("ok")).otherwise(F.lit("insufficient_data")).alias("status"),
         n.cast("long").alias("n"),
         F.when(ok, F.col("_total")).alias("n_features_total"),
         F.when(ok, F.col("_drifted")).alias("n_features_drifted"),

@@ -57,13 +57,15 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], *,
                       partition_by: Sequence[str] = (),
                       running: dict[str, Column] | None = None,
                       position_col: str = "position",
-                      num_buckets: int | None = None) -> DataFrame:
+                      num_buckets: int | None = None,
+                      next_of: str | None = None) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` within each ``partition_by`` group.
 
     ``running`` maps output names to numeric columns whose inclusive
     running sums (in the same order) are added as well.  The order must
     be total (end it with a unique key) for positions to be
-    deterministic.
+    deterministic.  ``next_of`` names a column that ascends in this order;
+    its value on the next row (NULL on the last) is added as ``next_<name>``.
     """
     running = dict(running or {})
     work = df
@@ -76,9 +78,13 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], *,
     staged = stage_in_buckets(work, order, partition_by, num_buckets)
     group_keys = [BUCKET, *partition_by]
 
+    lows = [F.min(next_of).alias("_low")] if next_of else []
+    next_lows = [F.lead("_low").over(Window.partitionBy(*partition_by).orderBy(BUCKET)).alias("_next_low")] if next_of else []
+
     totals = staged.groupBy(*group_keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.col(t)).alias(f"_s_{t}") for t in value_cols.values()])
+        *[F.sum(F.col(t)).alias(f"_s_{t}") for t in value_cols.values()],
+        *lows)
     before = (Window.partitionBy(*[F.col(p) for p in partition_by]).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     renamed = {k: f"_g{i}" for i, k in enumerate(group_keys)}
@@ -86,7 +92,8 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], *,
         *[F.col(k).alias(renamed[k]) for k in group_keys],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_s_{t}").over(before), F.lit(0)).alias(f"_off_{t}")
-          for t in value_cols.values()])
+          for t in value_cols.values()],
+        *next_lows)
 
     n_offsets = offsets.count()
     if n_offsets <= MAX_BROADCAST_OFFSETS:
@@ -99,7 +106,9 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], *,
     out = joined.withColumn(position_col, F.col("_off_n") + F.row_number().over(within))
     for name, tmp in value_cols.items():
         out = out.withColumn(name, F.col(f"_off_{tmp}") + F.sum(F.col(tmp)).over(upto))
-    drop = [BUCKET, "_off_n", *[f"_off_{t}" for t in value_cols.values()], *value_cols.values()]
+    if next_of:
+        out = out.withColumn(f"next_{next_of}", F.coalesce(F.lead(next_of).over(within), F.col("_next_low")))
+    drop = [BUCKET, "_off_n", "_next_low", *[f"_off_{t}" for t in value_cols.values()], *value_cols.values()]
     return out.drop(*drop)
 
 

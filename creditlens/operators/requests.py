@@ -48,12 +48,17 @@ def validate_applications(parsed: DataFrame) -> DataFrame:
 
 
 def checked_requests(raw: DataFrame) -> DataFrame:
-    """Distinct, parsed and validated requests: parsed fields plus ``valid`` and ``errors``.
+    """Distinct, parsed and validated requests: parsed fields plus ``valid`` and ``errors``."""
+    return check_distinct(distinct_requests(raw))
+
+
+def check_distinct(requests: DataFrame) -> DataFrame:
+    """Parse and validate requests that have one row per id.
 
     The parsed rows are kept in the checkpoint folder: later filters would otherwise be
     pushed into the long parsing projection and repeat it.
     """
-    return reliable_checkpoint(validate_applications(parse_applications(distinct_requests(raw))))
+    return reliable_checkpoint(validate_applications(parse_applications(requests)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

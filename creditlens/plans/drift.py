@@ -35,8 +35,8 @@ def reference_snapshot(spark: SparkSession, data_dir: str, path: str | None = No
     return read_reference_snapshot(spark, target)
 
 
-def _sides(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None):
-    reference = baseline if baseline is not None else training_features(spark, data_dir)
+def _sides(spark: SparkSession, data_dir: str):
+    reference = training_features(spark, data_dir)
     current = request_jobs.accepted_requests(spark, data_dir)
     pairs = drift.shared_features(reference, current, list(REQUEST_FIELDS))
     return reference, current, pairs
@@ -48,30 +48,31 @@ def drift_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.value_counts(reference, current, pairs)
 
 
-def drift_statistics(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None) -> DataFrame:
-    reference, current, pairs = _sides(spark, data_dir, baseline)
+def drift_statistics(spark: SparkSession, data_dir: str, *tests: str) -> DataFrame:
+    """Statistics of the named tests (default: all) for every compared feature."""
+    reference, current, pairs = _sides(spark, data_dir)
     vc = drift.value_counts(reference, current, pairs)
-    return drift.drift_statistics(vc, drift.feature_names(pairs))
+    return drift.drift_statistics(vc, drift.feature_names(pairs), tests or drift.TESTS)
 
 
 def wasserstein_drift(spark, data_dir):
-    return drift.wasserstein_drift(drift_statistics(spark, data_dir))
+    return drift.wasserstein_drift(drift_statistics(spark, data_dir, "wasserstein"))
 
 
 def jensen_shannon_drift(spark, data_dir):
-    return drift.jensen_shannon_drift(drift_statistics(spark, data_dir))
+    return drift.jensen_shannon_drift(drift_statistics(spark, data_dir, "jensenshannon"))
 
 
 def ks_drift(spark, data_dir):
-    return drift.ks_drift(drift_statistics(spark, data_dir))
+    return drift.ks_drift(drift_statistics(spark, data_dir, "ks"))
 
 
 def chi_square_drift(spark, data_dir):
-    return drift.chi_square_drift(drift_statistics(spark, data_dir))
+    return drift.chi_square_drift(drift_statistics(spark, data_dir, "chisquare"))
 
 
 def proportion_drift(spark, data_dir):
-    return drift.proportion_drift(drift_statistics(spark, data_dir))
+    return drift.proportion_drift(drift_statistics(spark, data_dir, "z"))
 
 
 def column_drift(spark, data_dir):

@@ -1,22 +1,19 @@
 """Scoring requests as they arrive, with a durable log, a served counter and drift alerts.
 
-The request table is read as a file stream.  Each micro-batch first reduces
-repeated ``request_id``s as batch scoring does, then leaves out ids that an
-earlier micro-batch has seen (``seen/``), so a request is scored once even
-across restarts.  The rest is parsed, validated and scored in
-``foreachBatch`` with the same plan as batch scoring, and every output is written to a folder
-partitioned by batch id with that partition overwritten: a replayed
-micro-batch after a failure replaces its own rows, so nothing is lost or
-doubled.
+The request table is read as a file stream.  Keyed streaming state lets through one copy
+of each ``request_id``, in the first micro-batch that holds it, so a request is scored once
+even across restarts.  Requests are parsed, validated and scored in ``foreachBatch`` with
+the same plan as batch scoring, and every output is written to a folder partitioned by
+batch id with that partition overwritten: a replayed micro-batch after a failure replaces
+its own rows, so nothing is lost or doubled.
 
 Outputs under the job's folder:
 
 * ``scored/``      decision, rounded probability, tier, factor, reasons;
 * ``quarantine/``  rejected requests with their errors;
 * ``log/``         accepted requests with defaults applied and the unrounded probability;
-* ``seen/``        request ids of every micro-batch;
-* ``blocks/``      value counts of each block of logged requests, for drift alerts;
-* ``progress/``    rows logged per micro-batch;
+* ``progress/``    running number of predictions served after each micro-batch, and the threshold;
+* ``blocks/``      value counts of the logged requests, for drift alerts;
 * ``alerts/``      one drift verdict per multiple of 500 logged requests.
 """
 
@@ -28,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators import drift
+from creditlens.operators import drift, prefix_drift
 from creditlens.operators import requests as req
 from creditlens.operators.ranking import ordered_positions
 from creditlens.plans import drift as drift_jobs
@@ -38,6 +35,7 @@ from creditlens.sources.raw import path_exists
 from creditlens.sources.requests import REQUEST_FIELDS
 from creditlens.sources.snapshot import read_reference_snapshot
 from creditlens.sources.tables import table_path
+from creditlens.streaming.new_requests import new_requests, state_on_disk
 
 log = logging.getLogger(__name__)
 
@@ -77,19 +75,11 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
 
 
-def _earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows of all micro-batches before this one; what a failed attempt of this one wrote is left out."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
-
-
-def _new_requests(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """The micro-batch's checked requests, one per id that no earlier micro-batch has seen."""
-    seen = _earlier_batches(batch.sparkSession, f"{out_dir}/seen", "request_id bigint", batch_id)
-    checked = req.checked_requests(batch.join(seen, "request_id", "left_anti"))
-    _write_batch(checked.select("request_id"), f"{out_dir}/seen", batch_id)
-    return checked
+def _served_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
+    """Predictions served up to the previous micro-batch, from that one's progress row."""
+    if not batch_id:
+        return 0
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_dir}/progress/batch_id={batch_id - 1}").first()[0]
 
 
 def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bundle, out_dir: str,
@@ -99,6 +89,7 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
     """Score everything available in ``source`` and stop (restartable from ``out_dir``)."""
     reference_counts = None
     pairs = None
+    shown = None if bundle.threshold is None else round(bundle.threshold, 4)
     if with_drift_alerts:
         baseline = spark.read.parquet(baseline_path)
         current_like = spark.createDataFrame([], ", ".join(
@@ -110,56 +101,61 @@ def run_scoring_stream(spark: SparkSession, source: str, bundle: model_jobs.Bund
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        checked = _new_requests(batch, out_dir, batch_id)
+        checked = req.check_distinct(batch)
         _write_batch(req.quarantined(checked).select("request_id", "sent_at", "errors"),
                      f"{out_dir}/quarantine", batch_id)
         scored = reliable_checkpoint(model_jobs.score_requests(bundle, req.accepted(checked), LOG_COLUMNS[1:-1]))
         _write_batch(scored.select(*model_jobs.SCORED_COLUMNS), f"{out_dir}/scored", batch_id)
         _write_batch(scored.select(*LOG_COLUMNS), f"{out_dir}/log", batch_id)
-        n_logged = s.read.parquet(f"{out_dir}/log/batch_id={batch_id}").count()
-        _write_batch(s.createDataFrame([(n_logged,)], "n_logged bigint"), f"{out_dir}/progress", batch_id)
+        before = _served_before(s, out_dir, batch_id)
+        after = before + s.read.parquet(f"{out_dir}/log/batch_id={batch_id}").count()
         if with_drift_alerts:
-            _drift_alerts(s, out_dir, batch_id, reference_counts, pairs, alert_every)
-
-    query = (request_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(process)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+            drift_alerts(s, out_dir, batch_id, before, after, reference_counts, pairs, alert_every)
+        _write_batch(s.createDataFrame([(after, shown)], PROGRESS_SCHEMA), f"{out_dir}/progress", batch_id)
+
+    with state_on_disk(spark):
+        query = (new_requests(request_stream(spark, source, max_files_per_trigger)).writeStream
+                 .foreachBatch(process)
+                 .option("checkpointLocation", f"{out_dir}/checkpoint")
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()  # raises if a micro-batch failed
 
 
-def _drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, reference_counts: DataFrame,
-                  pairs, every: int = ALERT_EVERY) -> None:
-    """Append one verdict per multiple of ``every`` crossed by this micro-batch.
+def drift_alerts(spark: SparkSession, out_dir: str, batch_id: int, before: int, after: int,
+                 reference_counts: DataFrame, pairs, every: int = ALERT_EVERY) -> None:
+    """Append one verdict on the whole log per multiple of ``every`` between ``before`` and ``after``.
 
     Logged requests are numbered by micro-batch, then ``request_id``.  Every micro-batch
-    adds its value counts per block of ``every`` requests, and a verdict sums the blocks so
-    far: no log row is read twice.
+    stores the value counts of its own requests, and all its verdicts come from one pass over
+    the counts so far: their number does not change the number of jobs.
     """
-    before = _earlier_batches(spark, f"{out_dir}/progress", "n_logged bigint", batch_id).agg(
-        F.coalesce(F.sum("n_logged"), F.lit(0))).first()[0]
     own = ordered_positions(spark.read.parquet(f"{out_dir}/log/batch_id={batch_id}"), [F.col("request_id").asc()],
                             position_col="_place")
-    block = F.ceil((F.col("_place") + before) / every).cast("long")
-    _write_batch(drift.current_value_counts(own.withColumn("_block", block), pairs, "_block")
-                 .withColumnRenamed("_block", "block"), f"{out_dir}/blocks", batch_id)
-    after = before + spark.read.parquet(f"{out_dir}/progress/batch_id={batch_id}").first()[0]
-    blocks = spark.read.schema(f"{BLOCK_SCHEMA}, batch_id bigint").parquet(f"{out_dir}/blocks").where(
-        F.col("batch_id") <= batch_id)
-    rows = []
-    for c in range((before // every + 1) * every, after + 1, every):
-        current = blocks.where(F.col("block") <= c // every).groupBy("feature", "value").agg(F.sum("n_cur").alias("n_cur"))
-        stats = drift.drift_statistics(drift.merge_counts(reference_counts, current), drift.feature_names(pairs))
-        verdict = drift.dataset_verdict(drift.column_drift(stats), c).first()
-        drift.warn_if_retrain(verdict)
-        rows.append((c, verdict["n_features_total"], verdict["n_features_drifted"],
-                     verdict["drift_share"], verdict["dataset_drift"], verdict["should_retrain"]))
-    df = spark.createDataFrame(rows, ALERT_SCHEMA)
-    _write_batch(df, f"{out_dir}/alerts", batch_id)
-
-
-BLOCK_SCHEMA = "block bigint, feature string, value double, n_cur bigint"
+    first = before // every + 1
+    block = F.ceil((F.col("_place") + before) / every).cast("int") - first
+    _write_batch(drift.current_value_counts(own.withColumn("block", block), pairs, "block"), f"{out_dir}/blocks", batch_id)
+    n_due = after // every - before // every
+    verdicts = spark.createDataFrame([], ALERT_SCHEMA)
+    columns = verdicts.columns
+    if n_due:
+        counts = spark.read.schema(f"{BLOCK_SCHEMA}, batch_id bigint").parquet(f"{out_dir}/blocks").where(
+            F.col("batch_id") <= batch_id)
+        # the first verdict takes in all that was logged before; requests after the last one wait
+        place = F.when(F.col("batch_id") == batch_id, F.col("block")).otherwise(0)
+        counts = counts.withColumn("block", place).where(F.col("block") < n_due).groupBy("feature", "value", "block").agg(
+            F.sum("n_cur").alias("n_cur"))
+        stats = prefix_drift.prefix_statistics(reference_counts, counts, n_due, drift.feature_names(pairs)).withColumn(
+            "at_count", (F.col("prefix").cast("long") + first) * every)
+        verdicts = reliable_checkpoint(drift.dataset_verdict(
+            drift.column_drift(stats, ("at_count", "feature")), F.col("at_count"), by=["at_count"]))
+        for verdict in verdicts.where("should_retrain").orderBy("at_count").collect():
+            drift.warn_if_retrain(verdict)
+    _write_batch(verdicts.select(*columns), f"{out_dir}/alerts", batch_id)
+
+
+PROGRESS_SCHEMA = "predictions_served bigint, threshold double"
+BLOCK_SCHEMA = "block int, feature string, value double, n_cur bigint"
 ALERT_SCHEMA = ("at_count bigint, n_features_total bigint, n_features_drifted bigint, "
                 "drift_share double, dataset_drift boolean, should_retrain boolean")
 SCORED_SCHEMA = ("request_id bigint, decision string, default_probability double, risk_tier string, "
@@ -187,31 +183,17 @@ def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/log").drop("batch_id")
 
 
-def served_counter(spark: SparkSession, source: str, threshold: float | None, out_dir: str) -> None:
-    """Running count of distinct accepted requests, republished after every micro-batch."""
-    shown = None if threshold is None else round(threshold, 4)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        served = _new_requests(batch, out_dir, batch_id).where(F.col("valid")).count()
-        _write_batch(s.createDataFrame([(served,)], "n bigint"), f"{out_dir}/counts", batch_id)
-        before = _earlier_batches(s, f"{out_dir}/counts", "n bigint", batch_id).agg(
-            F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        s.createDataFrame([(before + served, shown)], "predictions_served bigint, threshold double") \
-            .write.mode("overwrite").parquet(f"{out_dir}/served")
-
-    query = (request_stream(spark, source).writeStream.foreachBatch(publish)
-             .option("checkpointLocation", f"{out_dir}/served_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()  # raises if a micro-batch failed
+def served_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """How many predictions the scoring stream of ``out_dir`` has served, and the threshold in use."""
+    progress = _read_output(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
+    # the count never falls, so the last micro-batch has the largest
+    return progress.agg(F.max(F.struct("predictions_served", "threshold")).alias("last")).select(
+        F.coalesce("last.predictions_served", F.lit(0).cast("long")).alias("predictions_served"), "last.threshold")
 
 
 def predictions_served(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The running count of predictions served, with the active threshold."""
-    out = out_dir or new_work_dir(spark, "served")
-    bundle = model_jobs.ensure_bundle(spark, data_dir)
-    served_counter(spark, table_path(data_dir, "score_requests"), bundle.threshold, out)
-    return spark.read.parquet(f"{out}/served")
+    """The running count of predictions served, with the active threshold, as the scoring stream keeps it."""
+    return served_so_far(spark, _run(spark, data_dir, out_dir))
 
 
 def periodic_drift_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

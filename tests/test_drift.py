@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from creditlens.operators import drift
+from creditlens.operators import drift, prefix_drift
 
 
 def _sides(spark, seed=3):
@@ -101,3 +101,34 @@ def test_kolmogorov_tail_over_its_whole_range(spark):
     for lam, q in zip(lams, got):
         assert q == pytest.approx(min(1.0, max(0.0, reference_q(lam))), abs=1e-12)
     assert got[9] == pytest.approx(0.0494, abs=1e-3)  # the familiar 5% point near 1.36
+
+
+@pytest.mark.parametrize("cells", [None, 12])
+def test_prefixes_match_each_prefix_alone(spark, monkeypatch, cells):
+    if cells:
+        monkeypatch.setattr(prefix_drift, "MATRIX_CELLS", cells)  # a few values at a time
+    ref, cur, rdf, cdf = _sides(spark)
+    names, pairs = ["X", "C", "B", "none"], drift.shared_features(rdf, cdf)
+    blocks = [0] * 5 + [1] * 50 + [2] * 0 + [3] * 65
+    log = spark.createDataFrame([(b, *row) for b, row in zip(blocks, cur)], "block int, X double, C long, B long")
+    found = {(r.prefix, r.feature): r for r in prefix_drift.prefix_statistics(
+        drift.reference_value_counts(rdf, pairs), drift.current_value_counts(log, pairs, "block"), 4, names).collect()}
+    assert len(found) == 4 * len(names)
+    for prefix in range(4):
+        current = log.where(log.block <= prefix).drop("block")
+        alone = drift.drift_statistics(drift.value_counts(rdf, current, pairs), names)
+        for row in alone.collect():
+            other = found[prefix, row.feature].asDict()
+            assert other.pop("prefix") == prefix
+            assert other == {k: v if v is None or isinstance(v, str) else pytest.approx(v) for k, v in row.asDict().items()}
+
+
+def test_order_free_tests_rank_nothing(spark):
+    _, _, rdf, cdf = _sides(spark)
+    counts = drift.value_counts(rdf, cdf, drift.shared_features(rdf, cdf))
+    everything = {r.feature: r.asDict() for r in drift.drift_statistics(counts).collect()}
+    for test in ("jensenshannon", "chisquare", "z"):
+        stats = drift.drift_statistics(counts, tests=[test])
+        assert "Window" not in stats._jdf.queryExecution().toString()
+        for row in stats.collect():
+            assert row.asDict().items() <= everything[row.feature].items()

@@ -133,7 +133,7 @@ def test_stream_equals_batch_and_survives_restart(spark, small_dir, bundle_dir,
     b_rows = sorted(tuple(r) for r in batch.collect())
     assert len(s_rows) == len({r[0] for r in s_rows})
     assert [r[:5] for r in s_rows] == [r[:5] for r in b_rows]
-    log = spark.read.parquet(f"{out}/log")
+    log = spark.read.parquet(f"{out}/log").drop("batch_id")
     assert log.count() == streamed.count() == checked.where("valid").count()
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.count() == checked.where("NOT valid").count()
@@ -163,7 +163,60 @@ def test_drift_alerts_and_served_counter(spark, small_dir, bundle_dir, tmp_path)
     verdict = drift.dataset_verdict(drift.column_drift(stats), 200).first()
     assert alerts[200].n_features_drifted == verdict.n_features_drifted
     assert alerts[200].drift_share == verdict.drift_share
-    served_dir = str(tmp_path / "served")
-    stream_jobs.served_counter(spark, str(feed), b.threshold, served_dir)
-    row = spark.read.parquet(f"{served_dir}/served").first()
+    row = stream_jobs.served_so_far(spark, out).first()
     assert row.predictions_served == n and row.threshold == round(b.threshold, 4)
+
+
+def test_log_over_several_micro_batches(spark, odd_dir, bundle_dir, tmp_path):
+    """Each request counts as its first micro-batch shows it, whatever arrives later."""
+    raw = spark.read.parquet(f"{odd_dir}/score_requests.parquet")
+    rows = [tuple(r) for r in raw.orderBy("request_id", "sent_at", "body").collect()]
+    late = rows[5]
+    parts = [rows[0::3] + [(late[0], None, "{}")], rows[1::3] + rows[0:60:3], rows[2::3] + [(None, None, None)] * 3]
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    os.makedirs(feed)
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, raw.schema).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+    b = model_jobs.load_bundle(spark, bundle_dir)
+    expected, seen = [], set()
+    for i, part in enumerate(parts):  # one micro-batch each, with a restart in between
+        shutil.copy(glob.glob(str(tmp_path / f"part{i}" / "*.parquet"))[0], feed / f"{i}.parquet")
+        stream_jobs.run_scoring_stream(spark, str(feed), b, out)
+        expected += [r for r in part if r[0] not in seen]
+        seen |= {r[0] for r in part}
+    once = request_jobs.req.checked_requests(spark.createDataFrame(expected, raw.schema))
+    batch = model_jobs.score_requests(b, request_jobs.req.accepted(once), stream_jobs.LOG_COLUMNS[1:-1])
+    log = spark.read.schema(batch.select(*stream_jobs.LOG_COLUMNS).schema).parquet(f"{out}/log").drop("batch_id")
+
+    def row(r):
+        return (r.request_id, *[sorted(v.items()) if isinstance(v, dict) else v for v in r[1:]])
+
+    found = sorted(map(row, log.collect()), key=lambda r: r[0])
+    assert found == sorted(map(row, batch.select(*stream_jobs.LOG_COLUMNS).collect()), key=lambda r: r[0])
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    assert rejected.count() == once.where("not valid").count() and rejected.where("request_id is null").count() == 1
+    assert stream_jobs.served_so_far(spark, out).first().predictions_served == len(found) > 100
+
+
+def test_many_drift_verdicts_take_as_many_jobs_as_one(spark, bundle_dir, tmp_path):
+    from creditlens.operators import drift
+    n = 3000
+    baseline = spark.read.parquet(f"{bundle_dir}/baseline")
+    fields = ", ".join(f"{name} {kind}" for name, (kind, _) in stream_jobs.REQUEST_FIELDS.items())
+    pairs = drift.shared_features(baseline, spark.createDataFrame([], fields), list(stream_jobs.REQUEST_FIELDS))
+    reference = drift.reference_value_counts(baseline, pairs)
+    log = spark.range(n).select(F.col("id").alias("request_id"), *[
+        (F.col("id") * (i + 3) % 97).cast(kind).alias(name)
+        for i, (name, (kind, _)) in enumerate(stream_jobs.REQUEST_FIELDS.items())])
+    jobs, verdicts = {}, {}
+    for every in (n, n // 50):
+        out = str(tmp_path / f"every{every}")
+        log.write.parquet(f"{out}/log/batch_id=0")
+        spark.sparkContext.setJobGroup(f"alerts{every}", "drift verdicts")
+        stream_jobs.drift_alerts(spark, out, 0, 0, n, reference, pairs, every)
+        jobs[every] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"alerts{every}"))
+        verdicts[every] = {r.at_count: r.n_features_drifted for r in spark.read.parquet(f"{out}/alerts").collect()}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(verdicts[n]) == 1 and len(verdicts[n // 50]) == 50
+    assert verdicts[n][n] == verdicts[n // 50][n]
+    assert 0 < jobs[n // 50] <= jobs[n] + 3
