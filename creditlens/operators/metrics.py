@@ -12,13 +12,14 @@ All functions take the score and label column names and optional
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.ranking import ordered_positions
+from creditlens.operators.ranking import kth_by_value, ordered_positions
 
 F1_EPSILON = 1e-8
 _ALL = "_all_rows"
@@ -208,19 +209,29 @@ def cap_curve(df: DataFrame, score: str = "score", label: str = "label",
 
 def capture_rate(df: DataFrame, score: str = "score", label: str = "label",
                  key: str = "SK_ID_CURR", fraction: float = 0.2) -> DataFrame:
-    """Share of defaulters among the riskiest ``min(n, floor(fraction * n) + 1)`` rows."""
-    d, g = _groups(df, ())
-    totals = class_totals(d, label, g).withColumn(
-        "n_reviewed", F.least(F.col("_rows_total"), F.floor(F.lit(fraction) * F.col("_rows_total")) + 1).cast("long"))
-    ranked = _ranked_rows(d, score, label, key).withColumn(_ALL, F.lit(0))
-    at_cut = ranked.join(F.broadcast(totals.select(*g, "n_reviewed")), g).where(F.col("_rank") == F.col("n_reviewed"))
-    caught = at_cut.select(*g, F.col("_cum_pos").cast("long").alias("defaulters_caught"))
-    out = totals.join(caught, g, "left").select(
-        F.lit(float(fraction)).alias("fraction"), "n_reviewed",
-        F.coalesce(F.col("defaulters_caught"), F.lit(0).cast("long")).alias("defaulters_caught"),
-        F.try_divide(F.col("defaulters_caught").cast("double"), F.col("_pos_total").cast("double"))
-        .alias("capture_rate"))
-    return out
+    """Share of defaulters among the riskiest ``min(n, floor(fraction * n) + 1)`` rows.
+
+    Rows rank by score descending (NULL last), then by key.  Only the row at the boundary is
+    looked up, from the few rows around that quantile; all others are merely counted.
+    """
+    danger = F.when(F.col(score).isNull(), F.lit(float("inf"))).when(F.isnan(score), F.lit(float("-inf"))).otherwise(
+        -F.col(score).cast("double"))
+    rows = df.select(danger.alias("_danger"), F.col(key).alias("_key"), (F.col(label) == 1).alias("_default"))
+    n_rows, n_defaults = rows.agg(F.count(F.lit(1)), _count_if(F.col("_default"))).first()
+    n_reviewed = min(n_rows, math.floor(fraction * n_rows) + 1)
+    caught = 0
+    if n_rows:
+        last_danger, last_key = kth_by_value(rows, "_danger", ["_key"], n_reviewed, n_rows)
+        at_danger, last_key = F.col("_danger") == F.lit(last_danger), F.lit(last_key)
+        earlier_key = last_key.isNotNull() & (F.col("_key").isNull() | (F.col("_key") < last_key))
+        before = (F.col("_danger") < F.lit(last_danger)) | (at_danger & earlier_key)
+        last = at_danger & F.col("_key").eqNullSafe(last_key)
+        n_before, caught, caught_last = rows.agg(
+            _count_if(before), _count_if(before & F.col("_default")), _count_if(last & F.col("_default"))).first()
+        caught += min(caught_last, n_reviewed - n_before)  # rows may repeat a key
+    return df.sparkSession.createDataFrame(
+        [(float(fraction), n_reviewed, caught, caught / n_defaults if n_defaults else None)],
+        "fraction double, n_reviewed bigint, defaulters_caught bigint, capture_rate double")
 
 
 def approx_roc_auc(df: DataFrame, score: str = "score", label: str = "label",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.features import MODEL_FEATURES
 from creditlens.session import reliable_checkpoint
-from creditlens.sources.requests import REQUEST_FIELDS, parse_applications
+from creditlens.sources.requests import REQUEST_FIELDS, number, parse_applications
 
 ID = "request_id"
 SERVING_FEATURES = ["credit_income_ratio", "annuity_income_ratio", "credit_goods_ratio",
@@ -111,8 +111,8 @@ def with_lower_extras(df: DataFrame) -> DataFrame:
 def _extra_number(name: str) -> Column:
     """A numeric extra field named ``name`` (ignoring case), else NULL."""
     text = F.try_element_at(F.col(EXTRAS_BY_LOWER_NAME), F.lit(name))
-    num = F.regexp_replace(text, r'^"(NaN|[+-]?Infinity)"$', "$1").try_cast("double")
-    return F.when(~F.isnan(num), num)
+    value = number(text)
+    return F.when(~F.isnan(value), value)
 
 
 def feature_value_columns(features: list[str] = MODEL_FEATURES,

@@ -9,6 +9,7 @@ mode, because a machine-local folder is not shared by executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,6 +83,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_work_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder that jobs on ``source`` share, also across sessions that use one checkpoint root."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/work/{purpose}-of-{name}"
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage there."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -73,7 +73,7 @@ def field_text(fields: Column, others: Column, name: str) -> Column:
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def _number(text: Column) -> Column:
+def number(text: Column) -> Column:
     """Numeric value of a field's text: a decimal number, or one of JSON's non-finite tokens
     (which the parser returns as quoted text)."""
     unquoted = F.regexp_replace(text, r'^"(NaN|[+-]?Infinity)"$', "$1")
@@ -89,6 +89,26 @@ def _one_object(body: Column) -> Column:
     return body.startswith("{") & (F.size(parts) == 2) & F.try_element_at(parts, F.lit(2)).eqNullSafe(F.lit(_END))
 
 
+# Noncharacters, which text does not contain: an escaped backslash, an escaped quote, the start of a number.
+_BACKSLASH, _QUOTE, _NUMBER = "\ufdd0", "\ufdd1", "\ufdd2"
+
+
+def _numbers_as_text(body: Column) -> Column:
+    """The JSON text with every number as marked text: the parser would write 1.10 as 1.1 and 1e5 as 100000.0."""
+    plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+    # quotes now only open and close text, so every other piece lies outside
+    pieces = F.transform(F.split(plain, '"'), lambda piece, i: F.when(
+        i % 2 == 0, F.regexp_replace(piece, r"(-?[0-9][0-9.eE+-]*)", f'"{_NUMBER}$1"')).otherwise(piece))
+    marked = F.array_join(pieces, '"')
+    return F.replace(F.replace(marked, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+
+
+def _numbers_as_sent(value: Column) -> Column:
+    """Undo the marks in a field's value: a number, or JSON text that holds some."""
+    return F.when(value.contains(_NUMBER), F.regexp_replace(
+        F.regexp_replace(value, f'"{_NUMBER}([^"]*)"', "$1"), f"^{_NUMBER}", "")).otherwise(value)
+
+
 def parse_applications(requests: DataFrame, body: str = "body",
                        keep: tuple[str, ...] = ("request_id", "sent_at")) -> DataFrame:
     """One typed row per request row with ``extras`` and ``parse_error`` (NULL when parsed).
@@ -98,8 +118,9 @@ def parse_applications(requests: DataFrame, body: str = "body",
     """
     trimmed = F.regexp_replace(F.col(body), r"^\s+|\s+$", "")
     parsed = requests.select(*keep, F.col(body).isNull().alias("_empty"),
-                             F.when(_one_object(trimmed), F.from_json(
-                                 trimmed, MapType(StringType(), StringType()), {"allowSingleQuotes": "false"})).alias(_MAP))
+                             F.when(_one_object(trimmed), F.transform_values(F.from_json(
+                                 _numbers_as_text(trimmed), MapType(StringType(), StringType()),
+                                 {"allowSingleQuotes": "false"}), lambda _, v: _numbers_as_sent(v))).alias(_MAP))
     fields = F.col(_MAP)
     with_others = parsed.select(*keep, "_empty", _MAP, other_spellings(fields).alias("_others"))
     texts = with_others.select(*keep, "_empty", _MAP,
@@ -107,7 +128,7 @@ def parse_applications(requests: DataFrame, body: str = "body",
                                  for n in REQUEST_FIELDS])
     numbers = texts.select(*keep, "_empty", _MAP,
                            *[F.col(f"_t_{n}") for n in REQUEST_FIELDS],
-                           *[_number(F.col(f"_t_{n}")).alias(f"_v_{n}") for n in REQUEST_FIELDS])
+                           *[number(F.col(f"_t_{n}")).alias(f"_v_{n}") for n in REQUEST_FIELDS])
 
     checked, bad = [], []
     for name, (kind, default) in REQUEST_FIELDS.items():

@@ -73,6 +73,20 @@ def test_roc_curve_and_cap(spark):
     assert rate.defaulters_caught == sum(r[2] for r in order[:k])
 
 
+def test_capture_rate_ranks_only_rows_near_the_boundary(spark, monkeypatch):
+    from creditlens.operators import ranking
+    ranked, whole = [], ranking.ordered_positions
+    monkeypatch.setattr(ranking, "ordered_positions", lambda df, *a, **k: ranked.append(df.count()) or whole(df, *a, **k))
+    rows = [(i, None if i % 50 == 0 else (i * 7919 % 10_007) / 10_007, int(i % 11 == 0)) for i in range(10_000)]
+    rows += [(i, 0.8, 1) for i in range(20_000, 20_040)] + [(5, 0.8, 1)] * 3
+    order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    for fraction in (0.2, 0.205, 0.0, 1.0, 0.99):
+        rate = metrics.capture_rate(_df(spark, rows), "score", "label", "k", fraction).first()
+        assert rate.n_reviewed == min(len(rows), int(fraction * len(rows)) + 1)
+        assert rate.defaulters_caught == sum(r[2] for r in order[:rate.n_reviewed])
+    assert max(ranked) < 400
+
+
 def test_grouped_metrics_and_empty_class(spark):
     rows = _pairs(9, 200)
     df = _df(spark, rows).withColumn("grp", (F.col("k") % 2))

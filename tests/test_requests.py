@@ -52,6 +52,28 @@ def test_parse_rules(spark):
     assert out[9].parse_error == "bad_type"
 
 
+def test_numbers_in_extras_stay_as_sent(spark):
+    # Made-up bodies: numbers in several spellings, inside nested values, and next to quotes and backslashes.
+    extras = {
+        '1.10': '1.10', '1e5': '1e5', '-0.50': '-0.50', '12345678901234567890.123': '12345678901234567890.123',
+        '"1.10"': '1.10', '[1.0, "2.50", {"k3": 1E-2}]': '[1.0,"2.50",{"k3":1E-2}]', 'true': 'true', 'null': 'null',
+        r'"say \"5.0\" or C:\\"': 'say "5.0" or C:\\', '"%s"' % (r'\"1.0 ' * 9000): '"1.0 ' * 9000, '"3.0: 4.0, 5.0"': '3.0: 4.0, 5.0',
+    }
+    rows = [(i, T0, _body()[:-1] + f', "extra 7.0": {sent}}}') for i, sent in enumerate(extras)]
+    out = {r.request_id: r for r in parse_applications(_raw(spark, rows)).collect()}
+    assert [out[i].extras for i in range(len(extras))] == [{"extra 7.0": kept} for kept in extras.values()]
+    assert all(r.amt_credit == 1000.0 and r.parse_error is None for r in out.values())
+
+
+def test_only_decimal_extras_fill_features(spark):
+    # Made-up extras: Java would read "1d" and "0x1p3" as numbers, JSON does not.
+    sent = {'"1d"': 0.0, '"0x1p3"': 0.0, '"2.50"': 2.5, '3e0': 3.0, '"NaN"': 0.0, 'NaN': 0.0, 'true': 0.0, '" 4 "': 4.0}
+    rows = [(i, T0, _body()[:-1] + f', "REGION_RATING_CLIENT": {v}}}') for i, v in enumerate(sent)]
+    aligned = req.align_features(req.accepted(req.checked_requests(_raw(spark, rows))))
+    place = [f.lower() for f in MODEL_FEATURES].index("region_rating_client")
+    assert {r.request_id: r.features[place] for r in aligned.collect()} == dict(enumerate(sent.values()))
+
+
 def test_validation_and_dedupe(spark):
     # Made-up requests: repeats, boundary ages, a missing amount.
     rows = [
