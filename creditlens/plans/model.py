@@ -38,7 +38,7 @@ from creditlens.functions import policy
 from creditlens.operators import calibration, explain, metrics, splits
 from creditlens.operators import model as gbm
 from creditlens.operators import requests as req
-from creditlens.operators.features import MODEL_FEATURES
+from creditlens.operators.features import MODEL_FEATURES, select_features
 from creditlens.operators.ranking import ordered_positions
 from creditlens.operators.treeshap import Tree
 from creditlens.plans import features as feature_jobs
@@ -111,10 +111,10 @@ def _save_meta(spark: SparkSession, out: str, features: list[str], sentinels: di
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/meta")
 
 
-def _flat_split(spark: SparkSession, data_dir: str):
+def _flat_split(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
     keys = read_table(spark, data_dir, "application_train", [KEY])
     cut = splits.ordered_cutoff(keys, KEY, 0.8)
-    flat = reliable_checkpoint(feature_jobs.flat_feature_table(spark, data_dir))
+    flat = reliable_checkpoint(feature_jobs.flat_feature_table(spark, data_dir) if table is None else table)
     return flat, flat.where(cut.is_train()), flat.where(cut.is_holdout())
 
 
@@ -174,11 +174,15 @@ def cross_validate_model(train: DataFrame, features, sentinels, params: gbm.GBTP
 
 
 def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 params: gbm.GBTParams = gbm.GBTParams(), cross_validate: bool = True) -> dict:
-    """Run the training job, save the bundle under ``out_dir`` and return the metrics row."""
+                 params: gbm.GBTParams = gbm.GBTParams(), cross_validate: bool = True,
+                 table: DataFrame | None = None) -> dict:
+    """Run the training job, save the bundle under ``out_dir`` and return the metrics row.
+
+    ``table`` replaces the flat feature table: one row per applicant, with further features.
+    """
     out = out_dir or new_work_dir(spark, "bundle")
-    features = list(MODEL_FEATURES)
-    flat, train, holdout = _flat_split(spark, data_dir)
+    features = list(MODEL_FEATURES) if table is None else select_features(table)
+    flat, train, holdout = _flat_split(spark, data_dir, table)
 
     write_reference_snapshot(train, features, f"{out}/baseline")
     balance = splits.class_balance(train, LABEL).first()
@@ -234,7 +238,7 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     }
     metrics_df = spark.createDataFrame([tuple(row.values())], METRICS_SCHEMA)
     metrics_df.write.mode("append").parquet(f"{out}/metrics")
-    if params == gbm.GBTParams():
+    if params == gbm.GBTParams() and table is None:
         _BUNDLES[_input_state(spark, data_dir)] = out
     return row
 

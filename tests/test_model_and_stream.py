@@ -220,3 +220,23 @@ def test_many_drift_verdicts_take_as_many_jobs_as_one(spark, bundle_dir, tmp_pat
     assert len(verdicts[n]) == 1 and len(verdicts[n // 50]) == 50
     assert verdicts[n][n] == verdicts[n // 50][n]
     assert 0 < jobs[n // 50] <= jobs[n] + 3
+
+
+def test_challenger_is_compared_on_unseen_applicants(spark, small_dir, tmp_path):
+    from creditlens.plans import challenger
+    out = str(tmp_path / "shadow")
+    rows = {r.model: r for r in challenger.challenger_comparison(spark, small_dir, out, SMALL).collect()}
+    champion, other = rows["champion"], rows["challenger"]
+    trained = spark.read.parquet(f"{out}/champion/metrics").first()
+    assert (champion.auc, champion.gini, champion.average_precision, champion.threshold) == pytest.approx(
+        (trained.holdout_auc, trained.gini, trained.ap, trained.threshold))
+    assert champion.n_features == 36 < other.n_features == 49 and champion.n_changed == 0
+    applicants = spark.read.parquet(f"{out}/applicants").collect()
+    assert len(applicants) == champion.n_evaluation == other.n_evaluation
+    assert min(r.SK_ID_CURR for r in applicants) > sorted(
+        r.SK_ID_CURR for r in spark.read.parquet(f"{small_dir}/application_train.parquet").collect())[-len(applicants) - 1]
+    for name, row in rows.items():
+        own = [(r[f"{name}_decision"], r.TARGET, r[f"{name}_decision"] != r.champion_decision) for r in applicants]
+        assert row.n_defaults == sum(t for _, t, _ in own) and row.n_changed == sum(c for _, _, c in own)
+        assert row.n_approved == sum(d == "APPROVE" for d, _, _ in own) and row.n_declined == sum(d == "DECLINE" for d, _, _ in own)
+        assert row.approved_defaults == sum(t for d, t, _ in own if d == "APPROVE")
