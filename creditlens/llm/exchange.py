@@ -6,6 +6,12 @@ every occurrence of its keys over the corpus and answers each of them; answers
 return to their block in the order of its keys.  A frequent key is sent once per
 block (callers aggregate inside the block), so no bucket grows with one key, and
 nothing but column arrays crosses the shuffle.
+
+If every block wrote to every bucket, the number of messages would grow with the square
+of the text.  Beyond ``FAN`` buckets, messages therefore go through relays: a block writes
+to ranges of ``FAN`` buckets each, and a relay bundles what several blocks have for one
+range before it writes to that range's buckets.  Answers take the same way back.  Messages
+then grow in proportion to the text, and a little faster beyond ``FAN`` ranges (16 TB).
 """
 
 from __future__ import annotations
@@ -18,13 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.text import Texts, order_of, texts_of
+from creditlens.llm.text import BATCH_BYTES, Texts, order_of, texts_of
 from creditlens.session import reliable_checkpoint
 
 BLOCK_BYTES = 8 << 20
 #: Text bytes whose keys one bucket answers for.
 BUCKET_BYTES = 16 << 20
 
+#: Buckets that are written to directly; with more, each relay serves so many.
+FAN = 1024
+
 #: Text hashed at a time inside a block: small slices stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
@@ -71,12 +80,13 @@ def unpack_columns(payload: bytes) -> Columns:
     return out
 
 
-def pack_documents(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def pack_documents(documents: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """Blocks of whole documents: ``block``, ``n_bytes``, ``payload``, kept in the shared checkpoint folder.
 
     ``documents`` has a ``text`` column without NULLs.  Block ids are fixed by the
     checkpoint, so later jobs can refer to them even after executors are lost.
     """
+    block_bytes = block_bytes or BLOCK_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, TaskContext.get().partitionId() << 32
@@ -87,7 +97,7 @@ def pack_documents(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
                 {"block": pa.array([number], pa.int64()), "n_bytes": pa.array([size], pa.int64()),
                  "payload": pa.array([payload], pa.binary())})
 
-        for texts in texts_of(batches):
+        for texts in texts_of(batches, max_bytes=min(BATCH_BYTES, block_bytes)):
             if size and size + len(texts.data) > block_bytes:
                 yield block()
                 held, size, number = [], 0, number + 1
@@ -104,6 +114,73 @@ def bucket_count(blocks: DataFrame) -> int:
     return 1 + total // BUCKET_BYTES
 
 
+_MESSAGE = "bucket int, block long, sources array<bigint>, sizes array<bigint>, payload binary"
+_ANSWER = f"{_MESSAGE}, facts map<string,bigint>"
+
+
+def _parts(columns: Columns, places: range, width: int) -> Iterator[tuple[int, Columns]]:
+    """Rows of ascending keys cut into the given places, each of which owns ``width`` keys."""
+    edges = np.array([min(i * width, (1 << 64) - 1) for i in places], np.uint64)
+    cuts = [*np.searchsorted(columns["key"], edges).tolist(), len(columns["key"])]
+    for place, start, stop in zip(places, cuts, cuts[1:]):
+        if stop > start:
+            yield place, {n: v[start:stop] for n, v in columns.items()}
+
+
+def _message(bucket: int, block: int, columns: Columns, sources=(), sizes=()) -> pa.RecordBatch:
+    # ascending keys travel as their differences, which are shorter
+    columns = columns | {"key": np.diff(columns["key"], prepend=np.uint64(0))}
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket], pa.int32()), pa.array([block], pa.int64()), pa.array([sources], pa.list_(pa.int64())),
+         pa.array([sizes], pa.list_(pa.int64())), pa.array([pack_columns(columns)], pa.binary())],
+        ["bucket", "block", "sources", "sizes", "payload"])
+
+
+def _relayed(sent: DataFrame, ranges: int, width: int, batches: int) -> DataFrame:
+    """Bundle the messages of some blocks to one range of buckets, and write them to these buckets."""
+
+    def bundle(group: pa.Table) -> pa.Table:
+        relay, first = group["relay"][0].as_py(), group["bucket"][0].as_py() * FAN
+        bundles: dict[int, list] = {}
+        for block, payload in zip(group["block"].to_pylist(), group["payload"]):
+            columns = unpack_columns(payload.as_buffer())
+            columns["key"] = np.cumsum(columns["key"], dtype=np.uint64)
+            for bucket, part in _parts(columns, range(first, first + FAN), width):
+                bundles.setdefault(bucket, []).append((block, part))
+        return pa.Table.from_batches([
+            _message(bucket, relay, {n: np.concatenate([part[n] for _, part in parts]) for n in parts[0][1]},
+                     [block for block, _ in parts], [len(part["key"]) for _, part in parts])
+            for bucket, parts in bundles.items()])
+
+    relay = F.col("bucket") + F.pmod(F.xxhash64("block"), F.lit(batches)) * ranges
+    return sent.withColumn("relay", relay.cast("long")).groupBy("relay").applyInArrow(bundle, _MESSAGE)
+
+
+def _returned(answered: DataFrame) -> DataFrame:
+    """Undo the relays' bundles: per block and range of buckets one message of answers."""
+
+    def split(group: pa.Table) -> pa.Table:
+        group = group.sort_by("bucket")
+        found: dict[int, list] = {}
+        facts: dict[str, int] = {}
+        for row in range(group.num_rows):
+            columns = unpack_columns(group["payload"][row].as_buffer())
+            ends = np.cumsum(group["sizes"][row].as_py()).tolist()
+            for block, start, stop in zip(group["sources"][row].as_py(), [0, *ends], ends):
+                found.setdefault(block, []).append({n: v[start:stop] for n, v in columns.items()})
+            for name, value in group["facts"][row].as_py():
+                facts[name] = facts.get(name, 0) + value
+        n, place = len(found), group["bucket"][0].as_py() // FAN
+        return pa.table({
+            "bucket": pa.repeat(pa.scalar(place, pa.int32()), n), "block": pa.array(found, pa.int64()),
+            "sources": pa.array([[]] * n, pa.list_(pa.int64())), "sizes": pa.array([[]] * n, pa.list_(pa.int64())),
+            "payload": pa.array([pack_columns({n: np.concatenate([p[n] for p in parts]) for n in parts[0]})
+                                 for parts in found.values()], pa.binary()),
+            "facts": pa.array([list(facts.items())] + [[]] * (n - 1), pa.map_(pa.string(), pa.int64()))})
+
+    return answered.groupBy("block").applyInArrow(split, _ANSWER)
+
+
 def ask(blocks: DataFrame, questions: Callable[[pa.Table], Columns],
         answers: Callable[[np.ndarray, Columns], tuple[Columns, dict[str, int]]],
         buckets: int) -> DataFrame:
@@ -117,23 +194,14 @@ def ask(blocks: DataFrame, questions: Callable[[pa.Table], Columns],
     ``facts`` for :func:`total_facts`.
     """
     width = (1 << 64) // buckets + 1
+    ranges = -(-buckets // FAN) if buckets > FAN else 0
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
                 columns = questions(unpack_table(payload.as_buffer()))
-                edges = np.array([min(i * width, (1 << 64) - 1) for i in range(buckets)], np.uint64)
-                cuts = [*np.searchsorted(columns["key"], edges).tolist(), len(columns["key"])]
-                for bucket in range(buckets):
-                    start, stop = cuts[bucket], cuts[bucket + 1]
-                    if stop > start:
-                        own = {n: v[start:stop] for n, v in columns.items()}
-                        # ascending keys travel as their differences, which are shorter
-                        own["key"] = np.diff(own["key"], prepend=np.uint64(0))
-                        part = pack_columns(own)
-                        yield pa.RecordBatch.from_pydict(
-                            {"bucket": pa.array([bucket], pa.int32()), "block": pa.array([block], pa.int64()),
-                             "payload": pa.array([part], pa.binary())})
+                for place, part in _parts(columns, range(ranges or buckets), width * (FAN if ranges else 1)):
+                    yield _message(place, block, part)
 
     def reply(group: pa.Table) -> pa.Table:
         parts = [unpack_columns(p.as_buffer()) for p in group["payload"]]
@@ -143,14 +211,16 @@ def ask(blocks: DataFrame, questions: Callable[[pa.Table], Columns],
         del columns["key"], parts
         found, facts = answers(keys, columns)
         return pa.table({
-            "block": group["block"], "bucket": group["bucket"],
+            "block": group["block"], "bucket": group["bucket"], "sources": group["sources"], "sizes": group["sizes"],
             "payload": pa.array([pack_columns({n: v[a:b] for n, v in found.items()})
                                  for a, b in zip(sizes, sizes[1:])], pa.binary()),
             "facts": pa.array([list(facts.items())] + [[]] * (group.num_rows - 1), pa.map_(pa.string(), pa.int64()))})
 
-    sent = blocks.select("block", "payload").mapInArrow(send, "bucket int, block long, payload binary")
-    return sent.groupBy("bucket").applyInArrow(
-        reply, "block long, bucket int, payload binary, facts map<string,bigint>")
+    sent = blocks.select("block", "payload").mapInArrow(send, _MESSAGE)
+    if ranges:
+        sent = _relayed(sent, ranges, width, -(-blocks.count() // ranges))
+    answered = sent.groupBy("bucket").applyInArrow(reply, _ANSWER)
+    return _returned(answered) if ranges else answered
 
 
 def total_facts(answers: DataFrame) -> dict[str, int]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.llm.text import WORD, Prefixes, Texts, distinct, document_texts, mix64, per_document, texts_of
+from creditlens.llm.text import WORD, Texts, distinct, document_texts, mix64, per_document, span_hashes, texts_of
 
 #: Bound on the labelled documents that the field is trained on.
 TRAINING_DOCUMENTS = 1500
@@ -54,8 +54,7 @@ class _Lines:
         data, bounds = texts.data, texts.bounds
         self.texts = texts
         starts, ends = texts.runs(WORD)
-        prefixes = Prefixes(data)
-        self.words = mix64(prefixes.spans(starts, ends))
+        self.words = mix64(span_hashes(data, starts, ends))
         self.first_word = np.searchsorted(starts, bounds)
         self.sum = lambda member: np.concatenate([[0], np.cumsum(member[data], dtype=np.int64)])
         characters = self.sum(_NEW_CHARACTER)
@@ -76,7 +75,7 @@ class _Lines:
         self.begin, self.end, self.n_words = begin[filled], end[filled], n_words[filled]
         self.first_line = np.searchsorted(self.begin, bounds)
         owner = np.searchsorted(bounds, self.begin, "right") - 1
-        name = mix64(prefixes.spans(self.begin, self.end) + mix64((self.end - self.begin).astype(_U))
+        name = mix64(span_hashes(data, self.begin, self.end) + mix64((self.end - self.begin).astype(_U))
                      + mix64(owner.astype(_U) + _U(7)))
         kinds, index = distinct(name)
         sample = np.full(len(kinds), len(name), np.int64)

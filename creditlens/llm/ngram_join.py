@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Shingle bytes of the sets searched together.
 GROUP_BYTES = 8 << 20
+#: Groups of more sets keep their inverted lists as arrays.
+LISTED_SETS = 48
 #: Weight of a heap step against a binary probe when lists are divided.
 PROBE_WEIGHT = 0.0085
 _U = np.uint64
@@ -140,13 +142,26 @@ class _Forest:
         self.parent[max(x, y)] = min(x, y)
 
 
-def occurrences(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
-    """Members of at least ``least`` of the sorted lists, with how many hold them (DivideSkip)."""
+def occurrences(lists: list[list[int]] | list[np.ndarray], least: int) -> Iterator[tuple[int, int]]:
+    """Members of at least ``least`` of the sorted lists, with how many hold them (DivideSkip).
+
+    Arrays are merged and probed for all members at once, which pays for long lists.
+    """
     lists = sorted(lists, key=len)
     if len(lists) < least:
         return
     n_long = min(least - 1, int(least / (PROBE_WEIGHT * math.log2(len(lists[-1]) + 1) + 1)))
     short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
+    if isinstance(lists[0], np.ndarray):
+        members, seen = np.unique(np.concatenate(short), return_counts=True)
+        for left, one in zip(range(n_long, 0, -1), long):
+            if left % 16 == 0 or left == n_long:  # drop members that the remaining lists cannot save
+                members, seen = members[seen + left >= least], seen[seen + left >= least]
+            at = np.searchsorted(one, members)
+            seen += one[np.minimum(at, len(one) - 1)] == members
+        found = seen >= least
+        yield from zip(members[found].tolist(), seen[found].tolist())
+        return
     member, seen = -1, 0
     for value in [*heapq.merge(*short), -1] if len(short) > 1 else [*short[0], -1]:
         if value == member:
@@ -170,7 +185,7 @@ def search_group(sizes: np.ndarray, keys: list[np.ndarray], probes: list[int] |
     _, index = distinct(flat)
     order = np.argsort(index, kind="stable")
     cuts = np.concatenate([[0], np.cumsum(np.bincount(index))]).tolist()
-    holders = owner[order].tolist()
+    holders = owner[order] if len(keys) > LISTED_SETS else owner[order].tolist()
     starts = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).tolist()
     built: dict[int, list[int]] = {}
     for i in range(len(keys)) if probes is None else probes:

@@ -24,6 +24,9 @@ _SLOT_RUN = 1 << 16
 _CELLS = 1 << 10
 
 
+_BLANK = r"\x20\x09-\x0D"
+
+
 def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
@@ -83,8 +86,8 @@ def slot_schedule(targets: DataFrame) -> DataFrame:
 def mixed_pieces(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """The mix of ``rows`` (``_key, _copy, source, size``), piece by piece, and the sized rows.
 
-    Pieces are ``position, _key, _copy, first_word, words``: in order of position they
-    are the mix.  Sized rows add ``source_size`` and ``target``.
+    Pieces are ``position, start, _key, _copy, first_word, words``: in order of position, then
+    start, they are the mix.  Sized rows add ``source_size`` and ``target``.
     """
     targets = reliable_checkpoint(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))))
     schedule = slot_schedule(targets)
@@ -104,7 +107,7 @@ def mixed_pieces(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]
         "words", F.least(end, (F.col("turn") + 1) * BLOCK_WORDS) - low)
     slots = schedule.select("position", F.col("source").alias("slot_source"), F.col("turn").alias("slot_turn"))
     taken = pieces.join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("turn") == F.col("slot_turn")))
-    return taken.select("position", "_key", "_copy", "first_word", "words"), sized
+    return taken.select("position", "start", "_key", "_copy", "first_word", "words"), sized
 
 
 def mix_sizes(documents: DataFrame) -> DataFrame:
@@ -120,13 +123,45 @@ def mix_sizes(documents: DataFrame) -> DataFrame:
         "_key", "_copy", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def _words_of(text: str) -> Column:
+    """The text's words, each with the white space before it."""
+    return F.regexp_extract_all(text, F.lit(f"[{_BLANK}]*[^{_BLANK}]+"), F.lit(0))
+
+
+def _with_key(documents: DataFrame) -> DataFrame:
+    """The row keys of :func:`mix_sizes` on whole documents."""
+    return documents.withColumn("_key", F.xxhash64("doc_id", "source", "text")).withColumn(
+        "_copy", F.row_number().over(W.partitionBy("_key").orderBy("_key")))
+
+
+def mixed_blocks(documents: DataFrame) -> DataFrame:
+    """The mixed text itself, ``position, source, text``: blocks of equal length in schedule order.
+
+    Texts keep their inner white space; where one ends within a block, a line break follows.
+    """
+    slim = reliable_checkpoint(with_row_key(documents.select(
+        "doc_id", "source", "text")).select("_key", "_copy", "source", count_words("text").alias("size")))
+    places = mixed_pieces(slim)[0].groupBy("_key", "_copy").agg(
+        F.collect_list(F.struct("position", "start", "first_word", "words")).alias("places"))
+    keyed = _with_key(documents.select("doc_id", "source", "text")).join(places, ["_key", "_copy"])
+    # the list around the words makes sure that a text is taken apart once, not once per piece
+    cut = F.flatten(F.transform(F.array(_words_of("text")), lambda words: F.transform("places", lambda p: F.struct(
+        p["position"].alias("position"), p["start"].alias("start"),
+        F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))))
+    pieces = keyed.select("source", F.inline(cut))
+    return pieces.groupBy("position", "source").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("start", "text"))), lambda piece: piece["text"]), "\n").alias("text"))
+
+
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` as the mix repeats or drops them: each as often as its words are taken, rounded."""
+    """``documents`` as the mix takes them: repeated, left out or, where a source's share ends, cut short.
+
+    The words of the result are exactly those that :func:`mix_sizes` reports as taken.
+    """
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    sizes = mix_sizes(documents).where("size > 0").select(
-        F.col("_key").alias("_mix_key"), F.col("_copy").alias("_mix_copy"),
-        F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("times")).where("times > 0")
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "source", "text")).withColumn(
-        "_copy", F.row_number().over(W.partitionBy("_key").orderBy("_key")))
-    return keyed.join(sizes, (F.col("_key") == F.col("_mix_key")) & (F.col("_copy") == F.col("_mix_copy"))).withColumn(
-        "_time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*columns)
+    taken = mix_sizes(documents).where("taken > 0").select(
+        F.col("_key").alias("_mix_key"), F.col("_copy").alias("_mix_copy"), F.col("size").alias("_size"),
+        F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> taken - i * size)")).alias("_left"))
+    mixed = _with_key(documents).join(taken, (F.col("_key") == F.col("_mix_key")) & (F.col("_copy") == F.col("_mix_copy")))
+    begun = F.array_join(F.slice(_words_of("text"), 1, F.col("_left").cast("int")), "")
+    return mixed.withColumn("text", F.when(F.col("_left") < F.col("_size"), begun).otherwise(F.col("text"))).select(*columns)

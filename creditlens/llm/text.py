@@ -69,6 +69,46 @@ class Prefixes:
         return (self.sums[ends] - self.sums[starts]) * self._inverse[starts]
 
 
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_103_515_245
+_PRIME_VALUES = {fold: values % _U(_PRIME) for fold, values in _VALUES.items()}
+#: Bytes whose spans are hashed together, which bounds the tables and sums needed.
+SPAN_BYTES = 1 << 20
+_prime_powers = (np.ones(1, _U), np.ones(1, _U))
+
+
+def _prime_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0..n of the second base and of its inverse modulo the prime, grown by doubling."""
+    global _prime_powers
+    while len(_prime_powers[0]) <= n:
+        bases = _PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)
+        _prime_powers = tuple(np.concatenate([table, table * _U(pow(base, len(table), _PRIME)) % _U(_PRIME)])
+                              for base, table in zip(bases, _prime_powers))
+    return _prime_powers
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """64-bit hashes of consecutive, separate spans ``data[start:end]``; equal bytes give equal hashes.
+
+    Hashes modulo a power of two alone confuse texts of certain regular patterns, whatever
+    their base; a second one modulo a prime, mixed in, tells these apart.
+    """
+    out = np.empty(len(starts), _U)
+    at = 0
+    while at < len(starts):
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + SPAN_BYTES, "right")))
+        low = starts[at]
+        own, begin, end = data[low:ends[stop - 1]], starts[at:stop] - low, ends[at:stop] - low
+        powers, inverses = _prime_tables(len(own))
+        terms = _PRIME_VALUES[fold_case][own] * powers[:len(own)]
+        sums = np.zeros(len(own) + 1, _U)
+        np.cumsum((terms & _U(_PRIME)) + (terms >> _U(31)), out=sums[1:])
+        second = (sums[end] - sums[begin]) % _U(_PRIME) * inverses[begin] % _U(_PRIME)
+        out[at:stop] = Prefixes(own, fold_case).spans(begin, end) + mix64(second)
+        at = stop
+    return out
+
+
 def byte_set(*spans: tuple[int, int]) -> np.ndarray:
     """A 256-entry table that is False for the given inclusive byte ranges and True elsewhere."""
     table = np.ones(256, bool)
@@ -117,7 +157,7 @@ class Texts:
     def words(self, member: np.ndarray = WORD, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and for each text the index of its first word (with a final total)."""
         starts, ends = self.runs(member)
-        hashes = mix64(Prefixes(self.data, fold_case).spans(starts, ends))
+        hashes = mix64(span_hashes(self.data, starts, ends, fold_case))
         return hashes, np.searchsorted(starts, self.bounds)
 
 

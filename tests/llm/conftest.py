@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from creditlens.llm import exchange, repeated_bytes
+
 SCHEMA = "doc_id long, text string, source string, n_words string, shard string, part string, block int"
 
 
@@ -37,3 +39,13 @@ def texts(made_up_documents):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture(params=["one block", "many blocks"])
+def blocks(request, monkeypatch):
+    """Run a test also with texts in many small blocks, many buckets and relays between them."""
+    if request.param == "many blocks":
+        monkeypatch.setattr(exchange, "BLOCK_BYTES", 4000)
+        monkeypatch.setattr(repeated_bytes, "BLOCK_BYTES", 4000)
+        monkeypatch.setattr(exchange, "BUCKET_BYTES", 6000)
+        monkeypatch.setattr(exchange, "FAN", 4)

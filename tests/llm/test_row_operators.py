@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -26,6 +27,31 @@ def test_mix_meets_its_targets(spark, no_documents):
     assert source_mix.mix_sizes(no_documents).count() == 0 and source_mix.mix_documents(no_documents).count() == 0
 
 
+def test_mixed_text_holds_what_is_taken(spark):
+    words = [[f"s{s}-{i}-{k}" for k in range(i * 7 % 83 + 150 * (i == 6))] for s in range(3) for i in range(40)]
+    rows = [(i, " \n".join(w), "cab"[i // 40], i) for i, w in enumerate(words)] + [(500, None, None, 1), (501, "", "a", 2)]
+    documents = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, size int").repartition(3)
+    taken, mixed, blocks = {}, {}, {}
+    for r in source_mix.mix_sizes(documents.drop("size")).collect():
+        taken[r.doc_id] = taken.get(r.doc_id, 0) + r.taken
+    found = source_mix.mix_documents(documents)
+    assert found.columns == documents.columns
+    for r in found.collect():
+        assert rows[r.doc_id][1].startswith(r.text) and r["size"] == r.doc_id
+        mixed[r.doc_id] = mixed.get(r.doc_id, 0) + len(r.text.split())
+    assert mixed == {i: n for i, n in taken.items() if n}
+
+    ordered = sorted(source_mix.mixed_blocks(documents).collect(), key=lambda r: r.position)
+    assert [r.position for r in ordered] == list(range(len(ordered)))
+    assert {len(r.text.split()) for r in ordered} == {source_mix.BLOCK_WORDS}
+    for word in " ".join(r.text for r in ordered).split():
+        i = int(word[1]) * 40 + int(word.split("-")[1])
+        blocks[i] = blocks.get(i, 0) + 1
+    assert blocks == mixed
+    half = [r.source for r in ordered[:len(ordered) // 2]]
+    assert all(abs(half.count(s) - sum(r.source == s for r in ordered) / 2) <= 2 for s in "abc")
+
+
 def test_points_are_evenly_spread(spark):
     points = [r.p for r in spark.range(1 << 10).select(source_mix.van_der_corput(F.col("id")).alias("p")).collect()]
     assert points[:4] == [0.0, 0.5, 0.25, 0.75] and sorted(points) == [i / 1024 for i in range(1024)]
@@ -97,7 +123,9 @@ def test_revisits_with_shared_or_missing_ids(spark):
         (2, "b", 1, "resolved", "body b"), (3, "c", None, "resolved", "body c")]
 
 
-def test_revisits_of_one_very_common_page(spark):
+@pytest.mark.parametrize("per_copy", [web_archive.REVISITS_PER_COPY, 7])
+def test_revisits_of_one_very_common_page(spark, monkeypatch, per_copy):
+    monkeypatch.setattr(web_archive, "REVISITS_PER_COPY", per_copy)  # the small value copies responses
     # invented captures: two pages, one of them with nearly all records, so that it fills many ranges
     start = dt.datetime(2024, 5, 1)
     rows = [(i, "response" if i % 97 == 5 else "revisit", "http://ex.org/" + "b" * (i % 50 == 0),
@@ -156,4 +184,8 @@ def test_pipeline_stages(spark, small_dir):
     columns = docs.columns
     result = corpus_pipeline.run(spark, small_dir)
     assert result.columns == [*columns, "shard", "slot"] and 0 < result.count()
-    assert result.join(docs, columns, "left_anti").count() == 0
+    # the mix ends each source's share within one document at most, which it cuts short
+    cut = result.join(docs, columns, "left_anti")
+    whole = {r.doc_id: r.text for r in cut.select("doc_id").distinct().join(docs, "doc_id").collect()}
+    cut = cut.collect()
+    assert len(cut) == len({r.source for r in cut}) and all(whole[r.doc_id].startswith(r.text) for r in cut)

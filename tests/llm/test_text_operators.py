@@ -4,13 +4,16 @@ import collections
 import math
 import os
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from creditlens.llm import decontamination, interpolated_lm, line_quality, ngram_join, repeated_bytes, token_files
-from creditlens.llm.text import ALPHANUMERIC, document_texts
+from creditlens.llm import text as text_tools
+from creditlens.llm.text import ALPHANUMERIC, Texts, document_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -19,7 +22,7 @@ def lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
 
 
-def test_language_model_beats_its_base_on_unseen_texts(made_up_documents, texts, no_documents):
+def test_language_model_beats_its_base_on_unseen_texts(made_up_documents, texts, no_documents, blocks):
     training = F.col("doc_id") % 5 != 0
     rows = interpolated_lm.score_texts(made_up_documents, training).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
@@ -62,7 +65,7 @@ def classes(sets):
 
 
 @pytest.mark.parametrize("group_bytes", [ngram_join.GROUP_BYTES, 2000])
-def test_near_duplicate_classes(made_up_documents, texts, no_documents, monkeypatch, group_bytes):
+def test_near_duplicate_classes(made_up_documents, texts, no_documents, monkeypatch, blocks, group_bytes):
     monkeypatch.setattr(ngram_join, "GROUP_BYTES", group_bytes)  # the small value deals groups into chunks
     sets = {i: shingles(t) for i, t in texts.items()}
     expected = classes(sets)
@@ -94,10 +97,23 @@ def test_occurrences_match_plain_counts():
     lists = [sorted(set(rng.integers(0, 50, rng.integers(1, 45)).tolist())) for _ in range(30)]
     counts = collections.Counter(x for one in lists for x in one)
     for least in range(1, 31):
-        assert dict(ngram_join.occurrences(lists, least)) == {x: n for x, n in counts.items() if n >= least}
+        expected = {x: n for x, n in counts.items() if n >= least}
+        assert dict(ngram_join.occurrences(lists, least)) == expected
+        assert dict(ngram_join.occurrences([np.array(one) for one in lists], least)) == expected
 
 
-def test_repeated_bytes_are_removed(made_up_documents, texts, no_documents):
+def test_many_similar_but_unlinked_sets_take_seconds():
+    rng = np.random.default_rng(2)
+    shared = np.arange(40, dtype=np.uint64)
+    keys = [np.sort(np.concatenate([rng.choice(shared, 30, replace=False), np.arange(20, dtype=np.uint64) + np.uint64(100 + 20 * i)]))
+            for i in range(800)]
+    start = time.process_time()
+    forest = ngram_join.search_group(np.full(800, 50), keys, None)
+    assert time.process_time() - start < 5
+    assert len({forest.root(i) for i in range(800)}) == 800
+
+
+def test_repeated_bytes_are_removed(made_up_documents, texts, no_documents, blocks):
     found = {r.doc_id: r for r in repeated_bytes.remove_repeated_bytes(made_up_documents).collect()}
     seen, removed = set(), 0
     for i in sorted(texts):
@@ -167,8 +183,9 @@ def test_token_files_round_trip(spark, made_up_documents, texts, no_documents, t
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     content, tokenizer = open(path, encoding="utf-8").read(), Tokenizer.from_file(path)
-    ranks = token_files.token_ranks(made_up_documents, content)
-    token_files.write_token_files(made_up_documents, content, ranks, str(tmp_path / "all"))
+    encoded = token_files.encode_documents(made_up_documents, content)
+    ranks = token_files.token_ranks(encoded, content)
+    token_files.write_token_files(encoded, ranks, str(tmp_path / "all"))
     found = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "all"), ranks).collect()}
     start = 0
     for i in sorted(texts):
@@ -176,7 +193,7 @@ def test_token_files_round_trip(spark, made_up_documents, texts, no_documents, t
         checksum = zlib.crc32(np.array(ids, "<u4").tobytes())
         assert (found[i].start, found[i].n_tokens, found[i].ids_crc32) == (start, len(ids), checksum)
         start += len(ids)
-    token_files.write_token_files(no_documents, content, ranks, str(tmp_path / "none"))
+    token_files.write_token_files(token_files.encode_documents(no_documents, content), ranks, str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none"), ranks).count() == 0
 
 
@@ -235,3 +252,32 @@ def test_words_end_with_their_text(made_up_documents, texts):
     assert [int(x) for x in np.diff(found.words()[1])] == [1, 2, 0, 2]
     assert [int(x) for x in np.diff(found.words(ALPHANUMERIC)[1])] == [1, 2, 0, 3]
     assert document_texts(made_up_documents).columns == ["doc_id", "text"]
+
+
+def test_regular_words_are_told_apart(spark):
+    """Two made-up words that hashes modulo a power of two confuse, whatever their base."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate({97: "b", 98: "a"})
+    docs = spark.createDataFrame([(0, f"{one} x\n{other} x\n" + "y " * 60), (1, other)], "doc_id long, text string")
+    neutral = line_quality.train_line_field(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert line_quality.judge_texts(docs, neutral).orderBy("doc_id").first().n_dup_lines == 0
+    known = {r.doc_id: r.n_known for r in interpolated_lm.score_texts(docs.where("doc_id = 1").union(
+        spark.createDataFrame([(2, one)], docs.schema)), F.col("doc_id") == 2).collect()}
+    assert known == {1: 1, 2: 2}  # the end is known, the other word is not
+    pair = spark.createDataFrame([(0, one), (1, other)], docs.schema)
+    assert {r.component_id for r in ngram_join.near_duplicate_classes(pair).collect()} == {0, 1}
+    marked = decontamination.mark_benchmark_passages(pair, spark.createDataFrame([("i", one)], "item_id string, text string"))
+    assert marked.where("items is not null").select("doc_id").collect() == [(0,)]
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = token_files.WordEncoder(open(path, encoding="utf-8").read())
+    ids = Tokenizer.from_file(path).encode(f"a {one} {other} b", add_special_tokens=False).ids
+    assert encoder.encode(Texts(pa.table({"text": [f"a {one} {other} b"]})))[0].tolist()[:-1] == ids
+
+
+def test_span_hashes_do_not_depend_on_slices(monkeypatch):
+    data = np.frombuffer(b"some words and some more words and " * 50, np.uint8)
+    starts, ends = Texts(pa.table({"text": [data.tobytes().decode()]})).runs(text_tools.WORD)
+    whole = text_tools.span_hashes(data, starts, ends)
+    monkeypatch.setattr(text_tools, "SPAN_BYTES", 9)
+    assert (text_tools.span_hashes(data, starts, ends) == whole).all() and len(set(whole.tolist())) == 4
