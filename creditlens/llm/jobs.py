@@ -48,8 +48,9 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
         tokenizer = file.read()
     documents = read_table(spark, data_dir, "documents")
     folder = new_work_dir(spark, "token-files")
-    ranks = token_files.token_ranks(documents, tokenizer)
-    token_files.write_token_files(documents, tokenizer, ranks, folder)
+    encoded = token_files.encode_documents(documents, tokenizer)
+    ranks = token_files.token_ranks(encoded, tokenizer)
+    token_files.write_token_files(encoded, ranks, folder)
     return token_files.read_token_files(spark, folder, ranks)
 
 

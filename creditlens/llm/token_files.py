@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from creditlens.llm.text import Prefixes, Texts, distinct, document_texts, mix64, texts_of
+from creditlens.llm.text import Texts, distinct, document_texts, mix64, span_hashes, texts_of
+from creditlens.session import reliable_checkpoint
 
 END_ID = 0
 #: Distinct words whose ids a worker remembers before it starts afresh.
@@ -154,7 +155,7 @@ class WordEncoder:
         cut[inner] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        keys, index = distinct(mix64(Prefixes(data).spans(starts, ends) + (ends - starts).astype(_U)))
+        keys, index = distinct(mix64(span_hashes(data, starts, ends) + (ends - starts).astype(_U)))
         sample = np.empty(len(keys), np.int64)
         sample[index] = np.arange(len(index))
         at = np.minimum(np.searchsorted(self.known, keys), max(len(self.known) - 1, 0))
@@ -179,47 +180,66 @@ class WordEncoder:
         return out, counts
 
 
-def token_ranks(documents: DataFrame, tokenizer: str) -> np.ndarray:
-    """Token ids from the most to the least frequent over all texts (at most the vocabulary's size)."""
+_CHUNK = ("part int, before long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary")
+
+
+def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """All texts' token ids in ascending ``doc_id`` order (then by text), in chunks that decode alone.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of(tokenizer)
+    ``tokenizer`` is the content of a byte-level tokenizer file.  NULL texts are empty.  The
+    chunks are kept in the shared checkpoint folder; each task adds one row of ``used`` ids
+    and how often it met them.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, before = WordEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
         total = np.zeros(encoder.size, np.int64)
         for texts in texts_of(batches):
-            total += np.bincount(encoder.encode(texts)[0], minlength=encoder.size)
+            ids, counts = encoder.encode(texts)
+            total += np.bincount(ids, minlength=encoder.size)
+            yield _chunk(part, before, texts.batch["doc_id"], counts, ids, None, None)
+            before += len(ids)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
+        yield _chunk(part, before, [], np.zeros(0, np.int64), np.zeros(0, np.uint32), used, total[used])
+
+    ordered = document_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return reliable_checkpoint(ordered.mapInArrow(encode, f"{_CHUNK}, used array<bigint>, times array<bigint>"))
+
+
+def _chunk(part: int, before: int, doc_ids, lengths: np.ndarray, ids: np.ndarray, *counts) -> pa.RecordBatch:
+    control, data = encode_numbers(ids)
+    lists = [pa.array([None if values is None else pa.array(values, pa.int64())], pa.list_(pa.int64()))
+             for values in (doc_ids, lengths, *counts)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()), *lists[:2],
+         pa.array([control], pa.binary()), pa.array([data], pa.binary()), *lists[2:]],
+        ["part", "before", "n_ids", "doc_ids", "lengths", "control", "data", "used", "times"][:7 + len(counts)])
 
-    rows = document_texts(documents).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    counted = {r.id: r.n for r in rows.collect()}
+
+def token_ranks(encoded: DataFrame, tokenizer: str) -> np.ndarray:
+    """Token ids from the most to the least frequent over all texts (at most the vocabulary's size)."""
+    rows = encoded.where("used is not null").select(F.explode(F.arrays_zip("used", "times")).alias("one")).groupBy(
+        "one.used").agg(F.sum("one.times").alias("n"))
+    counted = {r.used: r.n for r in rows.collect()}
     size = WordEncoder.of(tokenizer).size
     return np.array(sorted(range(size), key=lambda i: (-counted.get(i, 0), i)), np.uint32)
 
 
-def write_token_files(documents: DataFrame, tokenizer: str, ranks: np.ndarray, folder: str) -> None:
-    """Write all texts' ids into ``folder``, which must not exist, in ascending ``doc_id`` order.
-
-    ``tokenizer`` is the content of a byte-level tokenizer file.  NULL texts are empty.
-    """
+def write_token_files(encoded: DataFrame, ranks: np.ndarray, folder: str) -> None:
+    """Write encoded documents into ``folder``, which must not exist, with ids replaced by their ranks."""
     rank_of = np.empty(len(ranks), np.uint32)
     rank_of[ranks] = np.arange(len(ranks), dtype=np.uint32)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
-        for texts in texts_of(batches):
-            ids, counts = encoder.encode(texts)
-            control, data = encode_numbers(rank_of[ids])
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()),
-                "n_ids": pa.array([len(ids)], pa.int64()),
-                "doc_ids": pa.array([texts.batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                "lengths": pa.array([counts.tolist()], pa.list_(pa.int64())),
-                "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
-            before += len(ids)
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {n: batch[n][i] for n in batch.schema.names}
+                ids = decode_numbers(row["control"].as_buffer(), row["data"].as_buffer(), row["n_ids"].as_py())
+                yield _chunk(row["part"].as_py(), row["before"].as_py(), row["doc_ids"].values,
+                             row["lengths"].values.to_numpy(), rank_of[ids])
 
-    ordered = document_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, "part int, before long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, "
-                               "control binary, data binary").write.option("compression", "zstd").parquet(folder)
+    encoded.where("used is null").drop("used", "times").mapInArrow(renumber, _CHUNK).write.option(
+        "compression", "zstd").parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, ranks: np.ndarray) -> DataFrame:
