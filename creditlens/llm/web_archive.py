@@ -18,6 +18,9 @@ from creditlens.session import reliable_checkpoint
 #: Headers that a not-modified answer may update in a stored response.
 UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+#: Revisits of one response that are joined with one copy of it.
+REVISITS_PER_COPY = 20_000
+
 
 def canonical_url(url: Column) -> Column:
     """Scheme and host in lower case, no default port or fragment, a path, sorted query parameters."""
@@ -58,8 +61,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier response, or no URL or time).  Among responses of one moment the largest id counts.
 
     The match works on slim rows in ranges of (URL, time), each of which starts from the
-    last response before it.  Bodies are sent once per range that needs them.  So a URL
-    with very many captures, or a response with very many revisits, is spread over ranges.
+    last response before it, so a URL with very many captures is spread over ranges.
+    Bodies are then sent once, to the revisits they answer; only a response with more than
+    ``REVISITS_PER_COPY`` revisits is copied, so that these are spread too.
     """
     records = records.withColumn("key", _record_key())
     headers = F.coalesce(_lower_names(F.col("headers")), F.create_map().cast("map<string,string>"))
@@ -79,7 +83,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                          F.col("modified") != F.col("match.modified"), F.lit(False))
     matched = ranged.withColumn("match", F.last(response, ignorenulls=True).over(so_far)).where("not full").join(
         F.broadcast(carried), BUCKET).withColumn("match", match).select(
-        BUCKET, "key", F.col("match.record_id").alias("refers_to"), F.col("match.key").alias("used"), F.when(
+        "key", F.col("match.record_id").alias("refers_to"), F.col("match.key").alias("used"), F.when(
             F.col("match").isNull(), "missing").when(changed, "changed").otherwise("resolved").alias("outcome"))
     matched = reliable_checkpoint(matched.withColumn("used", F.when(F.col("outcome") == "resolved", F.col("used"))))
 
@@ -87,8 +91,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "key", "record_id", canonical_url(F.col("url")).alias("url"), headers.alias("new_headers")).dropDuplicates(["key"])
     responses = records.where("type = 'response'").select(
         F.col("key").alias("used"), headers.alias("old_headers"), "body").dropDuplicates(["used"])
-    needed = matched.where("used is not null").select("used", BUCKET).distinct().join(responses, "used")
-    joined = revisits.join(matched, "key", "left").join(needed, ["used", BUCKET], "left")
+    # revisits without a response keep their own key, which no response has
+    joined = revisits.join(matched, "key", "left").withColumn("used", F.coalesce("used", "key"))
+    crowded = reliable_checkpoint(matched.where("used is not null").groupBy("used").agg(
+        F.ceil(F.count("*") / REVISITS_PER_COPY).cast("int").alias("copies")).where("copies > 1"))
+    match_on = ["used"]
+    if not crowded.isEmpty():
+        match_on = ["used", "copy"]
+        responses = responses.join(crowded, "used", "left").withColumn(
+            "copy", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)))
+        joined = joined.join(F.broadcast(crowded), "used", "left").withColumn(
+            "copy", F.pmod(F.xxhash64("key"), F.coalesce("copies", F.lit(1))).cast("int"))
+    joined = joined.join(responses, match_on, "left")
     updates = F.map_filter("new_headers", lambda name, _: name.isin(*UPDATED_HEADERS))
     merged = F.map_concat(F.map_filter("old_headers", lambda name, _: ~F.array_contains(F.map_keys(updates), name)), updates)
     return joined.select("record_id", "url", "refers_to", F.coalesce("outcome", F.lit("missing")).alias("outcome"),
