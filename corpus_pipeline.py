@@ -37,7 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target shares of all words."""
+    """Repeat, drop or cut documents so that sources reach their target shares of all words."""
     return source_mix.mix_documents(docs)
 
 
