@@ -23,7 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from creditlens.llm.text import Texts, distinct, document_texts, mix64, span_hashes, texts_of
-from creditlens.session import reliable_checkpoint
+from creditlens.session import new_work_dir
 
 END_ID = 0
 #: Distinct words whose ids a worker remembers before it starts afresh.
@@ -187,8 +187,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """All texts' token ids in ascending ``doc_id`` order (then by text), in chunks that decode alone.
 
     ``tokenizer`` is the content of a byte-level tokenizer file.  NULL texts are empty.  The
-    chunks are kept in the shared checkpoint folder; each task adds one row of ``used`` ids
-    and how often it met them.
+    chunks are kept, compressed, in the shared checkpoint folder; each task adds one row of
+    ``used`` ids and how often it met them.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +203,10 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         yield _chunk(part, before, [], np.zeros(0, np.int64), np.zeros(0, np.uint32), used, total[used])
 
     ordered = document_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return reliable_checkpoint(ordered.mapInArrow(encode, f"{_CHUNK}, used array<bigint>, times array<bigint>"))
+    folder = new_work_dir(documents.sparkSession, "token-ids")
+    ordered.mapInArrow(encode, f"{_CHUNK}, used array<bigint>, times array<bigint>").write.option(
+        "compression", "zstd").parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
 
 
 def _chunk(part: int, before: int, doc_ids, lengths: np.ndarray, ids: np.ndarray, *counts) -> pa.RecordBatch:
