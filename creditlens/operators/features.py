@@ -54,8 +54,8 @@ PREVIOUS_FEATURES = MODEL_FEATURES[29:33]
 INSTALLMENT_FEATURES = MODEL_FEATURES[33:36]
 
 
-def _app(app: DataFrame) -> DataFrame:
-    return select_columns(app, APPLICATION_INPUT_COLUMNS)
+def _app(app: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return select_columns(app, [*APPLICATION_INPUT_COLUMNS, *keep])
 
 
 def affordability_ratios(app: DataFrame) -> DataFrame:
@@ -105,9 +105,9 @@ def encode_categories(app: DataFrame) -> DataFrame:
     )
 
 
-def application_features(app: DataFrame) -> DataFrame:
-    """Key, label, pass-through columns and every derived application feature (26 columns)."""
-    a = _app(app)
+def application_features(app: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Key, label, pass-through columns and every derived application feature (26 columns), then ``keep``."""
+    a = _app(app, keep)
     return a.select(
         F.col(KEY), F.col(LABEL),
         "AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TOTAL", "AMT_GOODS_PRICE",
@@ -124,7 +124,7 @@ def application_features(app: DataFrame) -> DataFrame:
         fx.exact_flag("NAME_CONTRACT_TYPE", fx.CASH_LOAN_TEXT).alias("is_cash_loan"),
         fx.exact_flag("CODE_GENDER", fx.MALE_TEXT).alias("is_male"),
         fx.education_code("NAME_EDUCATION_TYPE").alias("education_encoded"),
-        "FLAG_DOCUMENT_3", "FLAG_DOCUMENT_6", "FLAG_MOBIL", "FLAG_WORK_PHONE",
+        "FLAG_DOCUMENT_3", "FLAG_DOCUMENT_6", "FLAG_MOBIL", "FLAG_WORK_PHONE", *keep,
     )
 
 

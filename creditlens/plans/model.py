@@ -375,6 +375,14 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str, params: gbm.GBTParam
     return calibrated_probability(bundle, holdout, [KEY])
 
 
+def request_probability(bundle: Bundle, accepted_requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Request id, ``keep`` columns, the model's features and ``prob``, the unrounded default probability."""
+    cols = req.feature_value_columns(bundle.features, bundle.serving_fill())
+    vectors = req.with_lower_extras(accepted_requests).select(
+        req.ID, *keep, *[c.alias(f) for c, f in zip(cols, bundle.features)])
+    return calibrated_probability(bundle, vectors, [req.ID, *keep, *bundle.features], "prob")
+
+
 def score_requests(bundle: Bundle, accepted_requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score accepted requests: decision, rounded probability, tier, limit factor, top reasons.
 
@@ -383,14 +391,9 @@ def score_requests(bundle: Bundle, accepted_requests: DataFrame, keep: Sequence[
     Policy rules use the unrounded calibrated probability.  The plan has
     no shuffle, so it serves batch and streaming alike.
     """
-    fill = bundle.serving_fill()
-    cols = req.feature_value_columns(bundle.features, fill)
     kept = [f"_keep_{k}" for k in keep]
     carry = ["prob", *kept]
-    vectors = req.with_lower_extras(accepted_requests).select(
-        req.ID, *[F.col(k).alias(c) for k, c in zip(keep, kept)],
-        *[c.alias(f) for c, f in zip(cols, bundle.features)])
-    prob = calibrated_probability(bundle, vectors, [req.ID, *kept, *bundle.features], "prob")
+    prob = request_probability(bundle, accepted_requests.withColumns(dict(zip(kept, map(F.col, keep)))), kept)
     wide = explain.shap_values_wide(prob, req.ID, bundle.features, bundle.attribution, carry=carry)
     tier = policy.risk_tier("prob")
     return wide.select(
