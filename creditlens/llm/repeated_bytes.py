@@ -4,8 +4,10 @@ Every ``LENGTH``-byte string is named by one anchor, the smallest-hashed
 ``ANCHOR``-byte string in it, so equal strings have equal anchors at equal distances.
 Neighbouring strings with one anchor form a segment.
 
-1. Segments meet by anchor.  One that equals an earlier segment is repeated as a
-   whole; one whose anchor has no other surroundings is new.
+1. Segments that equal an earlier one of their block, byte by byte, are repeated; a
+   passage copied many times thus leaves each block once.  The others meet by anchor
+   and hash: one that equals an earlier segment is repeated as a whole; one whose anchor
+   has no other surroundings is new.
 2. For the rest, mostly around edits of near copies, the strings themselves are
    suffix-sorted among those with the same anchor and distance.  Two suffixes compare
    in logarithmic time: binary search over polynomial prefix hashes finds their common
@@ -89,10 +91,38 @@ def _block_segments(block: pa.Table) -> Iterator[tuple[Texts, _Segments]]:
         yield texts, _Segments(texts)
 
 
+def _first_in_block(parts: list[tuple[Texts, _Segments]]) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments equal no earlier one of their block, and which of these only share its hash.
+
+    Equal hashes are verified byte by byte.
+    """
+    key, kind, start, count, before = (np.concatenate(c) for c in zip(*(
+        (s.key, s.kind, s.start, s.count, s.anchor - s.start) for _, s in parts)))
+    sizes = [len(s.key) for _, s in parts]
+    start = start + np.repeat(np.cumsum([0, *(len(s.data) for _, s in parts)])[:-1], sizes)
+    order = np.argsort(np.concatenate([t.batch["doc_id"].to_numpy()[s.text] for t, s in parts]), kind="stable")
+    name = key ^ mix64(kind)
+    order = order[np.argsort(name[order], kind="stable")]
+    new = np.append(True, name[order][1:] != name[order][:-1])[:len(order)]
+    later, leader = order[~new], order[new][np.cumsum(new) - 1][~new]
+    windows = np.lib.stride_tricks.sliding_window_view(
+        np.concatenate([*(s.data for _, s in parts), np.zeros(_CONTEXT, np.uint8)]), _CONTEXT)
+    clash = np.zeros(len(key), bool)
+    for at in range(0, len(later), 1 << 14):
+        x, y = later[at:at + (1 << 14)], leader[at:at + (1 << 14)]
+        differ = (windows[start[x]] != windows[start[y]]) & (np.arange(_CONTEXT) < (count[x] + LENGTH - 1)[:, None])
+        clash[x] = differ.any(axis=1) | (count[x] != count[y]) | (before[x] != before[y])
+    first = clash.copy()
+    first[order[new]] = True
+    return first, clash
+
+
 def _segment_questions(block: pa.Table) -> exchange.Columns:
-    parts = [(s.key, s.kind, t.batch["doc_id"].to_numpy()[s.text], s.place.astype(np.uint32))
-             for t, s in _block_segments(block)]
-    columns = [np.concatenate(c) for c in zip(*parts)]
+    parts = list(_block_segments(block))
+    first, clash = _first_in_block(parts)
+    columns = [np.concatenate(c)[first] for c in zip(*(
+        (s.key, s.kind, t.batch["doc_id"].to_numpy()[s.text], s.place.astype(np.uint32)) for t, s in parts))]
+    columns[1] += clash[first]  # another kind at the same anchor: their strings are compared one by one
     order = np.argsort(columns[0], kind="stable")
     return {n: c[order] for n, c in zip(("key", "kind", "doc_id", "place"), columns)}
 
@@ -115,10 +145,11 @@ def _segment_answers(keys: np.ndarray, columns: exchange.Columns):
 def _states(block: pa.Table, found: exchange.Columns) -> Iterator[tuple[Texts, _Segments, np.ndarray]]:
     """Segments in text order with their answered states."""
     parts = list(_block_segments(block))
+    first = np.flatnonzero(_first_in_block(parts)[0])
     keys = np.concatenate([s.key for _, s in parts])
-    state = np.zeros(len(keys), np.uint8)
+    state = np.full(len(keys), REPEATED, np.uint8)
     if len(keys):
-        state[np.argsort(keys, kind="stable")] = found["state"]
+        state[first[np.argsort(keys[first], kind="stable")]] = found["state"]
     at = 0
     for texts, segments in parts:
         yield texts, segments, state[at:at + len(segments.key)]

@@ -132,6 +132,30 @@ def test_repeated_bytes_are_removed(made_up_documents, texts, no_documents, bloc
     assert repeated_bytes.remove_repeated_bytes(no_documents).count() == 0
 
 
+def _segments_of(*texts):
+    batch = Texts(pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}))
+    return batch, repeated_bytes._Segments(batch)
+
+
+def test_copies_leave_their_block_once():
+    text = " ".join(f"word{i}" for i in range(40))
+    one, copies = _segments_of(text), _segments_of(*[text] * 1000)
+    alone, clash = repeated_bytes._first_in_block([one])
+    assert alone.all() and not clash.any() and repeated_bytes._first_in_block([copies])[0].sum() == len(alone)
+    # the copies may also lie in several slices of the block
+    assert repeated_bytes._first_in_block([copies, _segments_of("", "short", text)])[0].sum() == len(alone)
+
+
+def test_equal_hashes_of_different_segments_are_noticed():
+    batch, segments = _segments_of("a" * 50 + "b" * 60, "c" * 50 + "d" * 60, "a" * 50 + "b" * 60)
+    names = [segments.data[s:s + n + 99].tobytes() for s, n in zip(segments.start, segments.count)]
+    segments.key[:], segments.kind[:] = 1, 1  # every hash collides
+    first, clash = repeated_bytes._first_in_block([(batch, segments)])
+    assert [i for i in range(len(names)) if not first[i]] == [i for i in range(1, len(names)) if names[i] == names[0]] != []
+    assert clash.sum() == first.sum() - 1
+
+
+
 def test_suffix_sort():
     rng = np.random.default_rng(3)
     data = np.concatenate([rng.integers(97, 99, 3000), np.zeros(100)]).astype(np.uint8)
