@@ -105,20 +105,20 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
                   meta["scale_pos_weight"], trees, explain.share_trees(spark, trees))
 
 
-def _save_meta(spark: SparkSession, out: str, features: list[str], sentinels: dict[str, float], threshold: float | None,
+def save_meta(spark: SparkSession, out: str, features: list[str], sentinels: dict[str, float], threshold: float | None,
                pos_weight: float | None, n_members: int) -> None:
     spark.createDataFrame([(features, sentinels, threshold, pos_weight, n_members)], _META_SCHEMA) \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/meta")
 
 
-def _flat_split(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
+def flat_split(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
     keys = read_table(spark, data_dir, "application_train", [KEY])
     cut = splits.ordered_cutoff(keys, KEY, 0.8)
     flat = reliable_checkpoint(feature_jobs.flat_feature_table(spark, data_dir) if table is None else table)
     return flat, flat.where(cut.is_train()), flat.where(cut.is_holdout())
 
 
-def _class_weight(rows: DataFrame) -> float:
+def class_weight(rows: DataFrame) -> float:
     """negatives / positives of the rows a fold member is fitted on.
 
     A fold complement without positives (possible only with fewer
@@ -133,7 +133,7 @@ def _class_weight(rows: DataFrame) -> float:
     return c["neg"] / c["pos"]
 
 
-def _fit_in_parallel(tasks, parallelism: int):
+def fit_in_parallel(tasks, parallelism: int):
     """Run independent fits from driver threads, as MLlib's tuning does with ``parallelism``.
 
     Each boosted-tree fit is a long chain of small Spark jobs; running the
@@ -146,22 +146,30 @@ def _fit_in_parallel(tasks, parallelism: int):
         return [f.result() for f in futures]
 
 
-def cross_validate_model(train: DataFrame, features, sentinels, params: gbm.GBTParams,
-                         k: int = CV_FOLDS, seed: int = CV_SEED, parallelism: int = CV_FOLDS) -> DataFrame:
-    """Per-fold auc and average precision of a model fitted on the other folds, plus a mean row."""
-    folds = splits.stratified_folds(train, LABEL, KEY, k, seed)
-    with_fold = reliable_checkpoint(train.join(folds, KEY))
+def with_folds(train: DataFrame, k: int = CV_FOLDS, seed: int = CV_SEED) -> DataFrame:
+    """``train`` with the stratified ``fold`` of each row."""
+    return reliable_checkpoint(train.join(splits.stratified_folds(train, LABEL, KEY, k, seed), KEY))
+
+
+def fold_fits(folded: DataFrame, features, sentinels, params: gbm.GBTParams, k: int = CV_FOLDS) -> list:
+    """One task per fold: fit on the other folds, then return this one's label and probability."""
 
     def fold_scores(f: int):
         def run():
-            fit_rows = with_fold.where(F.col("fold") != f)
-            model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
-            part = gbm.predict_probability(model, with_fold.where(F.col("fold") == f), features,
+            fit_rows = folded.where(F.col("fold") != f)
+            model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, class_weight(fit_rows), params)
+            part = gbm.predict_probability(model, folded.where(F.col("fold") == f), features,
                                            sentinels, [KEY, LABEL, "fold"])
             return reliable_checkpoint(part)
         return run
 
-    parts = _fit_in_parallel([fold_scores(f) for f in range(k)], parallelism)
+    return [fold_scores(f) for f in range(k)]
+
+
+def cross_validate_model(train: DataFrame, features, sentinels, params: gbm.GBTParams,
+                         k: int = CV_FOLDS, seed: int = CV_SEED, parallelism: int = CV_FOLDS) -> DataFrame:
+    """Per-fold auc and average precision of a model fitted on the other folds, plus a mean row."""
+    parts = fit_in_parallel(fold_fits(with_folds(train, k, seed), features, sentinels, params, k), parallelism)
     scored = reduce(DataFrame.unionByName, parts)
     per_fold = metrics.ranking_metrics(scored, "probability", LABEL, group_cols=["fold"]).select(
         F.col("fold").cast("long"), F.col("n_rows").cast("long"), F.col("n_positive").cast("long"),
@@ -182,7 +190,7 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     out = out_dir or new_work_dir(spark, "bundle")
     features = list(MODEL_FEATURES) if table is None else select_features(table)
-    flat, train, holdout = _flat_split(spark, data_dir, table)
+    flat, train, holdout = flat_split(spark, data_dir, table)
 
     write_reference_snapshot(train, features, f"{out}/baseline")
     balance = splits.class_balance(train, LABEL).first()
@@ -200,7 +208,7 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     # The final fit does not depend on cross-validation, so both run side by side.
     if cross_validate:
-        model, cv_auc = _fit_in_parallel([final_fit, cross_validation], 2)
+        model, cv_auc = fit_in_parallel([final_fit, cross_validation], 2)
     else:
         model, cv_auc = final_fit(), None
     model.write().overwrite().save(f"{out}/model/0")
@@ -217,7 +225,7 @@ def build_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     m = metrics.ranking_metrics(evaluated, "calibrated", LABEL).first()
     threshold = m["best_threshold"]
 
-    _save_meta(spark, out, features, sentinels, threshold, pos_weight, 1)
+    save_meta(spark, out, features, sentinels, threshold, pos_weight, 1)
 
     bundle = load_bundle(spark, out)
     explain_dir = f"{out}/explain"
@@ -272,7 +280,7 @@ def model_training_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cross_validate(spark: SparkSession, data_dir: str, params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
     """Five stratified shuffled folds of the training rows: per-fold and mean auc / average precision."""
-    _, train, _ = _flat_split(spark, data_dir)
+    _, train, _ = flat_split(spark, data_dir)
     features = list(MODEL_FEATURES)
     return cross_validate_model(train, features, gbm.missing_sentinels(train, features), params)
 
@@ -280,7 +288,7 @@ def cross_validate(spark: SparkSession, data_dir: str, params: gbm.GBTParams = g
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model's (uncalibrated) default probability for each holdout applicant."""
     bundle = ensure_bundle(spark, data_dir)
-    _, _, holdout = _flat_split(spark, data_dir)
+    _, _, holdout = flat_split(spark, data_dir)
     return gbm.predict_probability(bundle.model, holdout, bundle.features, bundle.sentinels, [KEY])
 
 
@@ -311,7 +319,7 @@ def model_shap_summary_from(bundle: Bundle, holdout: DataFrame, top: int = 15) -
 def model_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the trained model ranked by mean |attribution| over the holdout."""
     bundle = ensure_bundle(spark, data_dir)
-    _, _, holdout = _flat_split(spark, data_dir)
+    _, _, holdout = flat_split(spark, data_dir)
     return model_shap_summary_from(bundle, holdout)
 
 
@@ -329,7 +337,7 @@ def build_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Every row helped fit the members, so ``<out>/metrics`` is labelled in-sample.
     """
     out = out_dir or new_work_dir(spark, "ensemble")
-    _, _, holdout = _flat_split(spark, data_dir)
+    _, _, holdout = flat_split(spark, data_dir)
     features = list(MODEL_FEATURES)
     folds = splits.consecutive_stratified_folds(holdout, LABEL, KEY, k)
     rows = reliable_checkpoint(holdout.join(folds, KEY))
@@ -338,25 +346,25 @@ def build_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     def member(f: int):
         def run():
             fit_rows, own = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-            model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, _class_weight(fit_rows), params)
+            model = gbm.train_gbt(fit_rows, features, LABEL, sentinels, class_weight(fit_rows), params)
             scored = reliable_checkpoint(gbm.predict_probability(model, own, features, sentinels, [LABEL], "_p"))
             model.write().overwrite().save(f"{out}/model/{f}")
             calibration.fit_isotonic(scored, "_p", LABEL).write().overwrite().save(f"{out}/calibrator/{f}")
         return run
 
-    _fit_in_parallel([member(f) for f in range(k)], k)
+    fit_in_parallel([member(f) for f in range(k)], k)
     # attributions are linear in leaf values: a k-th of each member's leaves gives their mean
     trees = [gbm.tree_table(spark, f"{out}/model/{f}", 2.0 / k).withColumn(
         "tree_id", F.col("tree_id") * k + f) for f in range(k)]
     reduce(DataFrame.unionByName, trees).write.mode("overwrite").parquet(f"{out}/trees")
-    _save_meta(spark, out, features, sentinels, None, None, k)
+    save_meta(spark, out, features, sentinels, None, None, k)
     scored = reliable_checkpoint(calibrated_probability(load_bundle(spark, out), holdout, [KEY, LABEL]))
     measured = metrics.ranking_metrics(scored, "probability", LABEL).select(
         F.lit("in-sample").alias("sample"), "n_rows", "n_positive", "auc", (2 * F.col("auc") - 1).alias("gini"),
         "average_precision", F.col("best_threshold").alias("threshold"))
     measured.write.mode("overwrite").parquet(f"{out}/metrics")
     threshold = spark.read.parquet(f"{out}/metrics").first()["threshold"]
-    _save_meta(spark, out, features, sentinels, threshold, None, k)
+    save_meta(spark, out, features, sentinels, threshold, None, k)
     return out
 
 
@@ -371,7 +379,7 @@ def ensure_ensemble(spark: SparkSession, data_dir: str, params: gbm.GBTParams =
 def calibrated_ensemble(spark: SparkSession, data_dir: str, params: gbm.GBTParams = gbm.GBTParams()) -> DataFrame:
     """Holdout applicants with the mean probability of five calibrated members (see ``build_ensemble``)."""
     bundle = ensure_ensemble(spark, data_dir, params)
-    _, _, holdout = _flat_split(spark, data_dir)
+    _, _, holdout = flat_split(spark, data_dir)
     return calibrated_probability(bundle, holdout, [KEY])
 
 
@@ -442,7 +450,7 @@ def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reliability_of(spark: SparkSession, data_dir: str, bundle: Bundle, groups: int = 10) -> DataFrame:
-    _, _, holdout = _flat_split(spark, data_dir)
+    _, _, holdout = flat_split(spark, data_dir)
     half = splits.ordered_cutoff(holdout.select(KEY), KEY, 0.5)
     scored = reliable_checkpoint(calibrated_probability(bundle, holdout, [KEY, LABEL]).withColumn(
         "sample", F.when(half.is_train(), "calibration").otherwise("evaluation")))
