@@ -1,6 +1,7 @@
 """Mixing, sharding, archive and transcript operators, and the whole pipeline."""
 
 import datetime as dt
+from itertools import product
 
 import numpy as np
 import pytest
@@ -27,6 +28,41 @@ def test_mix_meets_its_targets(spark, no_documents):
     assert source_mix.mix_sizes(no_documents).count() == 0 and source_mix.mix_documents(no_documents).count() == 0
 
 
+def _plain_targets(sizes: dict, weights: dict) -> dict:
+    """Share all words by weight again and again, until no source gets over three times its size."""
+    targets = {}
+    while len(targets) < len(sizes):
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(w for s, w in weights.items() if s not in targets)
+        full = [s for s in sizes if s not in targets and weights[s] * level > 3 * sizes[s]]
+        targets |= {s: 3 * sizes[s] for s in full} if full else {s: w * level for s, w in weights.items() if s not in targets}
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 9000, "b": 400, "c": 150, "d": 7000, None: 30}, {"Z": 5000, "a": 5000, "é": 5000}, {"only": 777}])
+def test_mix_equals_a_plain_schedule(spark, sizes):
+    lengths = (1, 7, 90, 300)
+    rows = []
+    for source, left in sizes.items():
+        while left:
+            rows.append((len(rows), "w " * min(left, lengths[len(rows) % 4]), source))
+            left -= rows[-1][1].count("w")
+    found = {}
+    for r in source_mix.mix_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        found.setdefault(rows[r.doc_id][2], []).append(r)
+
+    targets = _plain_targets(sizes, {s: i % 3 + 1 for i, s in enumerate(sizes)})
+    turns, total = dict.fromkeys(sizes, 0), sum(targets.values())
+    edges = np.cumsum([targets[s] for s in sizes]) / total
+    for i in range(round(total / source_mix.BLOCK_WORDS)):
+        point = int(f"{i:052b}"[::-1], 2) / 2 ** 52
+        turns[list(sizes)[min(int(np.searchsorted(edges, point, "right")), len(sizes) - 1)]] += 1
+    for source, size in sizes.items():
+        assert {r.source_size for r in found[source]} == {size}
+        assert all(r.target == pytest.approx(targets[source]) for r in found[source])
+        assert sum(r.taken for r in found[source]) == min(turns[source] * source_mix.BLOCK_WORDS, 3 * size)
+
+
 def test_mixed_text_holds_what_is_taken(spark):
     words = [[f"s{s}-{i}-{k}" for k in range(i * 7 % 83 + 150 * (i == 6))] for s in range(3) for i in range(40)]
     rows = [(i, " \n".join(w), "cab"[i // 40], i) for i, w in enumerate(words)] + [(500, None, None, 1), (501, "", "a", 2)]
@@ -158,6 +194,23 @@ def test_transcripts(spark):
     assert (found[2].n_turns, found[3].n_turns, found[4].roles) == (0, 0, ["user"])
 
 
+def test_decoded_roles_are_the_likeliest_of_all_paths():
+    rng = np.random.default_rng(3)
+    for length in (1, 2, 5):
+        for _ in range(5):
+            first, follow, shows = (np.log(rng.dirichlet(np.ones(n), rows)) for n, rows in (
+                (transcripts.STATES, 1), (transcripts.STATES, transcripts.STATES), (transcripts.FEATURES, transcripts.STATES)))
+            model = transcripts.TurnModel(first[0], follow, shows)
+            symbols = rng.integers(0, transcripts.FEATURES, length).tolist()
+
+            def likelihood(path) -> float:
+                return (first[0, path[0]] + sum(follow[a, b] for a, b in zip(path, path[1:]))
+                        + sum(shows[state, symbol] for state, symbol in zip(path, symbols)))
+
+            best = max(product(range(transcripts.STATES), repeat=length), key=likelihood)
+            assert model.decode(symbols) == list(best)
+
+
 def test_marker_like_text_inside_a_turn_stays(spark):
     # invented chat lines with their true roles
     chat = [("User: what is the sum?", "user", True), ("Assistant: let me see", "assistant", True), ("Answer: 7", "assistant", False),
