@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -95,3 +96,16 @@ def test_leaf_tables_match_the_recursive_algorithm():
     fast = fast_ensemble_shap(build_leaf_tables(trees), x)
     for r in range(5):
         assert np.allclose(fast[r], _brute(trees, x[r], 4))
+
+
+def test_working_memory_does_not_grow_with_the_number_of_trees():
+    rng = np.random.default_rng(5)
+    tables = build_leaf_tables([_random_tree(rng, 6, 36) for _ in range(60)])
+    x = rng.normal(size=(64, 36))
+    tracemalloc.start()
+    try:
+        fast_ensemble_shap(tables, x)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2_000_000
