@@ -99,6 +99,12 @@ def test_training_is_repeatable_and_beats_chance(spark, tmp_path, monkeypatch):
     assert "a" in tuple(shares[0])
 
 
+def test_training_partitions_stop_growing_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(gbm, "ROWS_PER_TRAINING_PARTITION", 10)
+    rows = spark.range(1000).select(F.col("id").cast("double").alias("a"), (F.col("id") % 2).alias("TARGET"))
+    assert gbm._training_frame(rows, ["a"], "TARGET", {"a": -1.0}, 1.0).rdd.getNumPartitions() <= 12
+
+
 def test_stream_takes_the_same_copy_as_batch(spark, odd_dir, bundle_dir, tmp_path):
     bundle = model_jobs.load_bundle(spark, bundle_dir)
     out = str(tmp_path / "out")
