@@ -105,6 +105,29 @@ def test_training_partitions_stop_growing_with_the_rows(spark, monkeypatch):
     assert gbm._training_frame(rows, ["a"], "TARGET", {"a": -1.0}, 1.0).rdd.getNumPartitions() <= 12
 
 
+def test_a_small_training_set_needs_no_job_per_tree(spark):
+    rows = spark.range(2000).select((F.col("id") * 37 % 101).alias("a"), (F.col("id") * 37 % 101 > 60).cast("int").alias("TARGET"))
+    spark.sparkContext.setJobGroup("many-trees", "fit")
+    try:
+        model = gbm.train_gbt(rows, ["a"], "TARGET", {"a": -1.0}, 1.0, gbm.GBTParams(max_iter=40))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.getNumTrees == 40
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-trees")) < 40
+
+
+def test_blocks_grow_the_trees_of_a_single_one(spark, monkeypatch):
+    rows = spark.range(3000).select((F.col("id") * 37 % 101).alias("a"), (F.col("id") * 53 % 97).alias("b"),
+                                    (F.col("id") * 37 % 101 + F.col("id") % 7 * 9 > 80).cast("int").alias("TARGET"))
+    found = []
+    for rows_per_block in (10_000, 500):
+        monkeypatch.setattr(gbm, "ROWS_PER_TRAINING_PARTITION", rows_per_block)
+        model = gbm.train_gbt(rows, ["a", "b"], "TARGET", {}.fromkeys("ab", -1.0), 2.0, gbm.GBTParams(max_iter=4, max_depth=4))
+        found.append(gbm.predict_probability(model, rows, ["a", "b"], {}.fromkeys("ab", -1.0), ["a", "b"]).distinct().toPandas()
+                     .groupby(["a", "b"]).probability.mean())
+    assert (found[0] - found[1]).abs().max() < 1e-9
+
+
 def test_stream_takes_the_same_copy_as_batch(spark, odd_dir, bundle_dir, tmp_path):
     bundle = model_jobs.load_bundle(spark, bundle_dir)
     out = str(tmp_path / "out")
