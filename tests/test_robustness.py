@@ -2,10 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.operators import drift, explain, metrics
+from creditlens.operators import drift, explain, histograms, metrics
 from creditlens.operators import model as gbm
 from creditlens.plans import drift as drift_jobs
 from creditlens.plans import model as model_jobs
@@ -138,3 +139,19 @@ def test_stream_takes_the_same_copy_as_batch(spark, odd_dir, bundle_dir, tmp_pat
     assert key(spark.read.parquet(f"{out}/scored").drop("batch_id").collect()) == key(batch.collect())
     columns = ["request_id", "sent_at", *REQUEST_FIELDS]
     assert key(spark.read.parquet(f"{out}/log").select(columns).collect()) == key(accepted.select(columns).collect())
+
+
+def test_trees_do_not_depend_on_how_many_rows_are_added_up_at_a_time(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 9, (4, 2_000)).astype(np.uint8)
+    positive = rng.random(2_000) < bins[0] / 12
+    settings = vars(gbm.GBTParams(max_iter=4, max_depth=3))
+
+    def grown() -> list[tuple]:
+        trees = histograms.boost_block((0, 0), ([9] * 4, 2.0, settings), (0, bins, positive))
+        return [(t.feature, t.cut, t.left, t.value.tolist()) for t in trees]
+
+    at_once = grown()
+    monkeypatch.setattr(histograms, "ROWS_AT_ONCE", 7)
+    assert grown() == at_once
+    assert len(at_once[-1][0]) > 3
