@@ -155,3 +155,13 @@ def test_trees_do_not_depend_on_how_many_rows_are_added_up_at_a_time(monkeypatch
     monkeypatch.setattr(histograms, "ROWS_AT_ONCE", 7)
     assert grown() == at_once
     assert len(at_once[-1][0]) > 3
+
+
+def test_jobs_share_a_loaded_bundle(spark, small_dir, monkeypatch):
+    fit, load, loaded = gbm.train_gbt, model_jobs.load_bundle, []
+    monkeypatch.setattr(gbm, "train_gbt", lambda *args: fit(*args[:5], gbm.GBTParams(max_iter=2, max_depth=2)))
+    monkeypatch.setattr(model_jobs, "load_bundle", lambda spark, path: loaded.append(path) or load(spark, path))
+    monkeypatch.setattr(model_jobs, "_BUNDLES", {})
+    first = model_jobs.ensure_bundle(spark, small_dir)
+    assert model_jobs.ensure_bundle(spark, small_dir) is first
+    assert loaded == [first.path] and first.threshold is not None
